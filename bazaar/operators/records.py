@@ -53,3 +53,20 @@ def distinct_estimates(records: DataFrame, lg_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).alias("keys_est"),
         F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("values_est"),
     )
+
+
+def per_minute_counts(records: DataFrame) -> DataFrame:
+    """Batch form of the per-minute report: topic, window_start, n_records, n_keys, n_null_values.
+
+    Same two-level aggregation as the stream: (topic, minute, key) first,
+    then (topic, minute), so a busy minute is never a set of keys in memory.
+    """
+    recs = unique_records(records).withColumn("w", F.window("timestamp", "1 minute").start)
+    per_key = recs.groupBy("topic", "w", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("value").isNull(), 1)).alias("n_null")
+    )
+    return per_key.groupBy("topic", "w").agg(
+        F.sum("n").cast("bigint").alias("n_records"),
+        F.count("key").alias("n_keys"),
+        F.sum("n_null").cast("bigint").alias("n_null_values"),
+    ).select("topic", F.col("w").alias("window_start"), "n_records", "n_keys", "n_null_values")

@@ -187,13 +187,30 @@ def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the topic and count records per topic and minute of create time."""
+    """Stream the topic and count records per topic and minute of create time.
+
+    The stream emits each window once the watermark has passed it.  A
+    bounded run ends with the last day of windows still open, so at end of
+    input those are flushed: the same aggregation runs in batch over the
+    records of windows ending after the final watermark only, and the two
+    parts are disjoint by construction.
+    """
     out = run_dir(spark, "per_minute")
     path = os.path.join(out, "counts")
-    q = S.records_per_minute(stream_records(spark, table_path(tables_dir, "topic_records")), path,
-                             os.path.join(out, "checkpoint"))
+    source = table_path(tables_dir, "topic_records")
+    q = S.records_per_minute(stream_records(spark, source), path, os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(path).select("topic", "window_start", "n_records", "n_keys", "n_null_values")
+    watermark = S.final_watermark(q)
+    cols = ["topic", "window_start", "n_records", "n_keys", "n_null_values"]
+    closed = spark.read.schema(S.PER_MINUTE_SCHEMA).parquet(path).select(*cols)
+    recs = _records(spark, tables_dir)
+    if watermark is None:
+        return R.per_minute_counts(recs)
+    wm = F.lit(watermark).cast("timestamp")
+    open_windows = R.per_minute_counts(
+        recs.filter(F.col("timestamp") >= wm - F.expr("INTERVAL 1 MINUTE"))
+    ).filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") > wm)
+    return closed.filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= wm).unionByName(open_windows)
 
 
 def item_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
