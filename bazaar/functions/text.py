@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 _PY_TOKEN = regex.compile(TOKEN_PATTERN)
@@ -27,7 +28,7 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form of each string (NULL stays NULL)."""
     return s.str.normalize("NFC")

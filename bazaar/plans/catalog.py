@@ -18,7 +18,7 @@ from bazaar.sources import csv as csvio
 from bazaar.sources.tables import read_table
 from bazaar.sources.topics import publish, read_records
 
-ITEM_SCHEMA = StructType.fromDDL(
+ITEM_DDL = (
     "topic string, itemid bigint, shopid bigint, name string, price bigint, "
     "price_before_discount bigint, discount string, historical_sold bigint, sold bigint, "
     "global_sold bigint, item_status string, "
@@ -26,6 +26,11 @@ ITEM_SCHEMA = StructType.fromDDL(
     f"shop_location string, shop_vouchers {C.SHOP_VOUCHERS_TYPE}, categories {C.CATEGORIES_TYPE}, "
     "fetched_at timestamp"
 )
+
+
+def item_schema() -> StructType:
+    """The item table's schema (built on demand: parsing DDL needs a session)."""
+    return StructType.fromDDL(ITEM_DDL)
 # The seventeen item attributes the catalog producer keeps, in its order.
 ITEM_ATTRIBUTES = [
     "itemid", "shopid", "price_before_discount", "price", "discount", "historical_sold", "sold",
@@ -94,14 +99,14 @@ def write_item_table(items: DataFrame, path: str) -> None:
 
 def read_item_table(spark: SparkSession, path: str) -> DataFrame:
     """Read an item table written by ``write_item_table``; topic stays text."""
-    return spark.read.schema(ITEM_SCHEMA).parquet(path).select(*C.ITEM_COLUMNS)
+    return spark.read.schema(item_schema()).parquet(path).select(*C.ITEM_COLUMNS)
 
 
 def items_to_category_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write items as headed CSV, one folder per category, and read them back with the declared schema."""
     path = os.path.join(run_dir(spark, "items_csv"), "items")
     csvio.write_csv(_items(spark, tables_dir), path, partition_by=["topic"], replace_partitions_only=True)
-    return csvio.read_csv(spark, path, ITEM_SCHEMA).select(*C.ITEM_COLUMNS)
+    return csvio.read_csv(spark, path, item_schema()).select(*C.ITEM_COLUMNS)
 
 
 def item_json(items: DataFrame) -> DataFrame:

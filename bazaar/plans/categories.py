@@ -13,7 +13,9 @@ from bazaar.plans.workspace import run_dir
 from bazaar.sources import csv as csvio
 from bazaar.sources.tables import read_table
 
-CATEGORY_SCHEMA = StructType.fromDDL("position int, " + CAT.CATEGORY_FIELDS)
+def category_schema() -> StructType:
+    """The category table's schema (built on demand: parsing DDL needs a session)."""
+    return StructType.fromDDL("position int, " + CAT.CATEGORY_FIELDS)
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def write_category_csv(categories: DataFrame, path: str) -> None:
 
 def read_category_csv(spark: SparkSession, path: str) -> DataFrame:
     """A category CSV read back with the declared schema, the list cell parsed to an array."""
-    return csvio.read_csv(spark, path, CATEGORY_SCHEMA)
+    return csvio.read_csv(spark, path, category_schema())
 
 
 def categories_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
