@@ -8,7 +8,7 @@ so parsing stays in whole-stage code generation and no Python is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Appended after the body before parsing.  A body that is one complete JSON
@@ -37,19 +37,31 @@ def strict_json(text: Column | str) -> Column:
     return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_parsed(df: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add ``strict_json(text)`` as column ``name``, parsed exactly once per row.
+
+    Parsing is the expensive step of every JSON job.  A plain ``withColumn``
+    lets the optimizer push later filters (``reason IS NULL``, ``price IS
+    NOT NULL``) below the projection by substituting the parse expression
+    into them, so a body would be parsed once per reference.  Producing the
+    value through a one-element ``explode`` keeps it a generated column:
+    filters on it stay above the generator and read the parsed value.
+    """
+    return df.select("*", F.explode(F.array(strict_json(text))).alias(name))
+
+
 def vget(v: Column, path: str) -> Column:
     """The VARIANT at ``path``, or NULL when the path is absent."""
     return F.variant_get(v, path, "variant")
 
 
 def vtype(v: Column, path: str = "$") -> Column:
-    """Variant type name at ``path``: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, VOID.
+    """Variant type at ``path`` as Spark names it: OBJECT<...>, ARRAY<...>, STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID.
 
-    NULL when the path is absent.  Only the leading word of Spark's schema
-    string is kept, so ``DECIMAL(3,1)`` reads as ``DECIMAL``.
+    Every JSON integer that fits 64 bits is BIGINT; ``5.0`` is a DECIMAL.
+    NULL when the path is absent.
     """
-    sch = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    return F.regexp_extract(sch, r"^([A-Z]+)", 1)
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
 def is_object(v: Column, path: str = "$") -> Column:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.json import is_array, is_object, json_long, strict_json, vtype
+from bazaar.functions.json import is_object, json_long, vtype, with_parsed
+from bazaar.sources.tables import spread
 
 ITEM_RATING_TYPE = "struct<rating_star:double,rating_count:array<bigint>>"
 SHOP_VOUCHERS_TYPE = (
@@ -52,9 +53,8 @@ def judge_search_pages(pages: DataFrame) -> DataFrame:
     ``bad_element`` (an element without an object ``item_basic`` holding JSON
     integers ``itemid`` and ``shopid``).  The page is judged as a whole.
     """
-    doc = strict_json(F.col("body"))
     items = F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
-    judged = pages.withColumn("doc", doc).withColumn("items", items)
+    judged = with_parsed(spread(pages), "doc", "body").withColumn("items", items)
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_response"))
         .when(F.col("doc").isNull() | ~is_object(F.col("doc")), F.lit("invalid_json"))
@@ -104,7 +104,7 @@ def judge_details(details: DataFrame) -> DataFrame:
     ``invalid_json`` (not strict JSON with an object at the top) or
     ``no_data`` (``data`` absent, null or not an object).
     """
-    d = details.withColumn("doc", strict_json(F.col("body")))
+    d = with_parsed(spread(details, "itemid", "shopid"), "doc", "body")
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_response"))
         .when(F.col("doc").isNull() | ~is_object(F.col("doc")), F.lit("invalid_json"))

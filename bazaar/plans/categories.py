@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bazaar.operators import categories as CAT
-from bazaar.plans.workspace import run_dir
+from bazaar.plans.workspace import run_dir, shared_root
 from bazaar.sources import csv as csvio
 from bazaar.sources.tables import read_table
 
@@ -73,5 +73,6 @@ def upsert_category_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def category_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root, depth and path of every category at any depth of the latest list."""
+    shared_root(spark)  # the level-by-level walk checkpoints into the shared folder
     nodes = CAT.category_nodes(spark, _responses(spark, tables_dir))
     return CAT.resolve_tree(nodes)
