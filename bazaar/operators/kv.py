@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.json import is_object, strict_json, vtype
+from bazaar.functions.json import is_object, vtype, with_parsed
 
 KV_TOPIC = "kv-lines"
 
@@ -153,8 +153,7 @@ def decode_kv_documents(docs: DataFrame) -> DataFrame:
     (read as '') or a JSON string.  Reasons, first failing: ``invalid_json``,
     ``not_object``, ``bad_k``, ``bad_v``.  Output: _index, _id, key, val, reason.
     """
-    doc = strict_json(F.col("_source"))
-    d = docs.withColumn("doc", doc)
+    d = with_parsed(docs, "doc", "_source")
     tk, tv = vtype(F.col("doc"), "$.k"), vtype(F.col("doc"), "$.v")
     reason = (
         F.when(F.col("doc").isNull(), F.lit("invalid_json"))

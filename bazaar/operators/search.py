@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.json import is_object, json_long, json_text, strict_json
+from bazaar.functions.json import is_object, json_long, json_text, with_parsed
 from bazaar.functions.text import bm25, match_tokens, query_tokens, tokens
 from bazaar.operators.kv import decode_kv_documents
 
@@ -42,9 +42,7 @@ def type_people(docs: DataFrame) -> DataFrame:
     ``date_of_birth`` accept a JSON integer or a string holding an optionally
     signed decimal integer, so a quoted ``"10"`` is the number 10.
     """
-    d = docs.withColumn("doc", strict_json(F.col("_source"))).filter(
-        F.col("doc").isNotNull() & is_object(F.col("doc"))
-    )
+    d = with_parsed(docs, "doc", "_source").filter(F.col("doc").isNotNull() & is_object(F.col("doc")))
     dob = json_long(F.col("doc"), "$.dateOfBirth", signed_strings=True)
     return d.select(
         "_id",
@@ -101,8 +99,7 @@ def search_field_everywhere(docs: DataFrame, field: str, q: str) -> DataFrame:
     as a JSON object simply does not match.
     """
     qt = query_tokens(q)
-    doc = strict_json(F.col("_source"))
-    d = docs.select("_index", "_id", doc.alias("doc"))
+    d = with_parsed(docs.select("_index", "_id", "_source"), "doc", "_source")
     value = F.when(is_object(F.col("doc")), json_text(F.col("doc"), "$." + _json_key(field)))
     d = d.select("_index", "_id", value.alias("field_value"))
     return d.filter(match_tokens(tokens(F.col("field_value")), qt))

@@ -1,7 +1,17 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Reference SQL (DuckDB dialect) by job name, for the jobs whose result plain SQL states exactly.
 
-Each constant computes the same rows as the job of the same name over the
-landed tables registered as views under their names; tests compare them.
+The statements live beside each job's code; this maps job names to them.
 """
 
-ORACLES: dict[str, str] = {}
+from bazaar.plans import feed, search
+
+ORACLES: dict[str, str] = {
+    "distinct_kv": feed.DISTINCT_KV_SQL,
+    "kv_key_conflicts": feed.KV_KEY_CONFLICTS_SQL,
+    "preview_landed_kv": feed.PREVIEW_LANDED_KV_SQL,
+    "list_topic_records": feed.LIST_TOPIC_RECORDS_SQL,
+    "lines_to_kv_topic": feed.LINES_TO_KV_TOPIC_SQL,
+    "late_topic_records": feed.LATE_TOPIC_RECORDS_SQL,
+    "index_document_counts": search.INDEX_DOCUMENT_COUNTS_SQL,
+    "get_document_by_id": search.GET_DOCUMENT_BY_ID_SQL,
+}

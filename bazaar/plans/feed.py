@@ -19,6 +19,43 @@ from bazaar.streaming.sinks import read_batches
 
 DEFAULT_QUERY = "2001:df7:c600::/48"
 
+# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+LANDED_KV_SQL = """
+    SELECT DISTINCT decode(key) AS key, decode(value) AS val, "partition", "offset", "timestamp"
+    FROM topic_records WHERE topic = 'kv-lines'
+"""
+DISTINCT_KV_SQL = f"SELECT DISTINCT key, val FROM ({LANDED_KV_SQL})"
+KV_KEY_CONFLICTS_SQL = f"""
+    SELECT key, count(DISTINCT coalesce(val, chr(0) || 'null')) AS n_values, count(*) AS n_records
+    FROM ({LANDED_KV_SQL}) WHERE key IS NOT NULL
+    GROUP BY key HAVING count(DISTINCT coalesce(val, chr(0) || 'null')) >= 2
+"""
+PREVIEW_LANDED_KV_SQL = f"""
+    SELECT CAST(row_number() OVER (ORDER BY key NULLS FIRST, val NULLS FIRST, "partition", "offset") AS INTEGER) AS rank,
+           key, val, "partition", "offset"
+    FROM ({LANDED_KV_SQL})
+    ORDER BY rank LIMIT 20
+"""
+LIST_TOPIC_RECORDS_SQL = """
+    SELECT DISTINCT "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
+    FROM topic_records WHERE topic = 'catalog-items'
+"""
+LINES_TO_KV_TOPIC_SQL = """
+    WITH t AS (SELECT rtrim(regexp_replace(value, '\r$', ''), chr(9)) AS line FROM feed_lines)
+    SELECT split_part(line, chr(9), 1) AS key, split_part(line, chr(9), 2) AS val
+    FROM t WHERE strpos(line, chr(9)) > 0
+"""
+LATE_TOPIC_RECORDS_SQL = """
+    WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+    m AS (
+        SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+        FROM r)
+    SELECT topic, "partition", "offset", "timestamp", prior_max,
+           (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lag_seconds
+    FROM m WHERE (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 > 60
+"""
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_records")

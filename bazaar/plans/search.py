@@ -16,6 +16,16 @@ DEFAULT_KV_QUERY = "2001:df7:c600::/48"
 DEFAULT_NAME_QUERY = "John Doe"
 AGE_LO, AGE_HI = 5, 15
 
+# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+INDEX_DOCUMENT_COUNTS_SQL = """
+    SELECT _index, count(*) AS n_docs, count(DISTINCT _source) AS n_distinct_sources
+    FROM index_docs GROUP BY _index
+"""
+GET_DOCUMENT_BY_ID_SQL = """
+    SELECT _index, _id, _source FROM index_docs
+    WHERE _index = 'people' AND _id = (SELECT min(_id) FROM index_docs WHERE _index = 'people')
+"""
+
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "index_docs")
