@@ -221,12 +221,21 @@ def price_changes(usable: DataFrame) -> DataFrame:
 
     ``usable`` are typed usable detail rows.  Identical rows count once, NULL
     prices are skipped, and at equal fetched_at only the greatest body is
-    kept.  The window is per item, so its size is the item's fetch count.
+    kept.  "Previous fetch" is a lag in time order per item; to keep an item
+    fetched very often from landing in one task, fetches are cut into UTC
+    days: a lag inside each day, and for a day's first fetch the last price
+    of the item's previous day with fetches (a window over one row per day).
     """
     rows = usable.filter(F.col("price").isNotNull()).select("itemid", "shopid", "fetched_at", "body", "price")
     one = rows.groupBy("itemid", "shopid", "fetched_at").agg(F.max_by("price", "body").alias("price"))
-    w = Window.partitionBy("itemid", "shopid").orderBy("fetched_at")
-    prev = one.withColumn("old_price", F.lag("price").over(w))
+    key = ["itemid", "shopid"]
+    one = one.withColumn("day", F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)))
+    in_day = Window.partitionBy(*key, "day").orderBy("fetched_at")
+    one = one.withColumn("prev_in_day", F.lag("price").over(in_day))
+    days = one.groupBy(*key, "day").agg(F.max_by("price", "fetched_at").alias("last_price"))
+    days = days.withColumn("prev_day_last", F.lag("last_price").over(Window.partitionBy(*key).orderBy("day")))
+    j = one.join(days.select(*key, "day", "prev_day_last"), [*key, "day"], "left")
+    prev = j.withColumn("old_price", F.coalesce("prev_in_day", "prev_day_last"))
     changed = prev.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
     pct = F.when(F.col("old_price") != 0,
                  (F.col("price") - F.col("old_price")).cast("double") * 100.0 / F.col("old_price").cast("double"))

@@ -92,8 +92,13 @@ def items_from_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_item_table(items: DataFrame, path: str) -> None:
-    """Write items as Parquet partitioned by topic, replacing only the topics present."""
-    (items.repartition("topic").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write items as Parquet partitioned by topic, replacing only the topics present.
+
+    The rebalance hint groups rows of a topic into few files while letting
+    adaptive execution split a topic that holds a large share of the items
+    over several tasks.
+    """
+    (items.hint("rebalance", "topic").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic").parquet(path))
 
 

@@ -112,3 +112,12 @@ def test_price_changes_and_trending(spark):
     listed = spark.createDataFrame([("9", 1, 1), ("9", 2, 1)], "topic string, itemid bigint, shopid bigint")
     tr = [(r["itemid"], r["growth"]) for r in A.trending(usable, listed).orderBy("rank").collect()]
     assert tr == [(1, 7), (2, 4)]
+
+
+def test_price_changes_across_days(spark):
+    cols = "itemid bigint, shopid bigint, fetched_at timestamp, body string, price bigint, historical_sold bigint"
+    day = lambda d, h: dt.datetime(2026, 11, d, h)
+    rows = [(1, 1, day(1, 23), "a", 10, 0), (1, 1, day(4, 1), "b", 12, 0), (1, 1, day(4, 2), "c", 12, 0),
+            (1, 1, day(9, 0), "d", 15, 0), (1, 1, day(9, 5), "e", None, 0), (1, 1, day(10, 0), "f", 15, 0)]
+    got = sorted((r["fetched_at"], r["old_price"], r["new_price"]) for r in A.price_changes(spark.createDataFrame(rows, cols)).collect())
+    assert got == [(day(4, 1), 10, 12), (day(9, 0), 12, 15)]
