@@ -325,3 +325,28 @@ def merge_snapshots(old: DataFrame, new: DataFrame, keys: list[str], fields: lis
     out = [F.coalesce(F.col(f"n_{f}"), F.col(f"o_{f}")).alias(f) for f in fields]
     at = F.when(F.col("n_present"), F.col("n_at")).otherwise(F.col("o_at")).alias("fetched_at")
     return j.select(*keys, *out, at)
+
+
+def category_sales_rollup(items_one: DataFrame, tree: DataFrame) -> DataFrame:
+    """Items, units and exact revenue at every category of the tree, each item counted once per node.
+
+    An item belongs to the categories listed on it and to every ancestor of
+    those in the resolved tree (``tree``: catid, path).  The tree is a small
+    dimension, so the join is one Spark may broadcast; items are exploded to
+    at most (listed categories x depth) rows, de-duplicated per (item, node)
+    and summed with partial aggregation.
+    """
+    listed = items_one.select(
+        "itemid", "shopid", _zero("historical_sold").alias("units"), revenue_col().alias("revenue"),
+        F.explode("categories.catid").alias("catid"),
+    ).filter(F.col("catid").isNotNull())
+    with_path = listed.join(tree.select("catid", "path"), "catid", "left")
+    nodes = with_path.select(
+        "itemid", "shopid", "units", "revenue",
+        F.explode(F.coalesce(F.col("path"), F.array("catid"))).alias("node"),
+    ).dropDuplicates(["itemid", "shopid", "node"])
+    return nodes.groupBy(F.col("node").alias("catid")).agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+    )

@@ -92,6 +92,23 @@ def key_conflicts(kv: DataFrame) -> DataFrame:
     return per_key.filter(F.col("n_values") >= 2)
 
 
+def value_history(kv: DataFrame) -> DataFrame:
+    """Per key, every distinct value with its first and last create time, record count and order.
+
+    ``seq`` numbers a key's values by first appearance (ties on the value).
+    The window runs over one row per (key, value) after a partial
+    aggregate, so a key with many repeated records stays small.
+    """
+    per_value = kv.filter(F.col("key").isNotNull()).groupBy("key", "val").agg(
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_records"),
+    )
+    w = Window.partitionBy("key").orderBy("first_seen", F.asc_nulls_first("val"))
+    return per_value.withColumn("seq", F.row_number().over(w).cast("int")).select(
+        "key", "seq", "val", "first_seen", "last_seen", "n_records"
+    )
+
+
 def preview(kv: DataFrame, n: int = 20) -> DataFrame:
     """The first n rows by key, val, partition, offset (NULLs first, code-point order), ranked.
 

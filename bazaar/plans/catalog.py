@@ -13,6 +13,7 @@ from bazaar.operators import analytics as A
 from bazaar.operators import categories as CAT
 from bazaar.operators import crawl as C
 from bazaar.operators.search import top_hits
+from bazaar.plans.categories import category_tree
 from bazaar.plans.workspace import run_dir
 from bazaar.sources import csv as csvio
 from bazaar.sources.tables import read_table
@@ -338,3 +339,8 @@ def item_name_search(spark: SparkSession, tables_dir: str, q: str = "wireless ch
     scored = bm25(items.withColumn("tok", tokens(F.col("name"), normalize=True)), "tok", qt)
     hits = scored.filter(match_tokens(F.col("tok"), qt)).drop("tok")
     return top_hits(hits, k, tie=("itemid", "shopid")).select("rank", "itemid", "shopid", "name", "score")
+
+
+def category_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, units and revenue at every node of the category tree of the latest list."""
+    return A.category_sales_rollup(_items_one(spark, tables_dir), category_tree(spark, tables_dir))

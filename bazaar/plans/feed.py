@@ -148,6 +148,11 @@ def preview_landed_kv(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
     return KV.preview(_landed(spark, tables_dir), n)
 
 
+def kv_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed key, each value in order of first appearance with first and last sighting."""
+    return KV.value_history(_landed(spark, tables_dir))
+
+
 def list_topic_records(spark: SparkSession, tables_dir: str, topic: str = "catalog-items") -> DataFrame:
     """Every record of one topic, once, with decoded key and value."""
     recs = _records(spark, tables_dir).filter(F.col("topic") == topic)

@@ -83,3 +83,18 @@ def test_dedupe_and_item_state_streams(spark, scratch):
                          os.path.join(scratch, "ck"))
     q.awaitTermination()
     assert spark.read.parquet(os.path.join(scratch, "out")).count() == 2
+
+
+def test_text_lines_and_console_preview(spark, scratch, capsys):
+    from bazaar.operators.kv import good_lines, split_lines
+    from bazaar.sources.text import read_text_lines
+
+    path = os.path.join(scratch, "feed.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("k1\tv1\nk2\t\nk3\tv3\tx\n")
+    pairs = [tuple(r) for r in good_lines(split_lines(read_text_lines(spark, path))).collect()]
+    assert pairs == [("k1", "v1"), ("k3", "v3")]
+    _write_slice(spark, [(b"k", b"v", "kv-lines", 0, 1, T, 0)], os.path.join(scratch, "topic", "slice=1"))
+    q = S.preview_batches(stream_records(spark, os.path.join(scratch, "topic")), 5, {"availableNow": True})
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] == 1
