@@ -43,7 +43,7 @@ def with_parsed(df: DataFrame, name: str, text: Column | str) -> DataFrame:
     Parsing is the expensive step of every JSON job.  A plain ``withColumn``
     lets the optimizer push later filters (``reason IS NULL``, ``price IS
     NOT NULL``) below the projection by substituting the parse expression
-    into them, so a body would be parsed once per reference.  Producing the
+    into them, so a body would be parsed once per use.  Producing the
     value through a one-element ``explode`` keeps it a generated column:
     filters on it stay above the generator and read the parsed value.
     """

@@ -2,7 +2,7 @@
 
 A search page (``search_responses``) lists up to 60 ``(itemid, shopid)``
 keys of one category at one offset.  A detail response
-(``detail_responses``) holds one item's current state.  Both are judged
+(``detail_responses``) holds one item's current state.  Both are checked
 strictly: a page is used whole or rejected whole, a detail response is used
 or rejected on its own.  All parsing is built-in VARIANT expressions.
 """
@@ -44,32 +44,32 @@ def _element_ok(e: Column) -> Column:
     )
 
 
-def judge_search_pages(pages: DataFrame) -> DataFrame:
+def classify_search_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``items`` (ARRAY<VARIANT>) and ``reason``.
 
     ``reason`` is NULL for a good page, else the first failing rule:
     ``no_response`` (NULL body), ``invalid_json`` (not strict JSON with an
     object at the top), ``no_items`` (items absent, null or not an array),
     ``bad_element`` (an element without an object ``item_basic`` holding JSON
-    integers ``itemid`` and ``shopid``).  The page is judged as a whole.
+    integers ``itemid`` and ``shopid``).  The page is used or rejected as a whole.
     """
     items = F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
-    judged = with_parsed(spread(pages), "doc", "body").withColumn("items", items)
+    classified = with_parsed(spread(pages), "doc", "body").withColumn("items", items)
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_response"))
         .when(F.col("doc").isNull() | ~is_object(F.col("doc")), F.lit("invalid_json"))
         .when(F.col("items").isNull(), F.lit("no_items"))
         .when(~F.forall("items", _element_ok), F.lit("bad_element"))
     )
-    return judged.withColumn("reason", reason)
+    return classified.withColumn("reason", reason)
 
 
-def item_keys(judged_pages: DataFrame) -> DataFrame:
+def item_keys(classified_pages: DataFrame) -> DataFrame:
     """One row per element of every good page, repeats kept.
 
     Columns: match_id, newest, fetched_at, position (0-based), itemid, shopid.
     """
-    good = judged_pages.filter(F.col("reason").isNull())
+    good = classified_pages.filter(F.col("reason").isNull())
     return (
         good.select("match_id", "newest", "fetched_at", F.posexplode("items").alias("position", "e"))
         .select(
@@ -81,9 +81,9 @@ def item_keys(judged_pages: DataFrame) -> DataFrame:
     )
 
 
-def rejected_pages(judged_pages: DataFrame) -> DataFrame:
+def rejected_pages(classified_pages: DataFrame) -> DataFrame:
     """Pages that were rejected, with the raw body and the reason."""
-    return judged_pages.filter(F.col("reason").isNotNull()).select(
+    return classified_pages.filter(F.col("reason").isNotNull()).select(
         "match_id", "newest", "fetched_at", "http_status", "reason", "body"
     )
 
@@ -97,7 +97,7 @@ def listed_topics(keys: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- detail responses
 
-def judge_details(details: DataFrame) -> DataFrame:
+def classify_details(details: DataFrame) -> DataFrame:
     """Add ``doc`` and ``reason`` to detail responses.
 
     ``reason`` is NULL for a usable row, else ``no_response`` (NULL body),
@@ -134,13 +134,13 @@ def typed_detail_fields(doc: Column) -> list[Column]:
 
 def usable_details(details: DataFrame) -> DataFrame:
     """Usable detail rows, typed: itemid, shopid (the request), fetched_at, body, item fields."""
-    judged = judge_details(details).filter(F.col("reason").isNull())
-    return judged.select("itemid", "shopid", "fetched_at", "body", *typed_detail_fields(F.col("doc")))
+    classified = classify_details(details).filter(F.col("reason").isNull())
+    return classified.select("itemid", "shopid", "fetched_at", "body", *typed_detail_fields(F.col("doc")))
 
 
 def rejected_details(details: DataFrame) -> DataFrame:
     """Unusable detail rows with the raw body and the reason."""
-    return judge_details(details).filter(F.col("reason").isNotNull()).select(
+    return classify_details(details).filter(F.col("reason").isNotNull()).select(
         "itemid", "shopid", "fetched_at", "http_status", "reason", "body"
     )
 

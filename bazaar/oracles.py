@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) by job name, for the jobs whose result plain SQL states exactly.
+"""Check SQL (DuckDB dialect) by job name, for the jobs whose result plain SQL states exactly.
 
 The statements live beside each job's code; this maps job names to them.
 """

@@ -45,7 +45,7 @@ OFFSET_STEP = 60
 # ----------------------------------------------------------------- shared inputs
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.judge_search_pages(read_table(spark, tables_dir, "search_responses"))
+    return C.classify_search_pages(read_table(spark, tables_dir, "search_responses"))
 
 
 def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def crawl_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected search pages and detail responses by source and reason, with HTTP error counts."""
     pages = _pages(spark, tables_dir).filter(F.col("reason").isNotNull()).select(
         F.lit("search").alias("source"), "reason", "http_status")
-    dets = C.judge_details(_details(spark, tables_dir)).filter(F.col("reason").isNotNull()).select(
+    dets = C.classify_details(_details(spark, tables_dir)).filter(F.col("reason").isNotNull()).select(
         F.lit("detail").alias("source"), "reason", "http_status")
     both = pages.unionByName(dets)
     return both.groupBy("source", "reason").agg(
@@ -209,11 +209,11 @@ def _utc_day(ts):
 
 def daily_crawl_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and endpoint: responses, usable responses and the usable share."""
-    cat = CAT.judge_category_responses(read_table(spark, tables_dir, "category_responses")).select(
+    cat = CAT.classify_category_responses(read_table(spark, tables_dir, "category_responses")).select(
         F.lit("category").alias("endpoint"), "fetched_at", F.col("reason").isNull().alias("ok"))
     sea = _pages(spark, tables_dir).select(
         F.lit("search").alias("endpoint"), "fetched_at", F.col("reason").isNull().alias("ok"))
-    det = C.judge_details(_details(spark, tables_dir)).select(
+    det = C.classify_details(_details(spark, tables_dir)).select(
         F.lit("detail").alias("endpoint"), "fetched_at", F.col("reason").isNull().alias("ok"))
     rows = cat.unionByName(sea).unionByName(det)
     g = rows.groupBy("endpoint", _utc_day(F.col("fetched_at")).alias("day")).agg(

@@ -39,7 +39,7 @@ def categories_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     responses = _responses(spark, tables_dir)
     out = run_dir(spark, "categories")
-    CAT.judge_category_responses(responses).filter(F.col("reason").isNotNull()).select(
+    CAT.classify_category_responses(responses).filter(F.col("reason").isNotNull()).select(
         "fetched_at", "reason", "body"
     ).write.mode("overwrite").parquet(os.path.join(out, "rejected_responses"))
     cats = CAT.categories_from_latest(responses)

@@ -19,7 +19,7 @@ from bazaar.streaming.sinks import read_batches
 
 DEFAULT_QUERY = "2001:df7:c600::/48"
 
-# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+# Check SQL (DuckDB) over the landed tables registered as views under their names.
 LANDED_KV_SQL = """
     SELECT DISTINCT decode(key) AS key, decode(value) AS val, "partition", "offset", "timestamp"
     FROM topic_records WHERE topic = 'kv-lines'

@@ -16,7 +16,7 @@ DEFAULT_KV_QUERY = "2001:df7:c600::/48"
 DEFAULT_NAME_QUERY = "John Doe"
 AGE_LO, AGE_HI = 5, 15
 
-# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+# Check SQL (DuckDB) over the landed tables registered as views under their names.
 INDEX_DOCUMENT_COUNTS_SQL = """
     SELECT _index, count(*) AS n_docs, count(DISTINCT _source) AS n_distinct_sources
     FROM index_docs GROUP BY _index

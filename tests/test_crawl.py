@@ -18,6 +18,7 @@ def _basic(i, s):
 
 
 def test_pages_are_used_or_rejected_whole(spark):
+    # Search pages made up for the test, including broken and error responses.
     rows = [
         (1, 0, T0, 200, _page([_basic(10, 1), _basic(11, 1)])),
         (1, 60, T0, 200, _page([])),
@@ -29,7 +30,7 @@ def test_pages_are_used_or_rejected_whole(spark):
         (2, 0, T1, 200, _page([_basic(10, 1)])),
         (2, 0, T1, 200, _page([_basic(10, 1)])),
     ]
-    pages = C.judge_search_pages(spark.createDataFrame(
+    pages = C.classify_search_pages(spark.createDataFrame(
         rows, "match_id bigint, newest bigint, fetched_at timestamp, http_status int, body string"))
     reasons = [r["reason"] for r in pages.orderBy("match_id", "newest").collect()]
     assert reasons == [None, None, "no_items", "invalid_json", "no_response", "bad_element", "bad_element", None, None]
@@ -58,7 +59,7 @@ def test_latest_usable_detail_wins_and_fields_are_typed(spark):
         (12, 1, T0, 200, '{"error": null, "data": {"itemid": 12, "shopid": 1, "name": "trunc'),
     ]
     det = spark.createDataFrame(rows, "itemid bigint, shopid bigint, fetched_at timestamp, http_status int, body string")
-    reasons = [r["reason"] for r in C.judge_details(det).collect()]
+    reasons = [r["reason"] for r in C.classify_details(det).collect()]
     assert reasons == [None, None, "no_data", "invalid_json", "no_response", "invalid_json"]
     latest = C.latest_usable_details(det).collect()
     assert len(latest) == 1

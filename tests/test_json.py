@@ -9,6 +9,7 @@ def _one(spark, texts, col):
 
 
 def test_strict_json_rejects_lenient_forms(spark):
+    # Broken and lenient JSON texts made up for the test.
     texts = ['{"a":1}', '  {"a": 1}  ', '{"a":1} x', '{"a":1}{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":1',
              '[1]', '"s"', "null", "", None, '{"a":1,"a":2}', '{"a":1},0]', '<html>oops</html>']
     ok = _one(spark, texts, F.col("v").isNotNull())

@@ -25,6 +25,7 @@ def test_split_lines_follows_tab_rules(spark):
     assert good + bad == len(lines)
 
 
+# Documents made up for the test, several deliberately broken.
 DOCS = [
     ("d1", '{"k":"a","v":"b"}', ("a", "b", None)),
     ("d2", '{"k":"a","v":"b","x":1}', ("a", "b", None)),

@@ -1,4 +1,4 @@
-"""Jobs with reference SQL, compared with DuckDB over the same tables."""
+"""Jobs with check SQL, compared with DuckDB over the same tables."""
 
 import collections
 import datetime as dt
@@ -46,7 +46,7 @@ def tables(tables_root):
 
 
 @pytest.mark.parametrize("name", sorted(oracles.ORACLES))
-def test_job_equals_reference_sql(spark, tables, name):
+def test_job_equals_check_sql(spark, tables, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
