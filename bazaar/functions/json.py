@@ -50,11 +50,6 @@ def with_parsed(df: DataFrame, name: str, text: Column | str) -> DataFrame:
     return df.select("*", F.explode(F.array(strict_json(text))).alias(name))
 
 
-def vget(v: Column, path: str) -> Column:
-    """The VARIANT at ``path``, or NULL when the path is absent."""
-    return F.variant_get(v, path, "variant")
-
-
 def vtype(v: Column, path: str = "$") -> Column:
     """Variant type at ``path`` as Spark names it: OBJECT<...>, ARRAY<...>, STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID.
 

@@ -18,9 +18,9 @@ from bazaar.operators.kv import decode_kv_documents
 MS_PER_DAY = 86_400_000
 
 
-def match_all(docs: DataFrame) -> DataFrame:
-    """Every document (the match-all query)."""
-    return docs
+def match_all():
+    """The match-all predicate: true for every document."""
+    return F.lit(True)
 
 
 def get_by_id(docs: DataFrame, index: str, doc_id: str) -> DataFrame:
@@ -29,8 +29,8 @@ def get_by_id(docs: DataFrame, index: str, doc_id: str) -> DataFrame:
 
 
 def index_counts(docs: DataFrame) -> DataFrame:
-    """Documents and distinct source texts per index."""
-    return docs.groupBy("_index").agg(
+    """Documents and distinct source texts per index, as a match-all search reports its hit total."""
+    return docs.filter(match_all()).groupBy("_index").agg(
         F.count(F.lit(1)).alias("n_docs"), F.count_distinct("_source").alias("n_distinct_sources")
     )
 
