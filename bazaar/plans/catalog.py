@@ -56,13 +56,22 @@ def _details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "detail_responses")
 
 
-def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The item table: one row per (topic, itemid, shopid) with a usable detail."""
+def _items(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
+    """The item table: one row per (topic, itemid, shopid) with a usable detail.
+
+    Built from the responses, or read from ``items_table`` when a job has
+    already written it (``items_from_details``), so many reports need not
+    parse the responses again.
+    """
+    if items_table:
+        return read_item_table(spark, items_table)
     return C.items_from(_keys(spark, tables_dir), C.latest_usable_details(_details(spark, tables_dir)))
 
 
-def _items_one(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The item table reduced to one row per (itemid, shopid)."""
+def _items_one(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
+    """The item table reduced to one row per (itemid, shopid); every copy carries the same detail fields."""
+    if items_table:
+        return read_item_table(spark, items_table).drop("topic").dropDuplicates(["itemid", "shopid"])
     return C.items_by_key(_keys(spark, tables_dir), C.latest_usable_details(_details(spark, tables_dir)))
 
 
@@ -257,74 +266,74 @@ def upsert_item_snapshots(spark: SparkSession, tables_dir: str, cut: str = "2026
 
 # --------------------------------------------------------------------- reports
 
-def best_sellers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def best_sellers(spark: SparkSession, tables_dir: str, k: int = 10, items_table: str | None = None) -> DataFrame:
     """Top k items by units sold per category."""
-    return A.best_sellers(_items(spark, tables_dir), k)
+    return A.best_sellers(_items(spark, tables_dir, items_table), k)
 
 
-def top_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_revenue(spark: SparkSession, tables_dir: str, k: int = 10, items_table: str | None = None) -> DataFrame:
     """Top k items by estimated revenue per category, with the category total."""
-    return A.top_revenue(_items(spark, tables_dir), k)
+    return A.top_revenue(_items(spark, tables_dir, items_table), k)
 
 
-def top_discounts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_discounts(spark: SparkSession, tables_dir: str, k: int = 10, items_table: str | None = None) -> DataFrame:
     """Top k items by discount rate per category."""
-    return A.top_discounts(_items(spark, tables_dir), k)
+    return A.top_discounts(_items(spark, tables_dir, items_table), k)
 
 
-def product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_ratings(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Star rating and number of ratings of every product."""
-    return A.product_ratings(_items_one(spark, tables_dir))
+    return A.product_ratings(_items_one(spark, tables_dir, items_table))
 
 
-def sales_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_by_location(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Units sold and products per shop location."""
-    return A.sales_by_location(_items_one(spark, tables_dir))
+    return A.sales_by_location(_items_one(spark, tables_dir, items_table))
 
 
-def category_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_engagement(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Categories ranked by likes plus comments."""
-    return A.category_engagement(_items(spark, tables_dir))
+    return A.category_engagement(_items(spark, tables_dir, items_table))
 
 
-def engagement_by_item_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_by_item_type(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Item types ranked by likes plus comments."""
-    return A.engagement_by_item_type(_items_one(spark, tables_dir))
+    return A.engagement_by_item_type(_items_one(spark, tables_dir, items_table))
 
 
-def shop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shop_summary(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Products, units, revenue, rated products and categories of every shop."""
-    return A.shop_summary(_items(spark, tables_dir), _items_one(spark, tables_dir))
+    return A.shop_summary(_items(spark, tables_dir, items_table), _items_one(spark, tables_dir, items_table))
 
 
-def rating_histogram_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rating_histogram_by_category(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Ratings per star level within each category."""
-    return A.rating_histogram_by_category(_items(spark, tables_dir))
+    return A.rating_histogram_by_category(_items(spark, tables_dir, items_table))
 
 
-def shop_voucher_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shop_voucher_summary(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Vouchers each shop offers on its items' current details."""
-    return A.shop_voucher_summary(_items_one(spark, tables_dir))
+    return A.shop_voucher_summary(_items_one(spark, tables_dir, items_table))
 
 
-def sales_by_subcategory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_by_subcategory(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Units, products and revenue per second-level category."""
-    return A.sales_by_subcategory(_items_one(spark, tables_dir))
+    return A.sales_by_subcategory(_items_one(spark, tables_dir, items_table))
 
 
-def location_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def location_category_rollup(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Units by category and location with category subtotals and a grand total."""
-    return A.location_category_rollup(_items(spark, tables_dir))
+    return A.location_category_rollup(_items(spark, tables_dir, items_table))
 
 
-def discount_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def discount_consistency(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Products whose discount text disagrees with their prices."""
-    return A.discount_consistency(_items_one(spark, tables_dir))
+    return A.discount_consistency(_items_one(spark, tables_dir, items_table))
 
 
-def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile price per category."""
-    return A.price_quantiles(_items(spark, tables_dir))
+    return A.price_quantiles(_items(spark, tables_dir, items_table))
 
 
 def approx_top_shops(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -332,15 +341,15 @@ def approx_top_shops(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return A.top_listed_shops(_keys(spark, tables_dir), k)
 
 
-def item_name_search(spark: SparkSession, tables_dir: str, q: str = "wireless charger", k: int = 10) -> DataFrame:
+def item_name_search(spark: SparkSession, tables_dir: str, q: str = "wireless charger", k: int = 10, items_table: str | None = None) -> DataFrame:
     """The k products whose names best match ``q`` by BM25 (NFC, case-insensitive)."""
     qt = query_tokens(q, normalize=True)
-    items = _items_one(spark, tables_dir).select("itemid", "shopid", "name")
+    items = _items_one(spark, tables_dir, items_table).select("itemid", "shopid", "name")
     scored = bm25(items.withColumn("tok", tokens(F.col("name"), normalize=True)), "tok", qt)
     hits = scored.filter(match_tokens(F.col("tok"), qt)).drop("tok")
     return top_hits(hits, k, tie=("itemid", "shopid")).select("rank", "itemid", "shopid", "name", "score")
 
 
-def category_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_sales_rollup(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Items, units and revenue at every node of the category tree of the latest list."""
-    return A.category_sales_rollup(_items_one(spark, tables_dir), category_tree(spark, tables_dir))
+    return A.category_sales_rollup(_items_one(spark, tables_dir, items_table), category_tree(spark, tables_dir))
