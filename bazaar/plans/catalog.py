@@ -85,14 +85,16 @@ def item_keys_from_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.item_keys(pages)
 
 
-def items_from_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def items_from_details(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the typed item table, partitioned by listing category, and return it as written.
 
-    Unusable detail responses are quarantined with their reason.  The table
-    is written with dynamic partition overwrite, so rebuilding a category
-    replaces only that category's folder.
+    The table goes to ``<out_dir>/items`` and unusable detail responses, with
+    their reason, to ``<out_dir>/rejected_details`` (a fresh folder of the
+    work area when ``out_dir`` is not given).  The table is written with
+    dynamic partition overwrite, so rebuilding a category replaces only that
+    category's folder.
     """
-    out = run_dir(spark, "items")
+    out = out_dir or run_dir(spark, "items")
     C.rejected_details(_details(spark, tables_dir)).write.mode("overwrite").parquet(
         os.path.join(out, "rejected_details")
     )

@@ -1,6 +1,7 @@
 """Every job of bazaar.plans over the smallest landed tables: it runs and returns its declared columns."""
 
 import os
+import tempfile
 from collections import Counter
 
 import pytest
@@ -88,8 +89,9 @@ def test_job_runs_with_its_columns(spark, tables_root, job):
 
 def test_reports_read_a_written_item_table(spark, tables_root):
     tables = os.path.join(tables_root, "sf0.001")
-    built = catalog.items_from_details(spark, tables)
-    path = built.inputFiles()[0].split("/topic=")[0]
+    out = tempfile.mkdtemp(prefix="bazaar-items-")
+    catalog.items_from_details(spark, tables, out_dir=out)
+    path = os.path.join(out, "items")
     for job in (catalog.best_sellers, catalog.shop_summary, catalog.sales_by_location, catalog.category_sales_rollup):
         direct = Counter(map(tuple, job(spark, tables).collect()))
         via_table = Counter(map(tuple, job(spark, tables, items_table=path).collect()))
