@@ -32,6 +32,8 @@ ITEM_DDL = (
 def item_schema() -> StructType:
     """The item table's schema (built on demand: parsing DDL needs a session)."""
     return StructType.fromDDL(ITEM_DDL)
+
+
 # The seventeen item attributes the catalog producer keeps, in its order.
 ITEM_ATTRIBUTES = [
     "itemid", "shopid", "price_before_discount", "price", "discount", "historical_sold", "sold",
