@@ -96,3 +96,8 @@ def test_reports_read_a_written_item_table(spark, tables_root):
         direct = Counter(map(tuple, job(spark, tables).collect()))
         via_table = Counter(map(tuple, job(spark, tables, items_table=path).collect()))
         assert direct == via_table
+
+
+def test_projection_fails_on_a_missing_attribute(spark, tables_root):
+    with pytest.raises(ValueError, match="no_such_field"):
+        catalog.project_item_attributes(spark, os.path.join(tables_root, "sf0.001"), names=["itemid", "no_such_field"])
