@@ -350,3 +350,57 @@ def category_sales_rollup(items_one: DataFrame, tree: DataFrame) -> DataFrame:
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
     )
+
+
+def shop_price_dispersion(items: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per category and shop: item count and the spread of current prices, against the category's median.
+
+    Quartiles come from ``percentile_approx``, whose summaries have a fixed
+    size, so a shop holding a large share of a category never gathers its
+    prices in one place; below ``accuracy`` items per group the answer is
+    exact (the element at rank ceil(p * n)).
+    """
+    priced = items.filter(F.col("price").isNotNull())
+    per_shop = priced.groupBy("topic", "shopid").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.min("price").alias("min_price"),
+        F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("q"),
+        F.max("price").alias("max_price"),
+    )
+    per_topic = priced.groupBy("topic").agg(
+        F.percentile_approx("price", 0.5, accuracy).alias("category_median")
+    )
+    return per_shop.join(per_topic, "topic").select(
+        "topic", "shopid", "n_items", "min_price",
+        F.col("q")[0].cast("bigint").alias("p25"), F.col("q")[1].cast("bigint").alias("p50"),
+        F.col("q")[2].cast("bigint").alias("p75"), "max_price",
+        F.col("category_median").cast("bigint").alias("category_median"),
+        (F.col("q")[1].cast("double") / F.col("category_median").cast("double")).alias("median_vs_category"),
+    )
+
+
+def voucher_reach(items: DataFrame) -> DataFrame:
+    """Per shop voucher: how many items carry it, in how many categories, and their units and revenue.
+
+    ``items`` is the item table (one row per category listing); an item is
+    counted once per voucher however many categories list it.
+    """
+    v = items.select(
+        "topic", "itemid", "shopid", _zero("historical_sold").alias("units"), revenue_col().alias("revenue"),
+        F.explode(F.array_distinct("shop_vouchers.promotionid")).alias("promotionid"),
+    ).filter(F.col("promotionid").isNotNull())
+    per_item = v.groupBy("shopid", "promotionid", "itemid").agg(
+        F.first("units").alias("units"), F.first("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("n_listings"),
+    )
+    topics = v.select("shopid", "promotionid", "topic").distinct().groupBy("shopid", "promotionid").agg(
+        F.count(F.lit(1)).alias("n_topics")
+    )
+    reach = per_item.groupBy("shopid", "promotionid").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+    )
+    return reach.join(topics, ["shopid", "promotionid"]).select(
+        "shopid", "promotionid", "n_items", "n_topics", "units", "revenue"
+    )

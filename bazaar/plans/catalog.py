@@ -357,3 +357,13 @@ def item_name_search(spark: SparkSession, tables_dir: str, q: str = "wireless ch
 def category_sales_rollup(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Items, units and revenue at every node of the category tree of the latest list."""
     return A.category_sales_rollup(_items_one(spark, tables_dir, items_table), category_tree(spark, tables_dir))
+
+
+def shop_price_dispersion(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
+    """Spread of each shop's current prices within each category, against the category median."""
+    return A.shop_price_dispersion(_items(spark, tables_dir, items_table))
+
+
+def voucher_reach(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
+    """Items, categories, units and revenue covered by each shop voucher."""
+    return A.voucher_reach(_items(spark, tables_dir, items_table))
