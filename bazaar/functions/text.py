@@ -104,3 +104,17 @@ def bm25(docs: DataFrame, token_col: str, q_tokens: list[str], score_col: str =
         norm = BM25_K1 * (1.0 - BM25_B + BM25_B * dl.cast("double") / F.lit(avgdl))
         score = score + F.when(tf > 0, F.lit(idf) * tf * F.lit(BM25_K1 + 1.0) / (tf + norm)).otherwise(F.lit(0.0))
     return docs.withColumn(score_col, score)
+
+
+def bm25_fields(docs: DataFrame, fields: dict[str, float], q_tokens: list[str], score_col: str = "score") -> DataFrame:
+    """Weighted sum of per-field BM25 scores: ``fields`` maps a token-array column to its weight.
+
+    Each field keeps its own statistics (document count, lengths, document
+    frequencies), as a multi-field search scores each field separately.
+    """
+    out = docs
+    total = F.lit(0.0)
+    for i, (col, weight) in enumerate(fields.items()):
+        out = bm25(out, col, q_tokens, f"_s{i}")
+        total = total + F.lit(float(weight)) * F.col(f"_s{i}")
+    return out.withColumn(score_col, total).drop(*[f"_s{i}" for i in range(len(fields))])

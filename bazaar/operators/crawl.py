@@ -155,6 +155,16 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], fields: l
     return rows.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
+def latest_descriptions(details: DataFrame) -> DataFrame:
+    """Per request (itemid, shopid): the description text of the latest usable detail (whole text)."""
+    classified = classify_details(details).filter(F.col("reason").isNull())
+    rows = classified.select(
+        "itemid", "shopid", "fetched_at", "body",
+        F.try_variant_get(F.col("doc"), "$.data.description", "string").alias("description"),
+    )
+    return latest_per_key(rows, ["itemid", "shopid"], ["fetched_at", "body"], ["description"])
+
+
 def latest_usable_details(details: DataFrame) -> DataFrame:
     """Per request (itemid, shopid): the usable row with the latest fetched_at, ties to the greatest body."""
     usable = usable_details(details)

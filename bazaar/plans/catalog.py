@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bazaar.functions.text import bm25, match_tokens, query_tokens, tokens
+from bazaar.functions.text import bm25, bm25_fields, match_tokens, query_tokens, tokens
 from bazaar.operators import analytics as A
 from bazaar.operators import categories as CAT
 from bazaar.operators import crawl as C
@@ -367,3 +367,28 @@ def shop_price_dispersion(spark: SparkSession, tables_dir: str, items_table: str
 def voucher_reach(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Items, categories, units and revenue covered by each shop voucher."""
     return A.voucher_reach(_items(spark, tables_dir, items_table))
+
+
+# Field weights of the product text search: a name match counts double.
+TEXT_SEARCH_WEIGHTS = {"name_tok": 2.0, "desc_tok": 1.0}
+
+
+def item_text_search(spark: SparkSession, tables_dir: str, q: str = "wireless charger", k: int = 10) -> DataFrame:
+    """The k products best matching ``q`` over name and full description, 2 x BM25(name) + BM25(description).
+
+    Both fields are NFC, lower-cased word tokens of the whole text; a product
+    matches when either field shares a token with ``q``.  Ranked by the
+    score rounded to 6 places, then itemid, then shopid.
+    """
+    qt = query_tokens(q, normalize=True)
+    items = _items_one(spark, tables_dir).select("itemid", "shopid", "name")
+    desc = C.latest_descriptions(_details(spark, tables_dir))
+    docs = items.join(desc, ["itemid", "shopid"], "left").select(
+        "itemid", "shopid", "name",
+        tokens(F.col("name"), normalize=True).alias("name_tok"),
+        F.coalesce(tokens(F.col("description"), normalize=True), F.array().cast("array<string>")).alias("desc_tok"),
+    )
+    scored = bm25_fields(docs, TEXT_SEARCH_WEIGHTS, qt)
+    hit = match_tokens(F.col("name_tok"), qt) | match_tokens(F.col("desc_tok"), qt)
+    hits = scored.filter(hit).drop("name_tok", "desc_tok")
+    return top_hits(hits, k, tie=("itemid", "shopid")).select("rank", "itemid", "shopid", "name", "score")

@@ -42,6 +42,7 @@ COLUMNS = {
     catalog.category_sales_rollup: "catid n_items units revenue",
     catalog.shop_price_dispersion: "topic shopid n_items min_price p25 p50 p75 max_price category_median median_vs_category",
     catalog.voucher_reach: "shopid promotionid n_items n_topics units revenue",
+    catalog.item_text_search: "rank itemid shopid name score",
     categories.categories_from_responses: "position catid parent_catid name display_name image unselected_image selected_image level children block_buyer_platform",
     categories.slice_categories: "position catid parent_catid name display_name image unselected_image selected_image level children block_buyer_platform",
     categories.category_csv_round_trip: "position catid parent_catid name display_name image unselected_image selected_image level children block_buyer_platform",
