@@ -2,8 +2,9 @@
 
 The shared folder is the one named by ``spark.checkpoint.dir`` (or set with
 ``SparkContext.setCheckpointDir``), so outputs and streaming checkpoints
-survive the loss of any executor.  Only when a session has none, as in a
-local test session, a new temporary folder is made and set for it.
+survive the loss of any executor.  Only a local-mode session without one
+(a test or a laptop) gets a new temporary folder; on a cluster a missing
+setting is an error, since a machine-local folder would not survive.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new temporary folder only when unset."""
+    """The session's checkpoint folder; in local mode a new temporary one when none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -25,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder: jobs write their outputs and checkpoints there")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="bazaar-"))
     return sc.getCheckpointDir()
 
