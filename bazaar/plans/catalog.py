@@ -306,8 +306,13 @@ def engagement_by_item_type(spark: SparkSession, tables_dir: str, items_table: s
 
 
 def shop_summary(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
-    """Products, units, revenue, rated products and categories of every shop."""
-    return A.shop_summary(_items(spark, tables_dir, items_table), _items_one(spark, tables_dir, items_table))
+    """Products, units, revenue, rated products and categories of every shop.
+
+    Both inputs come from one item table (every copy of an item carries the
+    same detail fields), so the responses are parsed once.
+    """
+    items = _items(spark, tables_dir, items_table)
+    return A.shop_summary(items, items.drop("topic").dropDuplicates(["itemid", "shopid"]))
 
 
 def rating_histogram_by_category(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
