@@ -225,7 +225,7 @@ def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = S.dedupe_records(stream_records(spark, table_path(tables_dir, "topic_records")), path,
                          os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(path).select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
+    return read_batches(spark, path).select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 
 def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,3 +121,16 @@ def test_item_state_resumes_and_ignores_older_rows(spark, scratch):
     batch = latest_usable_details(spark.createDataFrame(later + older, schema))
     want = sorted(tuple(r) for r in batch.select("itemid", "shopid", *S.STATE_FIELDS, "fetched_at").collect())
     assert got == want and got[0][2] == 30
+
+
+def test_dedupe_keeps_late_records_and_restarts(spark, scratch):
+    src, out, ck = (os.path.join(scratch, x) for x in ("topic", "out", "ck"))
+    first = [(b"k", b"v", "a", 0, 1, T, 0), (b"k", b"v", "a", 0, 1, T, 0), (b"k", b"v", "b", 0, 1, T, 0)]
+    _write_slice(spark, first, os.path.join(src, "slice=1"))
+    S.dedupe_records(stream_records(spark, src), out, ck).awaitTermination()
+    # Two days older than anything seen, plus a copy of a record already emitted.
+    late = [(b"x", None, "a", 1, 5, T - dt.timedelta(days=2), 0), (b"k", b"v", "a", 0, 1, T, 0)]
+    _write_slice(spark, late, os.path.join(src, "slice=2"))
+    S.dedupe_records(stream_records(spark, src), out, ck).awaitTermination()
+    got = sorted((r["topic"], r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
+    assert got == [("a", 0, 1), ("a", 1, 5), ("b", 0, 1)]
