@@ -7,22 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.plans.workspace import run_dir
-from bazaar.sources.tables import table_path
+from bazaar.sources.tables import stream_parquet, table_path
 from bazaar.streaming import jobs as S
 
 
 def stream_detail_responses(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Detail responses as a stream, in stored order, through their folder with a name filter."""
-    path = table_path(tables_dir, "detail_responses")
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(os.path.basename(path)):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    """Detail responses as a stream, in stored order."""
+    return stream_parquet(spark, table_path(tables_dir, "detail_responses"), max_files_per_trigger)
 
 
 def stream_latest_item_state(spark: SparkSession, tables_dir: str) -> DataFrame:

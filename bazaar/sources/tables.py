@@ -37,3 +37,25 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is one file rather than a folder (one metadata call to its file system)."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(jpath).isFile()
+
+
+def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet at ``path`` as a stream: a folder (new files arrive in later batches) or one file.
+
+    A single file is streamed through its folder with a name filter, so
+    nothing is copied.  The schema is taken from the data once.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, path):
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
