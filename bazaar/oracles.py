@@ -12,6 +12,11 @@ ORACLES: dict[str, str] = {
     "list_topic_records": feed.LIST_TOPIC_RECORDS_SQL,
     "lines_to_kv_topic": feed.LINES_TO_KV_TOPIC_SQL,
     "late_topic_records": feed.LATE_TOPIC_RECORDS_SQL,
+    "kv_topic_to_parquet": feed.LANDED_KV_SQL,
+    "replay_kv_topic": feed.LANDED_KV_SQL,
+    "dedupe_topic_records": feed.UNIQUE_RECORDS_SQL,
+    "records_per_minute": feed.RECORDS_PER_MINUTE_SQL,
+    "kv_value_history": feed.KV_VALUE_HISTORY_SQL,
     "index_document_counts": search.INDEX_DOCUMENT_COUNTS_SQL,
     "get_document_by_id": search.GET_DOCUMENT_BY_ID_SQL,
 }

@@ -45,6 +45,22 @@ LINES_TO_KV_TOPIC_SQL = """
     SELECT split_part(line, chr(9), 1) AS key, split_part(line, chr(9), 2) AS val
     FROM t WHERE strpos(line, chr(9)) > 0
 """
+UNIQUE_RECORDS_SQL = """
+    SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", "timestampType" FROM topic_records
+"""
+RECORDS_PER_MINUTE_SQL = f"""
+    SELECT topic, time_bucket(INTERVAL 1 minute, "timestamp") AS window_start, count(*) AS n_records,
+           count(DISTINCT key) AS n_keys, count(*) FILTER (WHERE value IS NULL) AS n_null_values
+    FROM ({UNIQUE_RECORDS_SQL}) GROUP BY topic, window_start
+"""
+KV_VALUE_HISTORY_SQL = f"""
+    WITH v AS (
+        SELECT key, val, min("timestamp") AS first_seen, max("timestamp") AS last_seen, count(*) AS n_records
+        FROM ({LANDED_KV_SQL}) WHERE key IS NOT NULL GROUP BY key, val)
+    SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY first_seen, val NULLS FIRST) AS INTEGER) AS seq,
+           val, first_seen, last_seen, n_records
+    FROM v
+"""
 LATE_TOPIC_RECORDS_SQL = """
     WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
     m AS (

@@ -18,6 +18,11 @@ JOBS = {
     "list_topic_records": feed.list_topic_records,
     "lines_to_kv_topic": feed.lines_to_kv_topic,
     "late_topic_records": feed.late_topic_records,
+    "kv_topic_to_parquet": feed.kv_topic_to_parquet,
+    "replay_kv_topic": feed.replay_kv_topic,
+    "dedupe_topic_records": feed.dedupe_topic_records,
+    "records_per_minute": feed.records_per_minute,
+    "kv_value_history": feed.kv_value_history,
     "index_document_counts": search.index_document_counts,
     "get_document_by_id": search.get_document_by_id,
 }
@@ -25,6 +30,8 @@ TABLES = ["feed_lines", "topic_records", "index_docs"]
 
 
 def _norm(v):
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, Decimal):
