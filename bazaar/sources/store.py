@@ -17,6 +17,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
+def local_path(uri: str) -> str:
+    """A ``file:`` URI (as Spark reports local folders) as a plain path; other schemes are refused."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    if "://" in uri:
+        raise ValueError(f"FolderStore writes to a mounted file system, not {uri!r}")
+    return uri
+
+
 class FolderStore:
     """A store client writing each partition's documents as one JSON-lines file.
 
@@ -26,6 +37,7 @@ class FolderStore:
     """
 
     def __init__(self, root: str, partition: int):
+        root = local_path(root)
         os.makedirs(root, exist_ok=True)
         self._path = os.path.join(root, f"part-{partition:05d}.jsonl")
         self._fh = open(self._path, "w", encoding="utf-8")

@@ -134,3 +134,14 @@ def test_dedupe_keeps_late_records_and_restarts(spark, scratch):
     S.dedupe_records(stream_records(spark, src), out, ck).awaitTermination()
     got = sorted((r["topic"], r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
     assert got == [("a", 0, 1), ("a", 1, 5), ("b", 0, 1)]
+
+
+def test_store_sends_every_row_once_per_partition(spark, scratch):
+    from bazaar.sources.store import folder_store, local_path, send_partitions
+
+    df = spark.createDataFrame([(str(i), "{}") for i in range(25)], "_id string, _source string")
+    root = "file:" + os.path.join(scratch, "store")
+    got = send_partitions(df, folder_store(root), partitions=3).collect()
+    assert sorted(r["partition"] for r in got) == [0, 1, 2] and sum(r["sent"] for r in got) == 25
+    lines = [ln for f in _files(local_path(root)) for ln in open(f, encoding="utf-8")]
+    assert len(lines) == 25
