@@ -156,13 +156,14 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], fields: l
 
 
 def latest_descriptions(details: DataFrame) -> DataFrame:
-    """Per request (itemid, shopid): the description text of the latest usable detail (whole text)."""
+    """Per request (itemid, shopid): name and whole description text of the latest usable detail."""
     classified = classify_details(details).filter(F.col("reason").isNull())
     rows = classified.select(
         "itemid", "shopid", "fetched_at", "body",
+        F.try_variant_get(F.col("doc"), "$.data.name", "string").alias("name"),
         F.try_variant_get(F.col("doc"), "$.data.description", "string").alias("description"),
     )
-    return latest_per_key(rows, ["itemid", "shopid"], ["fetched_at", "body"], ["description"])
+    return latest_per_key(rows, ["itemid", "shopid"], ["fetched_at", "body"], ["name", "description"])
 
 
 def latest_usable_details(details: DataFrame) -> DataFrame:

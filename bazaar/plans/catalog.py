@@ -386,9 +386,9 @@ def item_text_search(spark: SparkSession, tables_dir: str, q: str = "wireless ch
     score rounded to 6 places, then itemid, then shopid.
     """
     qt = query_tokens(q, normalize=True)
-    items = _items_one(spark, tables_dir).select("itemid", "shopid", "name")
-    desc = C.latest_descriptions(_details(spark, tables_dir))
-    docs = items.join(desc, ["itemid", "shopid"], "left").select(
+    listed = _keys(spark, tables_dir).select("itemid", "shopid").distinct()
+    latest = C.latest_descriptions(_details(spark, tables_dir))
+    docs = latest.join(listed, ["itemid", "shopid"], "left_semi").select(
         "itemid", "shopid", "name",
         tokens(F.col("name"), normalize=True).alias("name_tok"),
         F.coalesce(tokens(F.col("description"), normalize=True), F.array().cast("array<string>")).alias("desc_tok"),

@@ -104,3 +104,15 @@ def test_reports_read_a_written_item_table(spark, tables_root):
 def test_projection_fails_on_a_missing_attribute(spark, tables_root):
     with pytest.raises(ValueError, match="no_such_field"):
         catalog.project_item_attributes(spark, os.path.join(tables_root, "sf0.001"), names=["itemid", "no_such_field"])
+
+
+def test_command_line_runs_a_job(spark, tables_root, scratch):
+    from bazaar.__main__ import find_job, main
+
+    out = os.path.join(scratch, "out")
+    main(["top_discounts", os.path.join(tables_root, "sf0.001"), out, "--param", "k=2"])
+    df = spark.read.parquet(out)
+    assert df.columns == ["topic", "rank", "itemid", "shopid", "discount_rate"]
+    assert df.agg({"rank": "max"}).first()[0] <= 2
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
