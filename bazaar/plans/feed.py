@@ -244,8 +244,9 @@ def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, path).select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 
-def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the topic and count records per topic and minute of create time.
+def count_per_minute(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the per-minute stream over the record files at ``source`` until caught up; return all windows.
 
     The stream emits each window once the watermark has passed it.  A
     bounded run ends with the last day of windows still open, so at end of
@@ -253,17 +254,16 @@ def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     records of windows ending after the final watermark only, and the two
     parts are disjoint by construction.
     """
-    out = run_dir(spark, "per_minute")
-    path = os.path.join(out, "counts")
-    source = table_path(tables_dir, "topic_records")
-    q = S.records_per_minute(stream_records(spark, source), path, os.path.join(out, "checkpoint"))
+    path = os.path.join(out_dir, "counts")
+    q = S.records_per_minute(stream_records(spark, source, max_files_per_trigger=max_files_per_trigger), path,
+                             checkpoint)
     q.awaitTermination()
     watermark = S.final_watermark(q)
     cols = ["topic", "window_start", "n_records", "n_keys", "n_null_values"]
-    closed = spark.read.schema(S.PER_MINUTE_SCHEMA).parquet(path).select(*cols)
-    recs = _records(spark, tables_dir)
+    recs = read_records(spark, source)
     if watermark is None:
         return R.per_minute_counts(recs)
+    closed = spark.read.schema(S.PER_MINUTE_SCHEMA).parquet(path).select(*cols)
     wm = F.lit(watermark).cast("timestamp")
     open_windows = R.per_minute_counts(
         recs.filter(F.col("timestamp") >= wm - F.expr("INTERVAL 1 MINUTE"))
@@ -271,6 +271,12 @@ def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closed.filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= wm).unionByName(open_windows)
 
 
+def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic and count records per topic and minute of create time (see ``count_per_minute``)."""
+    out = run_dir(spark, "per_minute")
+    return count_per_minute(spark, table_path(tables_dir, "topic_records"), out, os.path.join(out, "checkpoint"))
+
+
 def item_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the catalog-items topic into a typed item table; unreadable records to quarantine."""
     out = run_dir(spark, "item_topic")

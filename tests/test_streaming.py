@@ -145,3 +145,23 @@ def test_store_sends_every_row_once_per_partition(spark, scratch):
     assert sorted(r["partition"] for r in got) == [0, 1, 2] and sum(r["sent"] for r in got) == 25
     lines = [ln for f in _files(local_path(root)) for ln in open(f, encoding="utf-8")]
     assert len(lines) == 25
+
+
+def test_per_minute_over_several_batches_equals_batch(spark, scratch):
+    from bazaar.operators.records import per_minute_counts
+    from bazaar.plans.feed import count_per_minute
+
+    src = os.path.join(scratch, "topic")
+    base = dt.datetime(2026, 11, 1)
+    slices = [
+        [(b"a", b"1", "t", 0, 1, base, 0), (b"b", None, "t", 0, 2, base + dt.timedelta(seconds=30), 0)],
+        # two days on: closes the first minutes; one record arrives an hour late
+        [(b"a", b"2", "t", 0, 3, base + dt.timedelta(days=2), 0), (b"c", b"3", "t", 1, 1, base + dt.timedelta(days=2, hours=-1), 0)],
+        [(b"a", b"2", "t", 0, 3, base + dt.timedelta(days=2), 0), (None, b"4", "t", 1, 2, base + dt.timedelta(days=4), 0)],
+    ]
+    for i, rows in enumerate(slices):
+        _write_slice(spark, rows, os.path.join(src, f"slice={i}"))
+    got = count_per_minute(spark, src, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), max_files_per_trigger=1)
+    want = per_minute_counts(read_records(spark, src))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.count() == 4
