@@ -165,3 +165,18 @@ def test_per_minute_over_several_batches_equals_batch(spark, scratch):
     want = per_minute_counts(read_records(spark, src))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.count() == 4
+
+
+def test_item_topic_lands_each_record_once_across_batches(spark, scratch):
+    good = b'{"itemid": 1, "shopid": 2, "topic": 3}'
+    bad = b'{"itemid": 1, "shopid"'
+    src = os.path.join(scratch, "topic")
+    _write_slice(spark, [(None, good, "catalog-items", 0, 1, T, 0), (None, bad, "catalog-items", 0, 2, T, 0)],
+                 os.path.join(src, "slice=1"))
+    _write_slice(spark, [(None, good, "catalog-items", 0, 1, T, 0), (None, bad, "catalog-items", 0, 2, T, 0),
+                         (None, good, "catalog-items", 1, 1, T, 0)], os.path.join(src, "slice=2"))
+    out, bad_dir, ck = (os.path.join(scratch, x) for x in ("items", "bad", "ck"))
+    S.land_item_topic(stream_records(spark, src, max_files_per_trigger=1), out, bad_dir, ck).awaitTermination()
+    items = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
+    rejects = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(bad_dir).collect())
+    assert items == [(0, 1), (1, 1)] and rejects == [(0, 2)]
