@@ -4,8 +4,9 @@ A token is a maximal run of letters, combining marks and digits of the
 lower-cased text (``[\\p{L}\\p{M}\\p{N}]+``).  Where a query asks for it the
 text is first put in Unicode NFC form, so composed and decomposed accents
 give the same tokens.  Spark has no built-in Unicode normalisation, so NFC is
-one Arrow-batched pandas UDF applied to the (short) field being searched;
-everything else is built-in array and aggregate expressions.
+one Arrow-batched pandas UDF applied to the field being searched (in
+batches of rows, never row by row); everything else is built-in array and
+aggregate expressions.
 """
 
 from __future__ import annotations
