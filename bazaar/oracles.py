@@ -19,4 +19,8 @@ ORACLES: dict[str, str] = {
     "kv_value_history": feed.KV_VALUE_HISTORY_SQL,
     "index_document_counts": search.INDEX_DOCUMENT_COUNTS_SQL,
     "get_document_by_id": search.GET_DOCUMENT_BY_ID_SQL,
+    "type_person_documents": search.TYPE_PERSON_DOCUMENTS_SQL,
+    "person_age_range": search.PERSON_AGE_RANGE_SQL,
+    "kv_match_distinct": search.KV_MATCH_DISTINCT_SQL,
+    "search_all_indices": search.SEARCH_ALL_INDICES_SQL,
 }

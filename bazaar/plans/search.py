@@ -21,6 +21,44 @@ INDEX_DOCUMENT_COUNTS_SQL = """
     SELECT _index, count(*) AS n_docs, count(DISTINCT _source) AS n_distinct_sources
     FROM index_docs GROUP BY _index
 """
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+TYPE_PERSON_DOCUMENTS_SQL = """
+    WITH d AS (
+        SELECT _id, _source AS s FROM index_docs
+        WHERE _index = 'people' AND json_valid(_source) AND json_type(_source) = 'OBJECT'),
+    t AS (
+        SELECT _id,
+            CASE WHEN json_type(s, '$.fullName') = 'VARCHAR' THEN json_extract_string(s, '$.fullName') END AS full_name,
+            CASE WHEN json_type(s, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(s, '$.age') AS BIGINT)
+                 WHEN json_type(s, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(s, '$.age'), '[+-]?[0-9]+')
+                 THEN TRY_CAST(json_extract_string(s, '$.age') AS BIGINT) END AS age,
+            CASE WHEN json_type(s, '$.dateOfBirth') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(s, '$.dateOfBirth') AS BIGINT)
+                 WHEN json_type(s, '$.dateOfBirth') = 'VARCHAR' AND regexp_full_match(json_extract_string(s, '$.dateOfBirth'), '[+-]?[0-9]+')
+                 THEN TRY_CAST(json_extract_string(s, '$.dateOfBirth') AS BIGINT) END AS date_of_birth
+        FROM d)
+    SELECT _id, full_name, age, date_of_birth,
+           CAST(DATE '1970-01-01' + CAST(floor(date_of_birth / 86400000) AS INTEGER) AS DATE) AS birth_date
+    FROM t
+"""
+PERSON_AGE_RANGE_SQL = f"SELECT _id, full_name, age FROM ({TYPE_PERSON_DOCUMENTS_SQL}) WHERE age BETWEEN 5 AND 15"
+KV_MATCH_DISTINCT_SQL = f"""
+    WITH d AS (
+        SELECT _source AS s FROM index_docs
+        WHERE _index = 'kv' AND json_valid(_source) AND json_type(_source) = 'OBJECT'
+          AND coalesce(json_type(_source, '$.k'), 'VARCHAR') = 'VARCHAR'
+          AND coalesce(json_type(_source, '$.v'), 'VARCHAR') = 'VARCHAR'),
+    kv AS (SELECT coalesce(json_extract_string(s, '$.k'), '') AS key,
+                  coalesce(json_extract_string(s, '$.v'), '') AS val FROM d)
+    SELECT DISTINCT key, val FROM kv
+    WHERE list_has_any(regexp_extract_all(lower(key), '{_WORD}'), ['2001', 'df7', 'c600', '48'])
+"""
+SEARCH_ALL_INDICES_SQL = f"""
+    WITH d AS (
+        SELECT _index, _id, json_extract_string(_source, '$.k') AS field_value FROM index_docs
+        WHERE json_valid(_source) AND json_type(_source) = 'OBJECT' AND json_type(_source, '$.k') = 'VARCHAR')
+    SELECT _index, _id, field_value FROM d
+    WHERE list_has_any(regexp_extract_all(lower(field_value), '{_WORD}'), ['2001', 'df7', 'c600', '48'])
+"""
 GET_DOCUMENT_BY_ID_SQL = """
     SELECT _index, _id, _source FROM index_docs
     WHERE _index = 'people' AND _id = (SELECT min(_id) FROM index_docs WHERE _index = 'people')
