@@ -3,9 +3,15 @@
 The statements live beside each job's code; this maps job names to them.
 """
 
-from bazaar.plans import feed, search
+from bazaar.plans import catalog, feed, search
 
 ORACLES: dict[str, str] = {
+    "item_keys_from_search": catalog.ITEM_KEYS_FROM_SEARCH_SQL,
+    "repeated_listings": catalog.REPEATED_LISTINGS_SQL,
+    "crawl_reject_summary": catalog.CRAWL_REJECT_SUMMARY_SQL,
+    "daily_crawl_volume": catalog.DAILY_CRAWL_VOLUME_SQL,
+    "page_coverage": catalog.PAGE_COVERAGE_SQL,
+    "crawl_status_summary": catalog.CRAWL_STATUS_SUMMARY_SQL,
     "distinct_kv": feed.DISTINCT_KV_SQL,
     "kv_key_conflicts": feed.KV_KEY_CONFLICTS_SQL,
     "preview_landed_kv": feed.PREVIEW_LANDED_KV_SQL,

@@ -43,6 +43,89 @@ ITEM_ATTRIBUTES = [
 OFFSET_STOP = 7980
 OFFSET_STEP = 60
 
+# Check SQL (DuckDB) over the landed tables registered as views under their names.
+_JSON_INT = "(json_type({v}) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string({v}, '$') AS BIGINT) IS NOT NULL)"
+CLASSIFIED_PAGES_SQL = f"""
+    SELECT *, CASE
+        WHEN body IS NULL THEN 'no_response'
+        WHEN NOT json_valid(body) THEN 'invalid_json'
+        WHEN json_type(body) <> 'OBJECT' THEN 'invalid_json'
+        WHEN json_type(body, '$.items') IS DISTINCT FROM 'ARRAY' THEN 'no_items'
+        WHEN NOT list_bool_and(list_transform(CAST(json_extract(body, '$.items') AS JSON[]), lambda e:
+                 coalesce(json_type(e, '$.item_basic') = 'OBJECT', false)
+                 AND coalesce({_JSON_INT.format(v="json_extract(e, '$.item_basic.itemid')")}, false)
+                 AND coalesce({_JSON_INT.format(v="json_extract(e, '$.item_basic.shopid')")}, false)))
+             THEN 'bad_element' END AS reason
+    FROM search_responses
+"""
+ITEM_KEYS_FROM_SEARCH_SQL = f"""
+    WITH g AS (SELECT match_id, newest, fetched_at, CAST(json_extract(body, '$.items') AS JSON[]) AS items
+               FROM ({CLASSIFIED_PAGES_SQL}) WHERE reason IS NULL)
+    SELECT match_id, newest, fetched_at, CAST(i - 1 AS INTEGER) AS position,
+           CAST(json_extract_string(items[i], '$.item_basic.itemid') AS BIGINT) AS itemid,
+           CAST(json_extract_string(items[i], '$.item_basic.shopid') AS BIGINT) AS shopid
+    FROM g, range(1, len(items) + 1) AS t(i)
+"""
+REPEATED_LISTINGS_SQL = f"""
+    SELECT itemid, shopid, count(*) AS n_listings, count(DISTINCT (match_id, newest)) AS n_pages,
+           count(DISTINCT match_id) AS n_categories
+    FROM ({ITEM_KEYS_FROM_SEARCH_SQL}) GROUP BY itemid, shopid
+    HAVING count(DISTINCT (match_id, newest)) > 1 OR count(DISTINCT match_id) > 1
+"""
+CLASSIFIED_DETAILS_SQL = """
+    SELECT *, CASE
+        WHEN body IS NULL THEN 'no_response'
+        WHEN NOT json_valid(body) THEN 'invalid_json'
+        WHEN json_type(body) <> 'OBJECT' THEN 'invalid_json'
+        WHEN json_type(body, '$.data') IS DISTINCT FROM 'OBJECT' THEN 'no_data' END AS reason
+    FROM detail_responses
+"""
+CRAWL_REJECT_SUMMARY_SQL = f"""
+    WITH r AS (
+        SELECT 'search' AS source, reason, http_status FROM ({CLASSIFIED_PAGES_SQL}) WHERE reason IS NOT NULL
+        UNION ALL
+        SELECT 'detail', reason, http_status FROM ({CLASSIFIED_DETAILS_SQL}) WHERE reason IS NOT NULL)
+    SELECT source, reason, count(*) AS n_rows,
+           count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS n_http_error
+    FROM r GROUP BY source, reason
+"""
+_CATEGORY_LIST_OK = """CASE WHEN body IS NOT NULL AND json_valid(body)
+        THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data.category_list') = 'ARRAY', false)
+        ELSE false END"""
+USABLE_CATEGORY_LISTS_SQL = f"SELECT fetched_at, body FROM category_responses WHERE {_CATEGORY_LIST_OK}"
+DAILY_CRAWL_VOLUME_SQL = f"""
+    WITH r AS (
+        SELECT 'category' AS endpoint, fetched_at, {_CATEGORY_LIST_OK} AS ok
+        FROM category_responses
+        UNION ALL SELECT 'search', fetched_at, reason IS NULL FROM ({CLASSIFIED_PAGES_SQL})
+        UNION ALL SELECT 'detail', fetched_at, reason IS NULL FROM ({CLASSIFIED_DETAILS_SQL}))
+    SELECT endpoint, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS n_rows,
+           count(*) FILTER (WHERE ok) AS n_usable,
+           CAST(count(*) FILTER (WHERE ok) AS DOUBLE) / count(*) AS usable_share
+    FROM r GROUP BY endpoint, day
+"""
+PAGE_COVERAGE_SQL = f"""
+    WITH latest AS (SELECT body FROM ({USABLE_CATEGORY_LISTS_SQL}) ORDER BY fetched_at DESC, body DESC LIMIT 1),
+    cats AS (SELECT DISTINCT CAST(json_extract_string(c, '$.catid') AS BIGINT) AS catid
+             FROM latest, unnest(CAST(json_extract(body, '$.data.category_list') AS JSON[])) AS t(c)),
+    grid AS (SELECT catid, newest FROM cats, range(0, {OFFSET_STOP} + 1, {OFFSET_STEP}) AS g(newest)),
+    st AS (SELECT match_id, newest,
+                  bool_or(CASE WHEN reason IS NULL THEN json_array_length(body, '$.items') > 0 ELSE false END) AS has_ok,
+                  bool_or(CASE WHEN reason IS NULL THEN json_array_length(body, '$.items') = 0 ELSE false END) AS has_empty,
+                  count(*) AS n_fetches
+           FROM ({CLASSIFIED_PAGES_SQL}) GROUP BY match_id, newest)
+    SELECT grid.catid, grid.newest,
+           CASE WHEN has_ok THEN 'ok' WHEN has_empty THEN 'empty' WHEN n_fetches > 0 THEN 'failed' ELSE 'missing' END AS status,
+           coalesce(n_fetches, 0) AS n_fetches
+    FROM grid LEFT JOIN st ON st.match_id = grid.catid AND st.newest = grid.newest
+"""
+CRAWL_STATUS_SUMMARY_SQL = f"""
+    SELECT catid, count(*) FILTER (WHERE status = 'ok') AS n_ok, count(*) FILTER (WHERE status = 'empty') AS n_empty,
+           count(*) FILTER (WHERE status = 'failed') AS n_failed, count(*) FILTER (WHERE status = 'missing') AS n_missing,
+           sum(n_fetches) AS n_fetches, min(newest) FILTER (WHERE status IN ('failed', 'missing')) AS first_gap
+    FROM ({PAGE_COVERAGE_SQL}) GROUP BY catid
+"""
+
 
 # ----------------------------------------------------------------- shared inputs
 

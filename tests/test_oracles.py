@@ -9,9 +9,15 @@ import duckdb
 import pytest
 
 from bazaar import oracles
-from bazaar.plans import feed, search
+from bazaar.plans import catalog, feed, search
 
 JOBS = {
+    "item_keys_from_search": catalog.item_keys_from_search,
+    "repeated_listings": catalog.repeated_listings,
+    "crawl_reject_summary": catalog.crawl_reject_summary,
+    "daily_crawl_volume": catalog.daily_crawl_volume,
+    "page_coverage": catalog.page_coverage,
+    "crawl_status_summary": catalog.crawl_status_summary,
     "distinct_kv": feed.distinct_kv,
     "kv_key_conflicts": feed.kv_key_conflicts,
     "preview_landed_kv": feed.preview_landed_kv,
@@ -30,7 +36,7 @@ JOBS = {
     "kv_match_distinct": search.kv_match_distinct,
     "search_all_indices": search.search_all_indices,
 }
-TABLES = ["feed_lines", "topic_records", "index_docs"]
+TABLES = ["feed_lines", "topic_records", "index_docs", "category_responses", "search_responses", "detail_responses"]
 
 
 def _norm(v):
