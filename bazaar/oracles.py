@@ -12,6 +12,15 @@ ORACLES: dict[str, str] = {
     "daily_crawl_volume": catalog.DAILY_CRAWL_VOLUME_SQL,
     "page_coverage": catalog.PAGE_COVERAGE_SQL,
     "crawl_status_summary": catalog.CRAWL_STATUS_SUMMARY_SQL,
+    "best_sellers": catalog.BEST_SELLERS_SQL,
+    "top_revenue": catalog.TOP_REVENUE_SQL,
+    "sales_by_location": catalog.SALES_BY_LOCATION_SQL,
+    "category_engagement": catalog.CATEGORY_ENGAGEMENT_SQL,
+    "engagement_by_item_type": catalog.ENGAGEMENT_BY_ITEM_TYPE_SQL,
+    "product_ratings": catalog.PRODUCT_RATINGS_SQL,
+    "rating_histogram_by_category": catalog.RATING_HISTOGRAM_BY_CATEGORY_SQL,
+    "location_category_rollup": catalog.LOCATION_CATEGORY_ROLLUP_SQL,
+    "discount_consistency": catalog.DISCOUNT_CONSISTENCY_SQL,
     "distinct_kv": feed.DISTINCT_KV_SQL,
     "kv_key_conflicts": feed.KV_KEY_CONFLICTS_SQL,
     "preview_landed_kv": feed.PREVIEW_LANDED_KV_SQL,

@@ -80,6 +80,91 @@ CLASSIFIED_DETAILS_SQL = """
         WHEN json_type(body, '$.data') IS DISTINCT FROM 'OBJECT' THEN 'no_data' END AS reason
     FROM detail_responses
 """
+def _long_sql(path: str) -> str:
+    """DuckDB expression: the detail field at ``path`` as BIGINT under the item typing rules."""
+    v = f"json_extract(body, '{path}')"
+    return (f"CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string({v}, '$') AS BIGINT) "
+            f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match(json_extract_string({v}, '$'), '[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string({v}, '$') AS BIGINT) END")
+
+
+ITEMS_SQL = f"""
+    WITH latest AS (
+        SELECT itemid, shopid, fetched_at, body FROM ({CLASSIFIED_DETAILS_SQL}) WHERE reason IS NULL
+        QUALIFY row_number() OVER (PARTITION BY itemid, shopid ORDER BY fetched_at DESC, body DESC) = 1),
+    keys AS (SELECT DISTINCT CAST(match_id AS VARCHAR) AS topic, itemid, shopid FROM ({ITEM_KEYS_FROM_SEARCH_SQL}))
+    SELECT keys.topic, latest.itemid, latest.shopid, latest.fetched_at,
+           json_extract_string(body, '$.data.name') AS name,
+           json_extract_string(body, '$.data.discount') AS discount,
+           json_extract_string(body, '$.data.shop_location') AS shop_location,
+           {_long_sql('$.data.price')} AS price,
+           {_long_sql('$.data.price_before_discount')} AS price_before_discount,
+           {_long_sql('$.data.historical_sold')} AS historical_sold,
+           {_long_sql('$.data.liked_count')} AS liked_count,
+           {_long_sql('$.data.cmt_count')} AS cmt_count,
+           {_long_sql('$.data.item_type')} AS item_type,
+           CASE WHEN json_type(body, '$.data.item_rating') = 'OBJECT'
+                THEN TRY_CAST(json_extract_string(body, '$.data.item_rating.rating_star') AS DOUBLE) END AS rating_star,
+           CASE WHEN json_type(body, '$.data.item_rating.rating_count') = 'ARRAY'
+                THEN CAST(json_extract(body, '$.data.item_rating.rating_count') AS BIGINT[]) END AS rating_count
+    FROM keys JOIN latest USING (itemid, shopid)
+"""
+ITEMS_ONE_SQL = f"SELECT * EXCLUDE (topic) FROM ({ITEMS_SQL}) QUALIFY row_number() OVER (PARTITION BY itemid, shopid ORDER BY topic) = 1"
+BEST_SELLERS_SQL = f"""
+    SELECT topic, CAST(rank AS INTEGER) AS rank, itemid, shopid, units FROM (
+        SELECT topic, itemid, shopid, coalesce(historical_sold, 0) AS units,
+               row_number() OVER (PARTITION BY topic ORDER BY coalesce(historical_sold, 0) DESC, itemid, shopid) AS rank
+        FROM ({ITEMS_SQL})) WHERE rank <= 10
+"""
+TOP_REVENUE_SQL = f"""
+    WITH r AS (SELECT topic, itemid, shopid,
+                      CAST(coalesce(price, 0) AS DECIMAL(38, 0)) * coalesce(historical_sold, 0) AS revenue
+               FROM ({ITEMS_SQL}))
+    SELECT topic, CAST(rank AS INTEGER) AS rank, itemid, shopid, revenue, category_revenue FROM (
+        SELECT *, row_number() OVER (PARTITION BY topic ORDER BY revenue DESC, itemid, shopid) AS rank,
+               sum(revenue) OVER (PARTITION BY topic) AS category_revenue
+        FROM r) WHERE rank <= 10
+"""
+SALES_BY_LOCATION_SQL = f"""
+    SELECT shop_location, sum(coalesce(historical_sold, 0)) AS units, count(*) AS n_items
+    FROM ({ITEMS_ONE_SQL}) GROUP BY shop_location
+"""
+CATEGORY_ENGAGEMENT_SQL = f"""
+    SELECT topic, likes, comments, likes + comments AS engagement, n_items,
+           CAST(row_number() OVER (ORDER BY likes + comments DESC, topic) AS INTEGER) AS rank
+    FROM (SELECT topic, sum(coalesce(liked_count, 0)) AS likes, sum(coalesce(cmt_count, 0)) AS comments,
+                 count(*) AS n_items FROM ({ITEMS_SQL}) GROUP BY topic)
+"""
+ENGAGEMENT_BY_ITEM_TYPE_SQL = f"""
+    SELECT item_type, likes, comments, likes + comments AS engagement, n_items,
+           CAST(row_number() OVER (ORDER BY likes + comments DESC, item_type NULLS LAST) AS INTEGER) AS rank
+    FROM (SELECT item_type, sum(coalesce(liked_count, 0)) AS likes, sum(coalesce(cmt_count, 0)) AS comments,
+                 count(*) AS n_items FROM ({ITEMS_ONE_SQL}) GROUP BY item_type)
+"""
+PRODUCT_RATINGS_SQL = f"""
+    SELECT itemid, shopid, CASE WHEN n > 0 THEN rating_star END AS rating_star, n AS n_ratings
+    FROM (SELECT itemid, shopid, rating_star, coalesce(rating_count[1], 0) AS n FROM ({ITEMS_ONE_SQL}))
+"""
+RATING_HISTOGRAM_BY_CATEGORY_SQL = f"""
+    SELECT topic, CAST(stars AS INTEGER) AS stars, sum(coalesce(rating_count[stars + 1], 0)) AS n_ratings
+    FROM ({ITEMS_SQL}), range(1, 6) AS s(stars) GROUP BY topic, stars
+"""
+LOCATION_CATEGORY_ROLLUP_SQL = f"""
+    SELECT CAST(CASE grouping(topic, shop_location) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS INTEGER) AS level,
+           topic, shop_location, sum(coalesce(historical_sold, 0)) AS units, count(*) AS n_items
+    FROM ({ITEMS_SQL}) GROUP BY ROLLUP (topic, shop_location)
+"""
+DISCOUNT_CONSISTENCY_SQL = f"""
+    WITH x AS (
+        SELECT itemid, shopid, discount, price, price_before_discount,
+               CASE WHEN regexp_full_match(discount, '[0-9]+%') THEN TRY_CAST(rtrim(discount, '%') AS INTEGER) END AS stated_pct,
+               CASE WHEN price_before_discount > 0 AND price IS NOT NULL THEN CAST(round(
+                   CAST(price_before_discount - price AS DECIMAL(38, 10)) * 100 / price_before_discount, 0) AS INTEGER) END AS implied_pct
+        FROM ({ITEMS_ONE_SQL}))
+    SELECT itemid, shopid, discount, stated_pct, implied_pct, price, price_before_discount FROM x
+    WHERE (stated_pct IS NOT NULL AND implied_pct IS NOT NULL AND abs(stated_pct - implied_pct) > 1)
+       OR (stated_pct IS NOT NULL AND implied_pct IS NULL)
+"""
 CRAWL_REJECT_SUMMARY_SQL = f"""
     WITH r AS (
         SELECT 'search' AS source, reason, http_status FROM ({CLASSIFIED_PAGES_SQL}) WHERE reason IS NOT NULL
