@@ -21,6 +21,12 @@ ORACLES: dict[str, str] = {
     "rating_histogram_by_category": catalog.RATING_HISTOGRAM_BY_CATEGORY_SQL,
     "location_category_rollup": catalog.LOCATION_CATEGORY_ROLLUP_SQL,
     "discount_consistency": catalog.DISCOUNT_CONSISTENCY_SQL,
+    "top_discounts": catalog.TOP_DISCOUNTS_SQL,
+    "shop_summary": catalog.SHOP_SUMMARY_SQL,
+    "sales_by_subcategory": catalog.SALES_BY_SUBCATEGORY_SQL,
+    "items_missing_details": catalog.ITEMS_MISSING_DETAILS_SQL,
+    "item_price_changes": catalog.ITEM_PRICE_CHANGES_SQL,
+    "trending_items": catalog.TRENDING_ITEMS_SQL,
     "distinct_kv": feed.DISTINCT_KV_SQL,
     "kv_key_conflicts": feed.KV_KEY_CONFLICTS_SQL,
     "preview_landed_kv": feed.PREVIEW_LANDED_KV_SQL,

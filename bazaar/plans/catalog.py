@@ -106,9 +106,16 @@ ITEMS_SQL = f"""
            CASE WHEN json_type(body, '$.data.item_rating') = 'OBJECT'
                 THEN TRY_CAST(json_extract_string(body, '$.data.item_rating.rating_star') AS DOUBLE) END AS rating_star,
            CASE WHEN json_type(body, '$.data.item_rating.rating_count') = 'ARRAY'
-                THEN CAST(json_extract(body, '$.data.item_rating.rating_count') AS BIGINT[]) END AS rating_count
+                THEN CAST(json_extract(body, '$.data.item_rating.rating_count') AS BIGINT[]) END AS rating_count,
+           TRY_CAST(json_extract_string(body, '$.data.categories[1].catid') AS BIGINT) AS sub_catid,
+           json_extract_string(body, '$.data.categories[1].display_name') AS sub_name
     FROM keys JOIN latest USING (itemid, shopid)
 """
+USABLE_DETAILS_SQL = f"""
+    SELECT itemid, shopid, fetched_at, body, {_long_sql('$.data.price')} AS price,
+           {_long_sql('$.data.historical_sold')} AS historical_sold
+    FROM ({CLASSIFIED_DETAILS_SQL}) WHERE reason IS NULL
+"""
 ITEMS_ONE_SQL = f"SELECT * EXCLUDE (topic) FROM ({ITEMS_SQL}) QUALIFY row_number() OVER (PARTITION BY itemid, shopid ORDER BY topic) = 1"
 BEST_SELLERS_SQL = f"""
     SELECT topic, CAST(rank AS INTEGER) AS rank, itemid, shopid, units FROM (
@@ -165,6 +172,67 @@ DISCOUNT_CONSISTENCY_SQL = f"""
     WHERE (stated_pct IS NOT NULL AND implied_pct IS NOT NULL AND abs(stated_pct - implied_pct) > 1)
        OR (stated_pct IS NOT NULL AND implied_pct IS NULL)
 """
+TOP_DISCOUNTS_SQL = f"""
+    WITH r AS (SELECT topic, itemid, shopid,
+                      CASE WHEN price_before_discount > 0 AND price IS NOT NULL
+                           THEN CAST(price_before_discount - price AS DOUBLE) / price_before_discount ELSE 0.0 END AS discount_rate
+               FROM ({ITEMS_SQL}))
+    SELECT topic, CAST(rank AS INTEGER) AS rank, itemid, shopid, discount_rate FROM (
+        SELECT *, row_number() OVER (PARTITION BY topic ORDER BY round(discount_rate, 6) DESC, itemid, shopid) AS rank
+        FROM r) WHERE rank <= 10
+"""
+SHOP_SUMMARY_SQL = f"""
+    WITH one AS ({ITEMS_ONE_SQL}),
+    t AS (SELECT shopid, count(DISTINCT topic) AS n_topics FROM ({ITEMS_SQL}) GROUP BY shopid),
+    a AS (SELECT shopid, count(*) AS n_items, sum(coalesce(historical_sold, 0)) AS units,
+                 sum(CAST(coalesce(price, 0) AS DECIMAL(38, 0)) * coalesce(historical_sold, 0)) AS revenue,
+                 count(*) FILTER (WHERE coalesce(rating_count[1], 0) > 0) AS n_rated
+          FROM one GROUP BY shopid)
+    SELECT a.shopid, n_items, units, revenue, n_rated, coalesce(n_topics, 0) AS n_topics FROM a LEFT JOIN t USING (shopid)
+"""
+SALES_BY_SUBCATEGORY_SQL = f"""
+    WITH one AS (SELECT *, CASE WHEN sub_catid IS NOT NULL THEN sub_name END AS sub_display FROM ({ITEMS_ONE_SQL})),
+    names AS (SELECT sub_catid, first(sub_display ORDER BY n DESC, sub_display) AS display_name
+              FROM (SELECT sub_catid, sub_display, count(*) AS n FROM one WHERE sub_catid IS NOT NULL
+                    GROUP BY sub_catid, sub_display)
+              GROUP BY sub_catid)
+    SELECT one.sub_catid AS catid, any_value(names.display_name) AS display_name, count(*) AS n_items,
+           sum(coalesce(historical_sold, 0)) AS units,
+           sum(CAST(coalesce(price, 0) AS DECIMAL(38, 0)) * coalesce(historical_sold, 0)) AS revenue
+    FROM one LEFT JOIN names ON one.sub_catid = names.sub_catid GROUP BY one.sub_catid
+"""
+ITEMS_MISSING_DETAILS_SQL = f"""
+    WITH k AS (SELECT itemid, shopid, count(*) AS n_listings FROM ({ITEM_KEYS_FROM_SEARCH_SQL}) GROUP BY itemid, shopid),
+    usable AS (SELECT DISTINCT itemid, shopid FROM ({CLASSIFIED_DETAILS_SQL}) WHERE reason IS NULL),
+    det AS (SELECT itemid, shopid, count(*) AS n_detail_rows,
+                   first(http_status ORDER BY fetched_at DESC, http_status DESC NULLS LAST) AS last_status
+            FROM detail_responses GROUP BY itemid, shopid)
+    SELECT k.itemid, k.shopid, n_listings, coalesce(n_detail_rows, 0) AS n_detail_rows,
+           CAST(last_status AS INTEGER) AS last_status
+    FROM k LEFT JOIN det USING (itemid, shopid)
+    WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.itemid = k.itemid AND u.shopid = k.shopid)
+"""
+ITEM_PRICE_CHANGES_SQL = f"""
+    WITH one AS (SELECT itemid, shopid, fetched_at, arg_max(price, body) AS price
+                 FROM ({USABLE_DETAILS_SQL}) WHERE price IS NOT NULL GROUP BY itemid, shopid, fetched_at),
+    l AS (SELECT *, lag(price) OVER (PARTITION BY itemid, shopid ORDER BY fetched_at) AS old_price FROM one)
+    SELECT itemid, shopid, fetched_at, old_price, price AS new_price,
+           CASE WHEN old_price <> 0 THEN CAST(price - old_price AS DOUBLE) * 100.0 / old_price END AS change_pct
+    FROM l WHERE old_price IS NOT NULL AND old_price <> price
+"""
+TRENDING_ITEMS_SQL = f"""
+    WITH span AS (
+        SELECT itemid, shopid,
+               first(historical_sold ORDER BY fetched_at, body DESC) AS first_sold, min(fetched_at) AS first_at,
+               first(historical_sold ORDER BY fetched_at DESC, body DESC) AS last_sold, max(fetched_at) AS last_at
+        FROM ({USABLE_DETAILS_SQL}) GROUP BY itemid, shopid),
+    listed AS (SELECT DISTINCT CAST(match_id AS VARCHAR) AS topic, itemid, shopid FROM ({ITEM_KEYS_FROM_SEARCH_SQL})),
+    g AS (SELECT topic, itemid, shopid, coalesce(last_sold, 0) - coalesce(first_sold, 0) AS growth, first_at, last_at
+          FROM listed JOIN span USING (itemid, shopid))
+    SELECT topic, CAST(rank AS INTEGER) AS rank, itemid, shopid, growth, first_at, last_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY topic ORDER BY growth DESC, itemid, shopid) AS rank FROM g)
+    WHERE rank <= 10
+"""
 CRAWL_REJECT_SUMMARY_SQL = f"""
     WITH r AS (
         SELECT 'search' AS source, reason, http_status FROM ({CLASSIFIED_PAGES_SQL}) WHERE reason IS NOT NULL
