@@ -3,7 +3,7 @@
 The statements live beside each job's code; this maps job names to them.
 """
 
-from bazaar.plans import catalog, feed, search
+from bazaar.plans import catalog, categories, feed, search
 
 ORACLES: dict[str, str] = {
     "item_keys_from_search": catalog.ITEM_KEYS_FROM_SEARCH_SQL,
@@ -27,6 +27,16 @@ ORACLES: dict[str, str] = {
     "items_missing_details": catalog.ITEMS_MISSING_DETAILS_SQL,
     "item_price_changes": catalog.ITEM_PRICE_CHANGES_SQL,
     "trending_items": catalog.TRENDING_ITEMS_SQL,
+    "stream_latest_item_state": catalog.LATEST_ITEM_STATE_SQL,
+    "upsert_item_snapshots": catalog.UPSERT_ITEM_SNAPSHOTS_SQL,
+    "shop_voucher_summary": catalog.SHOP_VOUCHER_SUMMARY_SQL,
+    "voucher_reach": catalog.VOUCHER_REACH_SQL,
+    "categories_from_responses": categories.CATEGORIES_FROM_RESPONSES_SQL,
+    "category_csv_round_trip": categories.CATEGORIES_FROM_RESPONSES_SQL,
+    "slice_categories": categories.SLICE_CATEGORIES_SQL,
+    "upsert_category_snapshots": categories.UPSERT_CATEGORY_SNAPSHOTS_SQL,
+    "decode_kv_documents": search.DECODE_KV_DOCUMENTS_SQL,
+    "person_name_match": search.PERSON_NAME_MATCH_SQL,
     "distinct_kv": feed.DISTINCT_KV_SQL,
     "kv_key_conflicts": feed.KV_KEY_CONFLICTS_SQL,
     "preview_landed_kv": feed.PREVIEW_LANDED_KV_SQL,

@@ -93,7 +93,7 @@ ITEMS_SQL = f"""
         SELECT itemid, shopid, fetched_at, body FROM ({CLASSIFIED_DETAILS_SQL}) WHERE reason IS NULL
         QUALIFY row_number() OVER (PARTITION BY itemid, shopid ORDER BY fetched_at DESC, body DESC) = 1),
     keys AS (SELECT DISTINCT CAST(match_id AS VARCHAR) AS topic, itemid, shopid FROM ({ITEM_KEYS_FROM_SEARCH_SQL}))
-    SELECT keys.topic, latest.itemid, latest.shopid, latest.fetched_at,
+    SELECT keys.topic, latest.itemid, latest.shopid, latest.fetched_at, latest.body,
            json_extract_string(body, '$.data.name') AS name,
            json_extract_string(body, '$.data.discount') AS discount,
            json_extract_string(body, '$.data.shop_location') AS shop_location,
@@ -233,6 +233,61 @@ TRENDING_ITEMS_SQL = f"""
         SELECT *, row_number() OVER (PARTITION BY topic ORDER BY growth DESC, itemid, shopid) AS rank FROM g)
     WHERE rank <= 10
 """
+_TEXT_FIELDS_SQL = ", ".join(f"json_extract_string(body, '$.data.{f}') AS {f}" for f in ("name", "discount", "shop_location"))
+_LONG_FIELDS_SQL = ", ".join(f"{_long_sql('$.data.' + f)} AS {f}" for f in (
+    "price", "price_before_discount", "historical_sold", "liked_count", "cmt_count"))
+LATEST_ITEM_STATE_SQL = f"""
+    SELECT itemid, shopid, price, historical_sold, liked_count, cmt_count, fetched_at FROM (
+        SELECT itemid, shopid, fetched_at, {_LONG_FIELDS_SQL}
+        FROM ({CLASSIFIED_DETAILS_SQL}) WHERE reason IS NULL
+        QUALIFY row_number() OVER (PARTITION BY itemid, shopid ORDER BY fetched_at DESC, body DESC) = 1)
+"""
+UPSERT_ITEM_SNAPSHOTS_SQL = f"""
+    WITH u AS (SELECT itemid, shopid, fetched_at, body, {_TEXT_FIELDS_SQL}, {_LONG_FIELDS_SQL}
+               FROM ({CLASSIFIED_DETAILS_SQL}) WHERE reason IS NULL),
+    o AS (SELECT * FROM u WHERE fetched_at < TIMESTAMPTZ '2026-11-16 00:00:00+00'
+          QUALIFY row_number() OVER (PARTITION BY itemid, shopid ORDER BY fetched_at DESC, body DESC) = 1),
+    n AS (SELECT * FROM u WHERE fetched_at >= TIMESTAMPTZ '2026-11-16 00:00:00+00'
+          QUALIFY row_number() OVER (PARTITION BY itemid, shopid ORDER BY fetched_at DESC, body DESC) = 1)
+    SELECT coalesce(n.itemid, o.itemid) AS itemid, coalesce(n.shopid, o.shopid) AS shopid,
+           coalesce(n.name, o.name) AS name, coalesce(n.price, o.price) AS price,
+           coalesce(n.price_before_discount, o.price_before_discount) AS price_before_discount,
+           coalesce(n.discount, o.discount) AS discount, coalesce(n.historical_sold, o.historical_sold) AS historical_sold,
+           coalesce(n.liked_count, o.liked_count) AS liked_count, coalesce(n.cmt_count, o.cmt_count) AS cmt_count,
+           coalesce(n.shop_location, o.shop_location) AS shop_location,
+           CASE WHEN n.itemid IS NOT NULL THEN n.fetched_at ELSE o.fetched_at END AS fetched_at
+    FROM o FULL OUTER JOIN n ON o.itemid = n.itemid AND o.shopid = n.shopid
+"""
+_VOUCHERS_SQL = f"""
+    SELECT topic, itemid, shopid, fetched_at, historical_sold, price,
+           TRY_CAST(json_extract_string(v, '$.promotionid') AS BIGINT) AS promotionid,
+           json_extract_string(v, '$.voucher_code') AS voucher_code,
+           TRY_CAST(json_extract_string(v, '$.discount_value') AS BIGINT) AS discount_value,
+           TRY_CAST(json_extract_string(v, '$.min_spend') AS BIGINT) AS min_spend
+    FROM (SELECT *, CAST(json_extract(body, '$.data.shop_vouchers') AS JSON[]) AS vs FROM ({ITEMS_SQL})),
+         unnest(vs) AS t(v)
+"""
+SHOP_VOUCHER_SUMMARY_SQL = f"""
+    WITH v AS (SELECT DISTINCT itemid, shopid, fetched_at, promotionid, voucher_code, discount_value, min_spend
+               FROM ({_VOUCHERS_SQL}) WHERE promotionid IS NOT NULL)
+    SELECT shopid, promotionid,
+           first(voucher_code ORDER BY fetched_at DESC, itemid, voucher_code DESC, discount_value DESC, min_spend DESC) AS voucher_code,
+           first(discount_value ORDER BY fetched_at DESC, itemid, voucher_code DESC, discount_value DESC, min_spend DESC) AS discount_value,
+           first(min_spend ORDER BY fetched_at DESC, itemid, voucher_code DESC, discount_value DESC, min_spend DESC) AS min_spend,
+           count(DISTINCT itemid) AS n_items
+    FROM v GROUP BY shopid, promotionid
+"""
+VOUCHER_REACH_SQL = f"""
+    WITH v AS (SELECT DISTINCT topic, itemid, shopid, historical_sold, price, promotionid
+               FROM ({_VOUCHERS_SQL}) WHERE promotionid IS NOT NULL),
+    per_item AS (SELECT DISTINCT shopid, promotionid, itemid, coalesce(historical_sold, 0) AS units,
+                        CAST(coalesce(price, 0) AS DECIMAL(38, 0)) * coalesce(historical_sold, 0) AS revenue FROM v)
+    SELECT p.shopid, p.promotionid, count(*) AS n_items, any_value(t.n_topics) AS n_topics, sum(units) AS units,
+           sum(revenue) AS revenue
+    FROM per_item p JOIN (SELECT shopid, promotionid, count(DISTINCT topic) AS n_topics FROM v GROUP BY ALL) t
+      ON p.shopid = t.shopid AND p.promotionid = t.promotionid
+    GROUP BY p.shopid, p.promotionid
+"""
 CRAWL_REJECT_SUMMARY_SQL = f"""
     WITH r AS (
         SELECT 'search' AS source, reason, http_status FROM ({CLASSIFIED_PAGES_SQL}) WHERE reason IS NOT NULL

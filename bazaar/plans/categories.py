@@ -18,6 +18,45 @@ def category_schema() -> StructType:
     return StructType.fromDDL("position int, " + CAT.CATEGORY_FIELDS)
 
 
+# Check SQL (DuckDB) over the landed tables registered as views under their names.
+_LIST_OK = """CASE WHEN body IS NOT NULL AND json_valid(body)
+        THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data.category_list') = 'ARRAY', false)
+        ELSE false END"""
+CATEGORIES_FROM_RESPONSES_SQL = f"""
+    WITH latest AS (SELECT body FROM category_responses WHERE {_LIST_OK}
+                    ORDER BY fetched_at DESC, body DESC LIMIT 1),
+    c AS (SELECT CAST(i AS INTEGER) AS position, json_extract(body, '$.data.category_list[' || i || ']') AS c
+          FROM latest, range(0, CAST(json_array_length(body, '$.data.category_list') AS BIGINT)) AS t(i))
+    SELECT position, TRY_CAST(json_extract_string(c, '$.catid') AS BIGINT) AS catid,
+           TRY_CAST(json_extract_string(c, '$.parent_catid') AS BIGINT) AS parent_catid,
+           json_extract_string(c, '$.name') AS name, json_extract_string(c, '$.display_name') AS display_name,
+           json_extract_string(c, '$.image') AS image, json_extract_string(c, '$.unselected_image') AS unselected_image,
+           json_extract_string(c, '$.selected_image') AS selected_image,
+           TRY_CAST(json_extract_string(c, '$.level') AS BIGINT) AS level,
+           CASE WHEN json_type(c, '$.children') IS NULL OR json_type(c, '$.children') = 'NULL' THEN NULL
+                ELSE CAST(json_extract(c, '$.children') AS VARCHAR) END AS children,
+           CASE WHEN json_type(c, '$.block_buyer_platform') = 'ARRAY'
+                THEN CAST(json_extract(c, '$.block_buyer_platform') AS BIGINT[]) END AS block_buyer_platform
+    FROM c
+"""
+SLICE_CATEGORIES_SQL = f"SELECT * FROM ({CATEGORIES_FROM_RESPONSES_SQL}) WHERE position >= 11 AND position < 12"
+UPSERT_CATEGORY_SNAPSHOTS_SQL = f"""
+    WITH u AS (SELECT DISTINCT fetched_at, body FROM category_responses WHERE {_LIST_OK}),
+    c AS (SELECT fetched_at, body, json_extract(body, '$.data.category_list[' || i || ']') AS c
+          FROM u, range(0, CAST(json_array_length(body, '$.data.category_list') AS BIGINT)) AS t(i)),
+    cats AS (SELECT fetched_at, body, TRY_CAST(json_extract_string(c, '$.catid') AS BIGINT) AS catid,
+                    json_extract_string(c, '$.name') AS name, json_extract_string(c, '$.display_name') AS display_name,
+                    TRY_CAST(json_extract_string(c, '$.level') AS BIGINT) AS level FROM c),
+    latest AS (SELECT max(fetched_at) AS t FROM u)
+    SELECT catid, first(name ORDER BY fetched_at DESC, body DESC) AS name,
+           first(display_name ORDER BY fetched_at DESC, body DESC) AS display_name,
+           first(level ORDER BY fetched_at DESC, body DESC) AS level,
+           min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+           catid IN (SELECT catid FROM ({CATEGORIES_FROM_RESPONSES_SQL})) AS active
+    FROM cats GROUP BY catid
+"""
+
+
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "category_responses")
 

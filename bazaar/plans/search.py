@@ -59,6 +59,24 @@ SEARCH_ALL_INDICES_SQL = f"""
     SELECT _index, _id, field_value FROM d
     WHERE list_has_any(regexp_extract_all(lower(field_value), '{_WORD}'), ['2001', 'df7', 'c600', '48'])
 """
+DECODE_KV_DOCUMENTS_SQL = """
+    WITH r AS (
+        SELECT _index, _id, _source, CASE
+            WHEN NOT json_valid(_source) THEN 'invalid_json'
+            WHEN json_type(_source) <> 'OBJECT' THEN 'not_object'
+            WHEN json_type(_source, '$.k') IS NOT NULL AND json_type(_source, '$.k') <> 'VARCHAR' THEN 'bad_k'
+            WHEN json_type(_source, '$.v') IS NOT NULL AND json_type(_source, '$.v') <> 'VARCHAR' THEN 'bad_v'
+            END AS reason
+        FROM index_docs WHERE _index IN ('kv', 'kv-archive'))
+    SELECT _index, _id,
+           CASE WHEN reason IS NULL THEN coalesce(json_extract_string(_source, '$.k'), '') END AS key,
+           CASE WHEN reason IS NULL THEN coalesce(json_extract_string(_source, '$.v'), '') END AS val, reason
+    FROM r
+"""
+PERSON_NAME_MATCH_SQL = f"""
+    SELECT _id, full_name FROM ({TYPE_PERSON_DOCUMENTS_SQL})
+    WHERE list_has_any(regexp_extract_all(lower(nfc_normalize(full_name)), '{_WORD}'), ['john', 'doe'])
+"""
 GET_DOCUMENT_BY_ID_SQL = """
     SELECT _index, _id, _source FROM index_docs
     WHERE _index = 'people' AND _id = (SELECT min(_id) FROM index_docs WHERE _index = 'people')
