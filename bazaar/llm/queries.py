@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import byte_bpe, decontamination
+from bazaar.llm import byte_bpe, decontamination, quality
+from bazaar.llm.storage import stored
 from bazaar.sources.tables import read_table
 
 
@@ -40,3 +41,12 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its text statistics and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    stats = stored(quality.with_statistics(docs).drop("text"), "quality-statistics")
+    return quality.judge(stats, quality.fit_peers(stats)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
