@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import byte_bpe, decontamination, quality
+from bazaar.llm import byte_bpe, decontamination, license_scan, personal_data, quality, url_filter
 from bazaar.llm.storage import stored
 from bazaar.sources.tables import read_table
 
@@ -50,3 +50,47 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(stats, quality.fit_peers(stats)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+#: Sites and folders that are always blocked or allowed; the longest rule that fits a URL decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: the longest fitting rule decides, else the terms in the URL."""
+    pages = url_filter.count_terms(read_table(spark, tables_dir, "pages").select("page_id", "url"))
+    pages = pages.withColumn("host", url_filter.host(F.col("url"))).withColumn("path", url_filter.path(F.col("url")))
+    pages = pages.withColumn("rule", url_filter.longest_rule(F.col("host"), F.col("path"), URL_RULES))
+    by_rule = F.coalesce(*(F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in URL_RULES.items()))
+    by_terms = F.when(url_filter.rejected(), F.lit("block")).otherwise(F.lit("allow"))
+    return pages.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_terms).alias("verdict"), "strict_terms", "soft_terms")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the license phrases and notices it holds, with the best match's score."""
+    docs = license_scan.find_notices(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("matches", lambda m: m["phrase"])
+    joined = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda m: m["label"]))), ",")
+    return docs.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda m: m["first"])).alias("first_word"),
+        F.array_max(F.transform(base, lambda m: m["first"])).alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how many plain identifiers of each kind it holds, their digest, and all spans, disguised ones included."""
+    docs = personal_data.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return docs.select(
+        "doc_id",
+        *(F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
