@@ -26,11 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.hash_filter import hash_filter, may_hold
 from bazaar.llm.storage import stored
 from bazaar.llm.words import Splitter, Words, mix, texts_in_slices
 
-#: Bits of the fingerprint filter: 8 MB to broadcast, at any size of the benchmark.
-FILTER_BITS = 1 << 26
 _WINDOWS = "array<struct<print: bigint, first: int, size: int, words: binary>>"
 _ARROW_WINDOWS = pa.list_(pa.struct([("print", pa.int64()), ("first", pa.int32()), ("size", pa.int32()), ("words", pa.binary())]))
 
@@ -50,9 +49,7 @@ def _selected(prints: np.ndarray, bits: np.ndarray) -> np.ndarray:
     if not len(prints):
         return np.zeros(0, bool)
     new = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
-    slot = (prints[new] & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    found = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1
-    return np.repeat(found.astype(bool), np.diff(np.append(new, len(prints))))
+    return np.repeat(may_hold(bits, prints[new]), np.diff(np.append(new, len(prints))))
 
 
 def _windows(df: DataFrame, key: str, text: str, window: int, gram: int, sizes: list[int] | None = None, bits=None) -> DataFrame:
@@ -86,16 +83,6 @@ def _windows(df: DataFrame, key: str, text: str, window: int, gram: int, sizes:
     return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_words bigint, windows {_WINDOWS}")
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """The windows' fingerprints as a bitmap of ``FILTER_BITS`` bits, put together from blocks of 4 KB."""
-    slot = F.col("print").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    blocks = windows.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in blocks.toLocalIterator():
-        bits[(r.block - 1) * 4096 : r.block * 4096] = np.frombuffer(r.bits, np.uint8)
-    return bits
-
-
 def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", window: int = 10, gram: int = 5) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside any benchmark window) and ``items``.
 
@@ -106,7 +93,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", it
     known = _windows(items, item_id, text, window, gram).select(F.col(item_id).cast("string").alias("item"), F.explode("windows").alias("w"))
     known = stored(known.groupBy("w.print", "w.words").agg(F.collect_set("item").alias("items"), F.first("w.size").alias("size")), "benchmark-windows")
     sizes = [r.size for r in known.select(F.col("size").alias("size")).distinct().collect()]  # from 1 to window
-    bits = spark.sparkContext.broadcast(_bitmap(known))
+    bits = spark.sparkContext.broadcast(hash_filter(known, "print"))
     seen = _windows(docs, doc_id, text, window, gram, sorted(sizes), bits)
     seen = stored(seen.withColumn("row", F.monotonically_increasing_id()), "document-windows")
 

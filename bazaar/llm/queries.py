@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import byte_bpe, decontamination, license_scan, personal_data, quality, url_filter
+from bazaar.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    license_scan,
+    line_dedup,
+    paragraph_dedup,
+    personal_data,
+    quality,
+    url_filter,
+)
 from bazaar.llm.storage import stored
 from bazaar.sources.tables import read_table
 
@@ -94,3 +104,21 @@ def personal_data_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of its word shingles and the smallest document id that near copies lead to."""
+    return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_paragraph_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph that stands in several places of the documents, and which of them stays."""
+    return paragraph_dedup.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that stand in an earlier place too."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    lines = lambda text: F.when(F.col(text) == "", 0).otherwise(F.size(F.split(text, "\n", -1)))
+    cleaned = line_dedup.remove_repeated_lines(docs.withColumn("n_lines", F.coalesce(lines("text"), F.lit(0))))
+    return cleaned.withColumn("n_lines_left", F.coalesce(lines("text"), F.lit(0)))
