@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bazaar.llm import (
     byte_bpe,
     decontamination,
+    html_text,
     jaccard_join,
     license_scan,
     line_dedup,
@@ -122,3 +123,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     lines = lambda text: F.when(F.col(text) == "", 0).otherwise(F.size(F.split(text, "\n", -1)))
     cleaned = line_dedup.remove_repeated_lines(docs.withColumn("n_lines", F.coalesce(lines("text"), F.lit(0))))
     return cleaned.withColumn("n_lines_left", F.coalesce(lines("text"), F.lit(0)))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, found where the pages of its host agree that it stands."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
