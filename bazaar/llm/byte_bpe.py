@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a task remembers; beyond it the memory starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 class PerfectHash:
@@ -37,9 +37,21 @@ class PerfectHash:
 
     Keys fall into buckets; the largest buckets first each get a seed that
     sends their keys to free slots.  Buckets of one key name their slot
-    directly, as a negative seed.
+    directly, as a negative seed.  ``parts`` are plain values to ship; ``made``
+    turns them back into a table.
     """
 
+    @classmethod
+    def made(cls, parts: tuple) -> PerfectHash:
+        table = cls.__new__(cls)
+        table.keys, table.values, table.seeds = parts
+        table.n = len(table.keys)
+        return table
+
+    @property
+    def parts(self) -> tuple:
+        return self.keys, self.values, self.seeds
+
     def __init__(self, items: dict[bytes, int]) -> None:
         n = self.n = len(items)
         self.keys: list[bytes] = [b""] * n
@@ -85,9 +97,9 @@ class PerfectHash:
 class Tokenizer:
     """Encodes and decodes with ranks; ``pattern`` cuts a text into pre-tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, whole: PerfectHash | None = None) -> None:
         self.ranks = ranks
-        self.whole = PerfectHash(ranks)
+        self.whole = whole or PerfectHash(ranks)
         self.bytes_of = {i: b for b, i in ranks.items()}
         self.cut = regex.compile(pattern)
         self.known: dict[str, tuple[int, ...]] = {}
@@ -144,14 +156,15 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 def _with_column(df: DataFrame, ranks: dict[bytes, int], source: str, name: str, kind, convert) -> DataFrame:
     """``df`` with column ``name``, made from ``source`` by ``convert(tokenizer, value)``; a column of that name is replaced."""
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    shared = df.sparkSession.sparkContext.broadcast((ranks, PerfectHash(ranks).parts))
     kept = [F.col(f"`{c}`") for c in df.columns if c != name or c == source]
     clash = name == source
     schema = StructType([f for f in df.schema.fields if f.name != name] + [StructField(name, kind)])
     at = [f.name for f in df.schema.fields if f.name != name or clash].index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(shared.value)
+        known, parts = shared.value
+        tokenizer = Tokenizer(known, whole=PerfectHash.made(parts))
         of = pa.list_(pa.int32()) if isinstance(kind, ArrayType) else pa.binary()
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
