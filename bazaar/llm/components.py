@@ -9,7 +9,7 @@ from bazaar.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(id, component) for every id in ``links`` (a, b), both long; ``component`` is the smallest id reachable.
+    """(id, component) for every id in ``links`` (a, b); ``component`` is the smallest id reachable.
 
     Every round points each id at the smallest id it knows, hands its other
     links on to their smaller ends, and follows each pointer one step further.
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         links = stored(links, "components")
-        now = links.agg(F.count("*"), F.sum((F.col("a").cast("decimal(20,0)") + F.col("b")))).first()
+        now = links.agg(F.count("*"), *(F.bit_xor(F.xxhash64("a", "b", F.lit(i))) for i in (0, 1))).first()
         if now == state:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
         state = now

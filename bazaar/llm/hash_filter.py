@@ -6,7 +6,10 @@ hashes look present, so whatever passes must still be joined.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +32,20 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned ``hashes`` may be in the filter."""
     slot = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
     return ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+def listed(df: DataFrame, id: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``id`` may be among those of ``ids``, so that a join moves little else.
+
+    Both columns are named ``id`` and have one type.
+    """
+    own = F.xxhash64(id).alias("_hash")
+    bits = df.sparkSession.sparkContext.broadcast(hash_filter(ids.select(own), "_hash"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = may_hold(bits.value, batch.column(0).to_numpy().view(np.uint64))
+            yield batch.select(names).filter(pa.array(kept))
+
+    names = df.columns
+    return df.select(own, *names).mapInArrow(run, df.schema)

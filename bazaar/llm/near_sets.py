@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
+from bazaar.llm.hash_filter import hash_filter, listed, may_hold
 from bazaar.llm.storage import stored
 from bazaar.llm.words import Splitter, mix, texts_in_slices
 
@@ -74,9 +75,26 @@ def signatures(df: DataFrame, key: str, text: str = "text", bands: int = 32, row
     return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles bigint, same binary, keys array<bigint>")
 
 
+def _repeated_keys(sets: DataFrame) -> DataFrame:
+    """(id, n_shingles, key) of ``sets`` for the keys that several ids may have; the rest is most of them."""
+    counts = sets.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1")
+    bits = sets.sparkSession.sparkContext.broadcast(hash_filter(counts, "key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(2)
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(keys.offsets.to_numpy()))
+            keys = keys.flatten().to_numpy()
+            kept = may_hold(bits.value, keys.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(rows[kept])) for c in batch.columns[:2]), pa.array(keys[kept])], names=["id", "n_shingles", "key"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return sets.select("id", "n_shingles", "keys").mapInArrow(run, f"id {kind}, n_shingles bigint, key bigint")
+
+
 def shared_keys(sets: DataFrame) -> DataFrame:
     """(task, id): which texts to compare in which task, from ``sets`` (id, n_shingles, keys) without equal sets."""
-    keys = sets.select("id", "n_shingles", F.explode("keys").alias("key"))
+    keys = stored(_repeated_keys(sets), "shared-keys")
     members = (F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
     groups = keys.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), *members).where("n > 1")
     groups = groups.groupBy("n", "shingles", "x", "y").agg(F.min("key").alias("key"))
@@ -93,25 +111,28 @@ def linked(texts: DataFrame, linker: Linker, words: int = 5) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = Splitter("space")
-        task, ids, sets = None, [], []
+        task, ids, sets, of = None, [], [], pa.int64()
 
         def links() -> pa.RecordBatch:
             pairs = [(ids[i], ids[j]) for i, j in linker(sets)] if len(sets) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], of) for i in (0, 1)], names=["a", "b"])
 
         for batch in batches:
-            tasks, own = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            of, tasks, own = batch.column(1).type, batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for row, data, offsets in texts_in_slices(batch.column(2)):
                 for i, shingles in enumerate(split(data, offsets).shingles(words), row):
                     if tasks[i] != task:
-                        yield links()
+                        if sets:
+                            yield links()
                         task, ids, sets = tasks[i], [], []
                     ids.append(own[i])
                     sets.append(shingles)
-        yield links()
+        if sets:
+            yield links()
 
+    kind = texts.schema["id"].dataType.simpleString()
     spread = texts.select("task", "id", "text").repartition("task").sortWithinPartitions("task", "id")
-    return spread.mapInArrow(run, "a bigint, b bigint")
+    return spread.mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def overlaps(codes: np.ndarray, starts: np.ndarray, one: np.ndarray, marked: np.ndarray) -> np.ndarray:
@@ -137,9 +158,9 @@ class Forest:
 
 
 def alike(texts: DataFrame, linker: Linker, bands: int = 32, rows: int = 4, words: int = 5) -> DataFrame:
-    """(id, n_shingles, component) of every row of ``texts`` (id long, text).
+    """(id, n_shingles, component) of every row of ``texts`` (id, text), which is read twice.
 
-    ``component`` is the smallest id that ``linker``'s links and equal sets lead
+    An id may be of any type with an order.  ``component`` is the smallest id that ``linker``'s links and equal sets lead
     to.  Texts without words have no shingles and link to nothing.
     """
     every = stored(signatures(texts, "id", bands=bands, rows=rows, words=words), "shingle-sets")
@@ -148,6 +169,6 @@ def alike(texts: DataFrame, linker: Linker, bands: int = 32, rows: int = 4, word
     copies = stored(copies.select("id", "n_shingles", F.coalesce("first", "id").alias("first")), "shingle-copies")
     distinct = every.where("n_shingles > 0").join(copies.where("id = first").select("id"), "id", "left_semi")
     tasks = stored(shared_keys(distinct), "shingle-tasks")
-    links = linked(tasks.join(texts, "id"), linker, words)
+    links = linked(tasks.join(listed(texts, "id", tasks), "id"), linker, words)
     found = connected_components(links).select(F.col("id").alias("first"), "component")
     return copies.join(found, "first", "left").select("id", "n_shingles", F.coalesce("component", "first").alias("component"))

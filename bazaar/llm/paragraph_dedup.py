@@ -40,24 +40,23 @@ def pair_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]
 
 
 def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 20, percent: int = 80) -> DataFrame:
-    """(doc_id, line, n_words, first_doc_id, first_line, removed) of every paragraph that stands in several places.
+    """(doc_id, line, n_shingles, first_doc_id, first_line, removed) of every paragraph that stands in several places.
 
     ``first_doc_id`` and ``first_line`` name the one of its group that stays;
     ``removed`` is false for that one alone.
     """
     lines = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("line", "text"))
-    lines = lines.withColumn("n_words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).where(F.col("n_words") >= min_words)
-    lines = stored(lines.withColumn("id", F.monotonically_increasing_id()), "paragraphs")
-    found = near_sets.alike(lines.select("id", "text"), lambda sets: pair_links(sets, percent), bands=14, rows=3)
-    places = stored(found.select("id", "component").join(lines.drop("text"), "id"), "paragraph-groups")
-    groups = places.groupBy("component").agg(F.min(F.struct("doc", "line")).alias("first"), F.max(F.struct("doc", "line")).alias("last")).where("first != last")
-    return places.join(groups, "component").select(
-        F.col("doc").alias(doc_id),
-        "line",
-        "n_words",
-        F.col("first.doc").alias(f"first_{doc_id}"),
-        F.col("first.line").alias("first_line"),
-        (F.struct("doc", "line") != F.col("first")).alias("removed"),
+    lines = lines.where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= min_words)
+    found = near_sets.alike(lines.select(F.struct("doc", "line").alias("id"), "text"), lambda sets: pair_links(sets, percent), bands=14, rows=3)
+    found = stored(found, "paragraph-groups")
+    groups = found.groupBy("component").agg(F.max("id").alias("last")).where("component != last")
+    return found.join(groups, "component").select(
+        F.col("id.doc").alias(doc_id),
+        F.col("id.line").alias("line"),
+        "n_shingles",
+        F.col("component.doc").alias(f"first_{doc_id}"),
+        F.col("component.line").alias("first_line"),
+        (F.col("id") != F.col("component")).alias("removed"),
     )
 
 
