@@ -84,7 +84,7 @@ def json_long(v: Column, path: str, digit_strings: bool = True, signed_strings:
     t = vtype(v, path)
     as_long = F.when(t == "BIGINT", F.try_variant_get(v, path, "bigint"))
     if digit_strings:
-        pattern = r"^[+-]?[0-9]+$" if signed_strings else r"^[0-9]+$"
+        pattern = r"\A[+-]?[0-9]+\z" if signed_strings else r"\A[0-9]+\z"
         s = F.variant_get(v, path, "string")
         as_long = as_long.when((t == "STRING") & s.rlike(pattern), s.try_cast("bigint"))
     return as_long
@@ -97,4 +97,6 @@ def integral_text_to_long(text: Column) -> Column:
     become floats and empty cells a bare ``NaN``.
     """
     d = text.try_cast("decimal(38,6)")
-    return F.when(d.isNotNull() & (d == F.floor(d)), d.try_cast("bigint"))
+    plain = F.regexp_extract(text, r"\A([+-]?[0-9]+)(?:\.0*)?\z", 1)
+    exponent = text.rlike("[eE]") & d.isNotNull() & (d == F.floor(d))
+    return F.when(plain != "", plain.try_cast("bigint")).when(exponent, d.try_cast("bigint"))

@@ -207,8 +207,12 @@ def discount_consistency(items_one: DataFrame) -> DataFrame:
     stated = F.when(F.col("discount").rlike(r"^[0-9]+%$"),
                     F.regexp_extract("discount", r"^([0-9]+)%$", 1).try_cast("int"))
     pbd, price = F.col("price_before_discount"), F.col("price")
-    exact = (pbd.cast("decimal(38,0)") - price.cast("decimal(38,0)")) * F.lit(100) / pbd.cast("decimal(38,0)")
-    implied = F.when((pbd > 0) & price.isNotNull(), F.round(exact, 0).try_cast("int"))
+    # Half up in whole numbers: a decimal quotient is cut to a few places first, which can lift 11.4999999 to 11.5.
+    whole = pbd.cast("decimal(20,0)")
+    off = whole - price.cast("decimal(20,0)")
+    doubled = F.abs(off) * 200 + whole
+    rounded = (doubled - doubled % (whole * 2)) / (whole * 2) * F.signum(off).cast("int")
+    implied = F.when((pbd > 0) & price.isNotNull(), rounded.try_cast("int"))
     df = items_one.select("itemid", "shopid", "discount", stated.alias("stated_pct"),
                           implied.alias("implied_pct"), "price", "price_before_discount")
     s, i = F.col("stated_pct"), F.col("implied_pct")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.json import is_object, json_long, vtype, with_parsed
-from bazaar.sources.tables import spread
 
 ITEM_RATING_TYPE = "struct<rating_star:double,rating_count:array<bigint>>"
 SHOP_VOUCHERS_TYPE = (
@@ -54,7 +53,7 @@ def classify_search_pages(pages: DataFrame) -> DataFrame:
     integers ``itemid`` and ``shopid``).  The page is used or rejected as a whole.
     """
     items = F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
-    classified = with_parsed(spread(pages), "doc", "body").withColumn("items", items)
+    classified = with_parsed(pages, "doc", "body").withColumn("items", items)
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_response"))
         .when(F.col("doc").isNull() | ~is_object(F.col("doc")), F.lit("invalid_json"))
@@ -104,7 +103,7 @@ def classify_details(details: DataFrame) -> DataFrame:
     ``invalid_json`` (not strict JSON with an object at the top) or
     ``no_data`` (``data`` absent, null or not an object).
     """
-    d = with_parsed(spread(details, "itemid", "shopid"), "doc", "body")
+    d = with_parsed(details, "doc", "body")
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_response"))
         .when(F.col("doc").isNull() | ~is_object(F.col("doc")), F.lit("invalid_json"))

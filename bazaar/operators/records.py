@@ -45,13 +45,15 @@ def distinct_estimates(records: DataFrame, lg_k: int = 14) -> DataFrame:
     HLL sketches merge map-side and have a fixed size (2^lg_k registers), so
     any topic is estimated in bounded memory.  With lg_k = 14 the relative
     standard error is about 0.8%; below a few hundred values the sketch is
-    in its exact list mode.
+    in its exact list mode.  The sketch passes over empty byte strings, so
+    an empty key or value is counted beside it.
     """
     recs = unique_records(records)
+    empty = lambda c: F.max(F.when(F.octet_length(c) == 0, 1).otherwise(0))
     return recs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).alias("keys_est"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("values_est"),
+        (F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)) + empty("key")).alias("keys_est"),
+        (F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)) + empty("value")).alias("values_est"),
     )
 
 

@@ -8,7 +8,7 @@ one global aggregate (see ``bazaar.functions.text.bm25``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.json import is_object, json_long, json_text, with_parsed
@@ -35,6 +35,12 @@ def index_counts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _utc_date(ms: Column) -> Column:
+    """The UTC date of epoch milliseconds; NULL outside the years 1 to 9999, which are all that a DATE holds."""
+    days = F.floor(ms / F.lit(MS_PER_DAY))
+    return F.date_from_unix_date(F.when(days.between(-719162, 2932896), days).cast("int"))
+
+
 def type_people(docs: DataFrame) -> DataFrame:
     """Typed person documents: _id, full_name, age, date_of_birth, birth_date.
 
@@ -49,9 +55,7 @@ def type_people(docs: DataFrame) -> DataFrame:
         json_text(F.col("doc"), "$.fullName").alias("full_name"),
         json_long(F.col("doc"), "$.age", signed_strings=True).alias("age"),
         dob.alias("date_of_birth"),
-    ).withColumn(
-        "birth_date", F.date_from_unix_date(F.floor(F.col("date_of_birth") / F.lit(MS_PER_DAY)).cast("int"))
-    )
+    ).withColumn("birth_date", _utc_date(F.col("date_of_birth")))
 
 
 def age_between(people: DataFrame, lo: int, hi: int) -> DataFrame:

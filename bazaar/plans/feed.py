@@ -12,7 +12,7 @@ from bazaar.operators import records as R
 from bazaar.operators.search import kv_candidates, kv_match_pairs
 from bazaar.plans.workspace import run_dir
 from bazaar.sources.store import folder_store, send_partitions
-from bazaar.sources.tables import read_table, table_path
+from bazaar.sources.tables import path_exists, read_table, table_path
 from bazaar.sources.topics import publish, read_records, stream_records
 from bazaar.streaming import jobs as S
 from bazaar.streaming.sinks import read_batches
@@ -113,10 +113,9 @@ def land_kv_topic(spark: SparkSession, source: str, out_dir: str, checkpoint: st
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
     """The landed kv table (empty when nothing has landed yet)."""
-    try:
-        return read_batches(spark, out_dir, S.LANDED_KV_SCHEMA).select("key", "val", "partition", "offset", "timestamp")
-    except Exception:  # no batch folder yet
+    if not path_exists(spark, out_dir):
         return spark.createDataFrame([], S.LANDED_KV_SCHEMA)
+    return read_batches(spark, out_dir, S.LANDED_KV_SCHEMA).select("key", "val", "partition", "offset", "timestamp")
 
 
 def kv_topic_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,29 +245,10 @@ def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_per_minute(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the per-minute stream over the record files at ``source`` until caught up; return all windows.
-
-    The stream emits each window once the watermark has passed it.  A
-    bounded run ends with the last day of windows still open, so at end of
-    input those are flushed: the same aggregation runs in batch over the
-    records of windows ending after the final watermark only, and the two
-    parts are disjoint by construction.
-    """
-    path = os.path.join(out_dir, "counts")
-    q = S.records_per_minute(stream_records(spark, source, max_files_per_trigger=max_files_per_trigger), path,
-                             checkpoint)
-    q.awaitTermination()
-    watermark = S.final_watermark(q)
-    cols = ["topic", "window_start", "n_records", "n_keys", "n_null_values"]
-    recs = read_records(spark, source)
-    if watermark is None:
-        return R.per_minute_counts(recs)
-    closed = spark.read.schema(S.PER_MINUTE_SCHEMA).parquet(path).select(*cols)
-    wm = F.lit(watermark).cast("timestamp")
-    open_windows = R.per_minute_counts(
-        recs.filter(F.col("timestamp") >= wm - F.expr("INTERVAL 1 MINUTE"))
-    ).filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") > wm)
-    return closed.filter(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= wm).unionByName(open_windows)
+    """Run the per-minute stream over the record files at ``source`` until caught up; return all windows."""
+    path = os.path.join(out_dir, "records")
+    S.records_per_minute(stream_records(spark, source, max_files_per_trigger=max_files_per_trigger), path, checkpoint).awaitTermination()
+    return S.minute_counts(spark, path) if path_exists(spark, path) else R.per_minute_counts(read_records(spark, source))
 
 
 def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +264,6 @@ def item_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = S.land_item_topic(stream_records(spark, table_path(tables_dir, "topic_records")), table, quarantine,
                           os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    try:
+    if path_exists(spark, table):  # else nothing readable arrived
         return spark.read.parquet(table).select(*S.ITEM_TOPIC_COLUMNS)
-    except Exception:  # nothing readable arrived
-        return spark.createDataFrame([], S.type_item_records(_records(spark, tables_dir).limit(0)).select(*S.ITEM_TOPIC_COLUMNS).schema)
+    return spark.createDataFrame([], S.type_item_records(_records(spark, tables_dir).limit(0)).select(*S.ITEM_TOPIC_COLUMNS).schema)

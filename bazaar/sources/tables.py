@@ -21,22 +21,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits than cores.
-
-    A table stored as a few large row groups scans as a few tasks, and a
-    CPU-heavy step such as JSON parsing would then run on a few cores.  Only
-    in that case the rows are hash-partitioned (on ``keys`` when given, so a
-    later aggregation on the same keys reuses the partitioning); an input
-    that already has enough splits, as any large table does, is left as it
-    is and no shuffle is added.  Streaming inputs are never changed.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file or folder (one metadata call to its file system)."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
