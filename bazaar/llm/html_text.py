@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.storage import stored
 from bazaar.llm.url_filter import host
 
 _TAG = re.compile(
@@ -204,7 +205,8 @@ def winning_paths(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url", text: str = "text") -> DataFrame:
     """``pages`` with the main text in place of ``html``; a column named ``text`` is replaced."""
-    paths = winning_paths(pages, html, url).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
+    # Written first, so that Spark knows its size and moves the pages only where there are too many hosts to broadcast.
+    paths = stored(winning_paths(pages, html, url), "host-paths").select(F.col("host").alias("_host"), F.col("path").alias("_path"))
     kept = [c for c in pages.columns if c not in (html, text)]
     joined = pages.join(paths, host(F.col(url)) == F.col("_host"), "left")
 
