@@ -220,20 +220,17 @@ def discount_consistency(items_one: DataFrame) -> DataFrame:
     return df.filter(flag)
 
 
-def price_changes(usable: DataFrame) -> DataFrame:
+def price_changes(prices: DataFrame) -> DataFrame:
     """Every fetch whose price differs from the item's previous fetch, with the change in percent.
 
-    ``usable`` are typed usable detail rows.  Identical rows count once, NULL
-    prices are skipped, and at equal fetched_at only the greatest body is
-    kept.  "Previous fetch" is a lag in time order per item; to keep an item
+    ``prices`` holds one row per (itemid, shopid, fetched_at), with a price.
+    "Previous fetch" is a lag in time order per item; to keep an item
     fetched very often from landing in one task, fetches are cut into UTC
     days: a lag inside each day, and for a day's first fetch the last price
     of the item's previous day with fetches (a window over one row per day).
     """
-    rows = usable.filter(F.col("price").isNotNull()).select("itemid", "shopid", "fetched_at", "body", "price")
-    one = rows.groupBy("itemid", "shopid", "fetched_at").agg(F.max_by("price", "body").alias("price"))
     key = ["itemid", "shopid"]
-    one = one.withColumn("day", F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)))
+    one = prices.withColumn("day", F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)))
     in_day = Window.partitionBy(*key, "day").orderBy("fetched_at")
     one = one.withColumn("prev_in_day", F.lag("price").over(in_day))
     days = one.groupBy(*key, "day").agg(F.max_by("price", "fetched_at").alias("last_price"))
@@ -247,15 +244,13 @@ def price_changes(usable: DataFrame) -> DataFrame:
                           F.col("price").alias("new_price"), pct.alias("change_pct"))
 
 
-def trending(usable: DataFrame, listed: DataFrame, k: int = 10) -> DataFrame:
-    """Units sold between each item's first and latest usable fetch, top k per listing category."""
-    # Earliest fetch with ties to the greatest body, and latest with the same tie rule.
-    first_order = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body"))
-    last_order = F.struct(F.col("fetched_at"), F.col("body"))
-    span = usable.groupBy("itemid", "shopid").agg(
-        F.max_by(F.struct("fetched_at", "historical_sold"), first_order).alias("first"),
-        F.max_by(F.struct("fetched_at", "historical_sold"), last_order).alias("last"),
-    )
+def trending(sold: DataFrame, listed: DataFrame, k: int = 10) -> DataFrame:
+    """Units sold between each item's first and latest fetch, top k per listing category.
+
+    ``sold`` holds one row per (itemid, shopid, fetched_at), with historical_sold.
+    """
+    fetch = F.struct("fetched_at", "historical_sold")
+    span = sold.groupBy("itemid", "shopid").agg(F.min(fetch).alias("first"), F.max(fetch).alias("last"))
     growth = (F.coalesce(F.col("last.historical_sold"), F.lit(0))
               - F.coalesce(F.col("first.historical_sold"), F.lit(0))).cast("bigint")
     per_item = span.select("itemid", "shopid", growth.alias("growth"),

@@ -144,31 +144,76 @@ def rejected_details(details: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], fields: list[str]) -> DataFrame:
-    """For each key, the ``fields`` of the row with the greatest ``order`` tuple.
+# Up to this many contested fetches are sent to every task (three numbers each, some 50 MB).
+BROADCAST_FETCHES = 1_000_000
 
-    ``max_by`` is a partial aggregate: each task keeps one candidate per key
-    before the shuffle, so repeated fetches of one item collapse map-side.
+
+def newest_per_key(details: DataFrame, keys: list[str], fields: list[str], read=usable_details) -> DataFrame:
+    """For each key: ``best`` (the ``fields`` of a row with the latest fetched_at), that time ``at``, and ``contested``.
+
+    ``contested`` is true where rows with different bodies share the latest
+    time.  Bodies are long, so the shuffle carries a hash in their place;
+    each task keeps one candidate per key before it.
     """
-    best = F.max_by(F.struct(*fields), F.struct(*order)).alias("best")
-    return rows.groupBy(*keys).agg(best).select(*keys, "best.*")
+    newest = F.struct("fetched_at", "body_hash")
+    picked = read(details).withColumn("body_hash", F.xxhash64("body")).groupBy(*keys).agg(
+        F.max_by(F.struct(*fields), newest).alias("best"),
+        F.max(newest).alias("high"),
+        F.max(F.struct("fetched_at", F.bitwise_not("body_hash").alias("inverse"))).alias("low"),
+    )
+    contested = F.col("high.body_hash") != F.bitwise_not("low.inverse")
+    return picked.select(*keys, "best", F.col("high.fetched_at").alias("at"), contested.alias("contested"))
 
 
-def latest_descriptions(details: DataFrame) -> DataFrame:
-    """Per request (itemid, shopid): name and whole description text of the latest usable detail."""
+def latest_per_key(details: DataFrame, keys: list[str], fields: list[str], read=usable_details) -> DataFrame:
+    """For each key, the ``fields`` of the row with the latest fetched_at, ties to the greatest body.
+
+    ``keys`` include itemid and shopid.  ``read`` turns raw responses into
+    typed rows with itemid, shopid, fetched_at and body.  Only where different
+    bodies share a key's latest time are those few responses read again and
+    compared whole.
+    """
+    picked = newest_per_key(details, keys, fields, read).checkpoint()
+    settled = picked.filter(~F.col("contested")).select(*keys, "best.*")
+    items = ["itemid", "shopid"]
+    fetches = picked.filter("contested").select(*[F.col(c).alias(f"tied_{c}") for c in items], F.col("at").alias("tied_fetched_at"))
+    n = fetches.count()
+    if n == 0:
+        return settled
+    same = [F.col(c).eqNullSafe(F.col(f"tied_{c}")) for c in [*items, "fetched_at"]]
+    again = details.join(F.broadcast(fetches) if n <= BROADCAST_FETCHES else fetches, same, "left_semi")
+    best = F.max_by(F.struct(*fields), F.struct("fetched_at", "body")).alias("best")
+    return settled.unionByName(read(again).groupBy(*keys).agg(best).select(*keys, "best.*"))
+
+
+def one_per_fetch(details: DataFrame, field: str) -> DataFrame:
+    """(itemid, shopid, fetched_at, ``field``): one row per fetch with a usable response, ties to the greatest body."""
+    return latest_per_key(details, ["itemid", "shopid", "fetched_at"], [field])
+
+
+def prices_per_fetch(details: DataFrame) -> DataFrame:
+    """(itemid, shopid, fetched_at, price) as ``one_per_fetch``, over the responses that state a price."""
+    return latest_per_key(details, ["itemid", "shopid", "fetched_at"], ["price"],
+                          lambda d: usable_details(d).filter(F.col("price").isNotNull()))
+
+
+def _described(details: DataFrame) -> DataFrame:
     classified = classify_details(details).filter(F.col("reason").isNull())
-    rows = classified.select(
+    return classified.select(
         "itemid", "shopid", "fetched_at", "body",
         F.try_variant_get(F.col("doc"), "$.data.name", "string").alias("name"),
         F.try_variant_get(F.col("doc"), "$.data.description", "string").alias("description"),
     )
-    return latest_per_key(rows, ["itemid", "shopid"], ["fetched_at", "body"], ["name", "description"])
+
+
+def latest_descriptions(details: DataFrame) -> DataFrame:
+    """Per request (itemid, shopid): name and whole description text of the latest usable detail."""
+    return latest_per_key(details, ["itemid", "shopid"], ["name", "description"], _described)
 
 
 def latest_usable_details(details: DataFrame) -> DataFrame:
     """Per request (itemid, shopid): the usable row with the latest fetched_at, ties to the greatest body."""
-    usable = usable_details(details)
-    return latest_per_key(usable, ["itemid", "shopid"], ["fetched_at", "body"], DETAIL_FIELDS + ["fetched_at"])
+    return latest_per_key(details, ["itemid", "shopid"], DETAIL_FIELDS + ["fetched_at"])
 
 
 def items_from(keys: DataFrame, latest: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from bazaar.operators import categories as CAT
 from bazaar.operators import crawl as C
 from bazaar.operators.search import top_hits
 from bazaar.plans.categories import category_tree
-from bazaar.plans.workspace import run_dir
+from bazaar.plans.workspace import run_dir, shared_root
 from bazaar.sources import csv as csvio
 from bazaar.sources.tables import read_table
 from bazaar.sources.topics import publish, read_records
@@ -346,6 +346,7 @@ def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_root(spark)  # the latest detail per item is checkpointed there
     return read_table(spark, tables_dir, "detail_responses")
 
 
@@ -527,12 +528,12 @@ def daily_crawl_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetch at which an item's price changed from its previous fetch."""
-    return A.price_changes(C.usable_details(_details(spark, tables_dir)))
+    return A.price_changes(C.prices_per_fetch(_details(spark, tables_dir)))
 
 
 def trending_items(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Units sold between first and latest usable fetch, top k per listing category."""
-    return A.trending(C.usable_details(_details(spark, tables_dir)), C.listed_topics(_keys(spark, tables_dir)), k)
+    return A.trending(C.one_per_fetch(_details(spark, tables_dir), "historical_sold"), C.listed_topics(_keys(spark, tables_dir)), k)
 
 
 SNAPSHOT_FIELDS = ["name", "price", "price_before_discount", "discount", "historical_sold",
@@ -545,12 +546,11 @@ def upsert_item_snapshots(spark: SparkSession, tables_dir: str, cut: str = "2026
     The old snapshot is written first and left unchanged; the merge is
     written as a new snapshot next to it and returned as read back.
     """
-    usable = C.usable_details(_details(spark, tables_dir))
+    details = _details(spark, tables_dir)
     at = F.to_timestamp(F.lit(cut))
-    fields = SNAPSHOT_FIELDS + ["fetched_at"]
-    keys, order = ["itemid", "shopid"], ["fetched_at", "body"]
-    old = C.latest_per_key(usable.filter(F.col("fetched_at") < at), keys, order, fields)
-    new = C.latest_per_key(usable.filter(F.col("fetched_at") >= at), keys, order, fields)
+    keys, fields = ["itemid", "shopid"], SNAPSHOT_FIELDS + ["fetched_at"]
+    old = C.latest_per_key(details.filter(F.col("fetched_at") < at), keys, fields)
+    new = C.latest_per_key(details.filter(F.col("fetched_at") >= at), keys, fields)
     base = run_dir(spark, "item_snapshots")
     old_path, new_path = os.path.join(base, "snapshot=0"), os.path.join(base, "snapshot=1")
     old.write.mode("overwrite").parquet(old_path)

@@ -1,9 +1,11 @@
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
 
 from bazaar.operators import analytics as A
+from bazaar.operators import crawl as C
 from bazaar.operators.crawl import CATEGORIES_TYPE, ITEM_RATING_TYPE, SHOP_VOUCHERS_TYPE
 
 SCHEMA = (
@@ -101,23 +103,28 @@ def test_merge_snapshots_is_idempotent(spark):
     assert {r["itemid"]: (r["name"], r["price"]) for r in once.collect()} == {1: ("a", 10), 2: ("b", 25), 3: ("c", 30)}
 
 
+def _details(spark, rows):
+    """Detail responses made up for the test from (itemid, shopid, fetched_at, price, historical_sold)."""
+    body = lambda price, sold: json.dumps({"data": {"price": price, "historical_sold": sold}})
+    return spark.createDataFrame([(i, s, at, 200, body(p, n)) for i, s, at, p, n in rows],
+                                 "itemid bigint, shopid bigint, fetched_at timestamp, http_status int, body string")
+
+
 def test_price_changes_and_trending(spark):
-    cols = "itemid bigint, shopid bigint, fetched_at timestamp, body string, price bigint, historical_sold bigint"
     t = [T + dt.timedelta(hours=h) for h in range(4)]
-    rows = [(1, 1, t[1], "b", 120, 5), (1, 1, t[0], "a", 100, 1), (1, 1, t[2], "c", None, 9),
-            (1, 1, t[3], "d", 120, 7), (1, 1, t[3], "e", 90, 8), (2, 1, t[0], "x", 0, None), (2, 1, t[1], "y", 5, 4)]
-    usable = spark.createDataFrame(rows, cols)
-    ch = sorted((r["itemid"], r["old_price"], r["new_price"], r["change_pct"]) for r in A.price_changes(usable).collect())
+    rows = [(1, 1, t[1], 120, 5), (1, 1, t[0], 100, 1), (1, 1, t[2], None, 9),
+            (1, 1, t[3], 120, 7), (1, 1, t[3], 90, 8), (2, 1, t[0], 0, None), (2, 1, t[1], 5, 4)]
+    details = _details(spark, rows)
+    ch = sorted((r["itemid"], r["old_price"], r["new_price"], r["change_pct"]) for r in A.price_changes(C.prices_per_fetch(details)).collect())
     assert ch == [(1, 100, 120, 20.0), (1, 120, 90, -25.0), (2, 0, 5, None)]
     listed = spark.createDataFrame([("9", 1, 1), ("9", 2, 1)], "topic string, itemid bigint, shopid bigint")
-    tr = [(r["itemid"], r["growth"]) for r in A.trending(usable, listed).orderBy("rank").collect()]
+    tr = [(r["itemid"], r["growth"]) for r in A.trending(C.one_per_fetch(details, "historical_sold"), listed).orderBy("rank").collect()]
     assert tr == [(1, 7), (2, 4)]
 
 
 def test_price_changes_across_days(spark):
-    cols = "itemid bigint, shopid bigint, fetched_at timestamp, body string, price bigint, historical_sold bigint"
     day = lambda d, h: dt.datetime(2026, 11, d, h)
-    rows = [(1, 1, day(1, 23), "a", 10, 0), (1, 1, day(4, 1), "b", 12, 0), (1, 1, day(4, 2), "c", 12, 0),
-            (1, 1, day(9, 0), "d", 15, 0), (1, 1, day(9, 5), "e", None, 0), (1, 1, day(10, 0), "f", 15, 0)]
-    got = sorted((r["fetched_at"], r["old_price"], r["new_price"]) for r in A.price_changes(spark.createDataFrame(rows, cols)).collect())
+    rows = [(1, 1, day(1, 23), 10, 0), (1, 1, day(4, 1), 12, 0), (1, 1, day(4, 2), 12, 0),
+            (1, 1, day(9, 0), 15, 0), (1, 1, day(9, 5), None, 0), (1, 1, day(10, 0), 15, 0)]
+    got = sorted((r["fetched_at"], r["old_price"], r["new_price"]) for r in A.price_changes(C.prices_per_fetch(_details(spark, rows))).collect())
     assert got == [(day(4, 1), 10, 12), (day(9, 0), 12, 15)]

@@ -87,3 +87,20 @@ def test_items_need_a_listing_and_a_detail(spark):
     assert sorted((r["topic"], r["itemid"]) for r in items.collect()) == [("5", 1), ("6", 1)]
     assert items.columns == C.ITEM_COLUMNS
     assert C.items_by_key(keys, latest).count() == 1
+
+
+def test_contested_fetches_are_settled_by_the_whole_body(spark):
+    # Details made up for the test: different bodies at one time, repeats, an unusable rival and null keys.
+    a, b = _detail({"price": 1, "historical_sold": 7}), _detail({"price": 2, "historical_sold": 8})
+    unpriced = _detail({"name": "zz", "historical_sold": 9})
+    rows = [(1, 1, T0, 200, a), (1, 1, T0, 200, b), (1, 1, T0, 200, b), (1, 1, T0, 200, unpriced), (1, 1, T0, 200, "~"),
+            (2, 1, T0, 200, a), (2, 1, T0, 200, b), (2, 1, T1, 200, a), (2, 1, T1, 200, a),
+            (None, 1, T0, 200, a), (None, 1, T0, 200, b)]
+    det = spark.createDataFrame(rows, "itemid bigint, shopid bigint, fetched_at timestamp, http_status int, body string")
+    latest = {r["itemid"]: r["historical_sold"] for r in C.latest_usable_details(det).collect()}
+    top = max((a, 7), (b, 8), (unpriced, 9))[1]
+    pair = max((a, 7), (b, 8))[1]
+    assert latest == {1: top, 2: 7, None: pair}
+    prices = {(r["itemid"], r["fetched_at"]): r["price"] for r in C.prices_per_fetch(det).collect()}
+    best = max((a, 1), (b, 2))[1]
+    assert prices == {(1, T0): best, (2, T0): best, (2, T1): 1, (None, T0): best}

@@ -32,3 +32,11 @@ def test_reports_run_without_python(spark, tables_root):
     for job in (catalog.best_sellers, catalog.shop_summary, catalog.location_category_rollup):
         plan = _plan(job(spark, tables))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_bodies_stay_out_of_the_latest_detail_shuffle(spark, tables_root):
+    details = read_table(spark, os.path.join(tables_root, "sf0.001"), "detail_responses")
+    plan = C.newest_per_key(details, ["itemid", "shopid"], C.DETAIL_FIELDS)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert moved and not any("body#" in part or "doc#" in part for part in moved)
