@@ -3,7 +3,8 @@
     python -m bazaar best_sellers s3://bucket/landed s3://bucket/reports/best_sellers --param k=20
 
 The job is looked up by name in ``bazaar.plans``; ``--param name=value``
-passes keyword parameters (integers and numbers are converted).  The result
+passes keyword parameters, converted to the type that the job declares
+(a list is given comma-separated).  The result
 is written as Parquet, or CSV with ``--format csv``.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import typing
 
 from pyspark.sql import SparkSession
 
@@ -28,13 +30,20 @@ def find_job(name: str):
     raise SystemExit(f"no job named {name!r}")
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def job_parameters(job, given: list[str]) -> dict:
+    """``name=value`` texts as keyword arguments of ``job``, each of its declared type."""
+    declared = typing.get_type_hints(job)
+    out = {}
+    for text in given:
+        name, _, value = text.partition("=")
+        if name not in declared or name in ("spark", "tables_dir", "return"):
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}")
+        kinds = {typing.get_origin(t) or t for t in typing.get_args(declared[name]) or (declared[name],)}
+        if list in kinds:
+            out[name] = value.split(",")
+        else:
+            out[name] = next((cast for cast in (int, float) if cast in kinds), str)(value)
+    return out
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -45,9 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--param", action="append", default=[], help="name=value keyword parameter of the job")
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = ap.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.param)
+    job = find_job(args.job)
+    params = job_parameters(job, args.param)
     spark = SparkSession.builder.appName(f"bazaar-{args.job}").getOrCreate()
-    result = find_job(args.job)(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
+    result = job(spark, args.tables_dir, **params)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").option("escape", '"').csv(args.output)

@@ -16,11 +16,13 @@ import unicodedata
 
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from bazaar.plans.workspace import run_dir
+
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 _PY_TOKEN = regex.compile(TOKEN_PATTERN)
 
@@ -73,49 +75,41 @@ def _equals(token: str):
     return lambda x: x == F.lit(token)
 
 
-def bm25(docs: DataFrame, token_col: str, q_tokens: list[str], score_col: str = "score") -> DataFrame:
-    """Add a BM25 score for the query tokens to every row of ``docs``.
+def bm25_hits(docs: DataFrame, fields: dict[str, float], q_tokens: list[str]) -> DataFrame:
+    """The rows of ``docs`` sharing a token with the query, with ``score``: the weighted sum of BM25 over ``fields``.
 
-    ``docs`` is the whole scoring set (statistics are taken before any
-    filter).  ``N`` counts rows whose token array is non-empty, ``n(t)`` those
-    containing ``t``, ``avgdl`` is the mean token count over the ``N``.  The
-    statistics are one global aggregate of 2 + |q| numbers, computed once and
-    applied as literals, so scoring itself is a narrow projection with no
-    shuffle and nothing sized by the data reaches the driver.  Rows sharing no
-    token score 0.
+    ``fields`` maps token-array columns, which the result drops, to weights.
+    ``docs`` is the whole scoring set.  Per field, ``N`` counts rows with a
+    non-empty array, ``n(t)`` those containing ``t``, and ``avgdl`` is the mean
+    token count over the ``N``.  One pass reads the texts: it reduces each to
+    its length and its count of every query token, gathers these totals on the
+    way and stores the hits, which are then scored from the stored counts.
     """
-    toks = F.col(token_col)
-    dl = F.size(toks)
-    aggs = [
-        F.count(F.when(dl > 0, 1)).alias("N"),
-        F.sum(F.when(dl > 0, dl)).alias("sum_dl"),
-    ]
-    for i, t in enumerate(q_tokens):
-        aggs.append(F.count(F.when(F.array_contains(toks, F.lit(t)), 1)).alias(f"n{i}"))
-    stats = docs.agg(*aggs).first()
-    n_docs = stats["N"] or 0
-    avgdl = (stats["sum_dl"] / n_docs) if n_docs else 1.0
+    if not q_tokens:
+        return docs.filter(F.lit(False)).drop(*fields).withColumn("score", F.lit(0.0))
+    counts: dict[str, Column] = {}
+    totals = []
+    for i, col in enumerate(fields):
+        counts[f"_len{i}"] = F.coalesce(F.size(col), F.lit(0))
+        counts[f"_tf{i}"] = F.array(*[F.coalesce(F.size(F.filter(col, _equals(t))), F.lit(0)) for t in q_tokens])
+        totals += [F.count(F.when(F.col(f"_len{i}") > 0, 1)).alias(f"N{i}"), F.sum(f"_len{i}").alias(f"len{i}")]
+        totals += [F.count(F.when(F.col(f"_tf{i}")[j] > 0, 1)).alias(f"n{i}_{j}") for j in range(len(q_tokens))]
+    seen = Observation()
+    any_hit = F.array_max(F.flatten(F.array(*[f"_tf{i}" for i in range(len(fields))]))) > 0
+    hits = docs.withColumns(counts).drop(*fields).observe(seen, *totals).filter(any_hit)
+    path = run_dir(docs.sparkSession, "search_hits")
+    hits.write.parquet(path)
+    total = {k: v or 0 for k, v in seen.get.items()}
     score = F.lit(0.0)
-    for i, t in enumerate(q_tokens):
-        n_t = stats[f"n{i}"] or 0
-        if n_t == 0:
-            continue
-        idf = math.log(1.0 + (n_docs - n_t + 0.5) / (n_t + 0.5))
-        tf = F.size(F.filter(toks, _equals(t))).cast("double")
-        norm = BM25_K1 * (1.0 - BM25_B + BM25_B * dl.cast("double") / F.lit(avgdl))
-        score = score + F.when(tf > 0, F.lit(idf) * tf * F.lit(BM25_K1 + 1.0) / (tf + norm)).otherwise(F.lit(0.0))
-    return docs.withColumn(score_col, score)
-
-
-def bm25_fields(docs: DataFrame, fields: dict[str, float], q_tokens: list[str], score_col: str = "score") -> DataFrame:
-    """Weighted sum of per-field BM25 scores: ``fields`` maps a token-array column to its weight.
-
-    Each field keeps its own statistics (document count, lengths, document
-    frequencies), as a multi-field search scores each field separately.
-    """
-    out = docs
-    total = F.lit(0.0)
-    for i, (col, weight) in enumerate(fields.items()):
-        out = bm25(out, col, q_tokens, f"_s{i}")
-        total = total + F.lit(float(weight)) * F.col(f"_s{i}")
-    return out.withColumn(score_col, total).drop(*[f"_s{i}" for i in range(len(fields))])
+    for i, weight in enumerate(fields.values()):
+        n_docs = total.get(f"N{i}", 0)
+        length = F.col(f"_len{i}") / F.lit(total[f"len{i}"] / n_docs if n_docs else 1.0)
+        field = F.lit(0.0)
+        for j in range(len(q_tokens)):
+            n_t = total.get(f"n{i}_{j}", 0)
+            idf = math.log(1.0 + (n_docs - n_t + 0.5) / (n_t + 0.5))
+            tf = F.col(f"_tf{i}")[j].cast("double")
+            field = field + F.lit(idf) * tf * F.lit(BM25_K1 + 1.0) / (tf + BM25_K1 * (1.0 - BM25_B + BM25_B * length))
+        score = score + F.lit(float(weight)) * field
+    kept = [c for c in docs.columns if c not in fields]
+    return docs.sparkSession.read.schema(hits.schema).parquet(path).select(*kept, score.alias("score"))

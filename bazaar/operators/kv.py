@@ -129,7 +129,7 @@ def encode_kv_source(key: Column, val: Column) -> Column:
     return F.to_json(F.struct(key.alias("k"), val.alias("v")), {"ignoreNullFields": "false"})
 
 
-def numbered_copies(counts: DataFrame, key_cols: list[str], n_col: str = "n") -> DataFrame:
+def numbered_copies(counts: DataFrame, key_cols: list[str], n_col: str = "n", chunk: int = 10_000) -> DataFrame:
     """Expand ``(key, n)`` rows into n rows numbered 1..n per key.
 
     ``counts`` may hold several rows per key (one per salt); their numbers
@@ -137,13 +137,14 @@ def numbered_copies(counts: DataFrame, key_cols: list[str], n_col: str = "n") ->
     exactly 1..total whatever the input layout.  The cumulative window runs
     over the salted count rows only, and the expansion is spread over the
     salts, so a key holding a large share of the rows is not numbered by a
-    single task.
+    single task.  Numbers are made ``chunk`` at a time, which bounds the arrays.
     """
     w = Window.partitionBy(*key_cols).orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("start", F.coalesce(F.sum(n_col).over(w), F.lit(0)))
-    return starts.select(
-        *key_cols, F.explode(F.sequence(F.col("start") + 1, F.col("start") + F.col(n_col))).alias("occurrence")
-    )
+    starts = counts.withColumn("first", F.coalesce(F.sum(n_col).over(w), F.lit(0)) + 1)
+    last = (F.col("first") + F.col(n_col) - 1).alias("last")
+    chunks = starts.select(*key_cols, last, F.explode(F.sequence("first", F.col("first") + F.col(n_col) - 1, F.lit(chunk).cast("bigint"))).alias("from"))
+    numbers = F.sequence("from", F.least(F.col("from") + chunk - 1, F.col("last")))
+    return chunks.select(*key_cols, F.explode(numbers).alias("occurrence"))
 
 
 def kv_documents(kv: DataFrame, index: str, load_id: str, salts: int = 64) -> DataFrame:

@@ -3,7 +3,7 @@
 A document table has ``_index``, ``_id`` and ``_source`` (JSON text), as a
 search index stores them.  Queries are column predicates and aggregates; the
 scan of ``_index`` is pruned by Parquet pushdown, and relevance statistics are
-one global aggregate (see ``bazaar.functions.text.bm25``).
+gathered in the pass that finds the hits (see ``bazaar.functions.text.bm25_hits``).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.json import is_object, json_long, json_text, with_parsed
-from bazaar.functions.text import bm25, match_tokens, query_tokens, tokens
+from bazaar.functions.text import bm25_hits, match_tokens, query_tokens, tokens
 from bazaar.operators.kv import decode_kv_documents
 
 MS_PER_DAY = 86_400_000
@@ -74,8 +74,7 @@ def scored_name_hits(people: DataFrame, q: str) -> DataFrame:
     """Name matches with their BM25 name score; statistics over all of ``people``."""
     qt = query_tokens(q, normalize=True)
     with_tokens = people.withColumn("tok", tokens(F.col("full_name"), normalize=True))
-    scored = bm25(with_tokens, "tok", qt)
-    return scored.filter(match_tokens(F.col("tok"), qt)).drop("tok")
+    return bm25_hits(with_tokens, {"tok": 1.0}, qt)
 
 
 def range_and_match(people: DataFrame, q: str, lo: int, hi: int) -> DataFrame:
@@ -133,8 +132,7 @@ def kv_scores(candidates: DataFrame, q: str) -> DataFrame:
     """BM25 scores of the key field for every matching kv document: _index, _id, key, val, score."""
     qt = query_tokens(q, normalize=True)
     with_tokens = candidates.withColumn("tok", tokens(F.col("key"), normalize=True))
-    scored = bm25(with_tokens, "tok", qt)
-    return scored.filter(match_tokens(F.col("tok"), qt)).drop("tok")
+    return bm25_hits(with_tokens, {"tok": 1.0}, qt)
 
 
 def top_hits(scored: DataFrame, size: int = 10, tie: tuple[str, ...] = ("_index", "_id")) -> DataFrame:

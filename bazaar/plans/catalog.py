@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bazaar.functions.text import bm25, bm25_fields, match_tokens, query_tokens, tokens
+from bazaar.functions.text import bm25_hits, query_tokens, tokens
 from bazaar.operators import analytics as A
 from bazaar.operators import categories as CAT
 from bazaar.operators import crawl as C
@@ -645,8 +645,7 @@ def item_name_search(spark: SparkSession, tables_dir: str, q: str = "wireless ch
     """The k products whose names best match ``q`` by BM25 (NFC, case-insensitive)."""
     qt = query_tokens(q, normalize=True)
     items = _items_one(spark, tables_dir, items_table).select("itemid", "shopid", "name")
-    scored = bm25(items.withColumn("tok", tokens(F.col("name"), normalize=True)), "tok", qt)
-    hits = scored.filter(match_tokens(F.col("tok"), qt)).drop("tok")
+    hits = bm25_hits(items.withColumn("tok", tokens(F.col("name"), normalize=True)), {"tok": 1.0}, qt)
     return top_hits(hits, k, tie=("itemid", "shopid")).select("rank", "itemid", "shopid", "name", "score")
 
 
@@ -682,9 +681,7 @@ def item_text_search(spark: SparkSession, tables_dir: str, q: str = "wireless ch
     docs = latest.join(listed, ["itemid", "shopid"], "left_semi").select(
         "itemid", "shopid", "name",
         tokens(F.col("name"), normalize=True).alias("name_tok"),
-        F.coalesce(tokens(F.col("description"), normalize=True), F.array().cast("array<string>")).alias("desc_tok"),
+        tokens(F.col("description"), normalize=True).alias("desc_tok"),
     )
-    scored = bm25_fields(docs, TEXT_SEARCH_WEIGHTS, qt)
-    hit = match_tokens(F.col("name_tok"), qt) | match_tokens(F.col("desc_tok"), qt)
-    hits = scored.filter(hit).drop("name_tok", "desc_tok")
+    hits = bm25_hits(docs, TEXT_SEARCH_WEIGHTS, qt)
     return top_hits(hits, k, tie=("itemid", "shopid")).select("rank", "itemid", "shopid", "name", "score")

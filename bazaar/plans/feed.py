@@ -13,6 +13,7 @@ from bazaar.operators.search import kv_candidates, kv_match_pairs
 from bazaar.plans.workspace import run_dir
 from bazaar.sources.store import folder_store, send_partitions
 from bazaar.sources.tables import path_exists, read_table, table_path
+from bazaar.sources.text import read_text_lines
 from bazaar.sources.topics import publish, read_records, stream_records
 from bazaar.streaming import jobs as S
 from bazaar.streaming.sinks import read_batches
@@ -86,17 +87,25 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_lines(lines: DataFrame, topic_dir: str, quarantine_dir: str, topic: str = KV.KV_TOPIC) -> DataFrame:
     """Split lines, publish each good pair as a keyed message, quarantine the rest; return the pairs."""
     split = KV.split_lines(lines).persist()
-    KV.rejected_lines(split).write.mode("overwrite").parquet(quarantine_dir)
-    good = KV.good_lines(split)
-    publish(good, topic_dir, topic, key="key", value="val")
-    return good
+    try:
+        KV.rejected_lines(split).write.mode("overwrite").parquet(quarantine_dir)
+        good = KV.good_lines(split)
+        publish(good, topic_dir, topic, key="key", value="val")
+        return good
+    finally:
+        split.unpersist()
 
 
-def lines_to_kv_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _feed(spark: SparkSession, tables_dir: str, lines_path: str | None) -> DataFrame:
+    """Feed lines: the text files at ``lines_path``, or else the landed ``feed_lines`` table."""
+    return read_text_lines(spark, lines_path) if lines_path else read_table(spark, tables_dir, "feed_lines")
+
+
+def lines_to_kv_topic(spark: SparkSession, tables_dir: str, lines_path: str | None = None) -> DataFrame:
     """Parse feed lines, publish good pairs to the kv topic and return them as published."""
     out = run_dir(spark, "lines_to_topic")
     topic_dir = os.path.join(out, "topic")
-    publish_lines(read_table(spark, tables_dir, "feed_lines"), topic_dir, os.path.join(out, "rejected_lines"))
+    publish_lines(_feed(spark, tables_dir, lines_path), topic_dir, os.path.join(out, "rejected_lines"))
     recs = read_records(spark, topic_dir)
     return recs.select(KV.decode_utf8(F.col("key")).alias("key"), KV.decode_utf8(F.col("value")).alias("val"))
 
@@ -104,9 +113,14 @@ def lines_to_kv_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- landing
 
 def land_kv_topic(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                  counts_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Run the kv landing stream over ``source`` until caught up; return the landed table."""
-    q = S.land_kv(stream_records(spark, source), out_dir, checkpoint, counts_dir, trigger=trigger)
+                  counts_dir: str | None = None, trigger: dict | None = None, fmt: str = "parquet",
+                  options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the kv landing stream over ``source`` until caught up; return the landed table.
+
+    With ``fmt="kafka"`` the topic comes from a broker: ``options`` name it and
+    may bound each batch (``maxOffsetsPerTrigger``), and ``source`` is not used.
+    """
+    q = S.land_kv(stream_records(spark, source, fmt, options, max_files_per_trigger), out_dir, checkpoint, counts_dir, trigger=trigger)
     q.awaitTermination()
     return read_landed(spark, out_dir)
 
@@ -202,11 +216,12 @@ def landed_kv_to_index(spark: SparkSession, tables_dir: str, index: str = "kv",
     return read_index(spark, path)
 
 
-def kv_end_to_end(spark: SparkSession, tables_dir: str, q: str = DEFAULT_QUERY, operator: str = "or") -> DataFrame:
+def kv_end_to_end(spark: SparkSession, tables_dir: str, q: str = DEFAULT_QUERY, operator: str = "or",
+                  lines_path: str | None = None) -> DataFrame:
     """Lines -> topic -> landing stream -> index -> match -> distinct (key, val) pairs."""
     out = run_dir(spark, "kv_end_to_end")
     topic_dir = os.path.join(out, "topic")
-    publish_lines(read_table(spark, tables_dir, "feed_lines"), topic_dir, os.path.join(out, "rejected_lines"))
+    publish_lines(_feed(spark, tables_dir, lines_path), topic_dir, os.path.join(out, "rejected_lines"))
     landed = land_kv_topic(spark, topic_dir, os.path.join(out, "landed"), os.path.join(out, "checkpoint"))
     index_dir = os.path.join(out, "index")
     index_landed(landed, index_dir, "kv", "end-to-end")
@@ -214,7 +229,7 @@ def kv_end_to_end(spark: SparkSession, tables_dir: str, q: str = DEFAULT_QUERY,
     return kv_match_pairs(kv_candidates(docs, "kv"), q, operator)
 
 
-def send_partitions_to_store(spark: SparkSession, tables_dir: str, partitions: int = 2) -> DataFrame:
+def send_partitions_to_store(spark: SparkSession, tables_dir: str, partitions: int = 16) -> DataFrame:
     """Send landed kv documents to a store from ``partitions`` tasks; sent and failed per partition."""
     docs = KV.kv_documents(_landed(spark, tables_dir), "kv", "store")
     store_dir = os.path.join(run_dir(spark, "store"), "kv")

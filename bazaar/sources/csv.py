@@ -44,11 +44,15 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
     With ``replace_partitions_only`` only the partition folders present in
     ``df`` are replaced (dynamic partition overwrite) and the others kept.
+    Rows of one partition folder are gathered into few files, while adaptive
+    execution splits a folder that holds a large share of them.
     ``single_file`` is for small dimension tables meant to be one file.
     """
     out = to_csv_shape(df)
     if single_file:
         out = out.coalesce(1)
+    elif partition_by:
+        out = out.hint("rebalance", *partition_by)
     w = out.write.mode("overwrite").options(**_CSV_OPTIONS)
     if replace_partitions_only:
         w = w.option("partitionOverwriteMode", "dynamic")

@@ -35,15 +35,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(jpath).isFile()
 
 
+# How much of a backlog one micro-batch takes unless a number of files is asked for.
+BATCH_BYTES = 100 * 2**30
+
+
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet at ``path`` as a stream: a folder (new files arrive in later batches) or one file.
 
     A single file is streamed through its folder with a name filter, so
-    nothing is copied.  The schema is taken from the data once.
+    nothing is copied.  The schema is taken from the data once.  A backlog is
+    read in batches of ``max_files_per_trigger`` files, or of ``BATCH_BYTES``.
     """
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)

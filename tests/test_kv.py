@@ -99,3 +99,12 @@ def test_landed_pairs_conflicts_and_preview(spark):
     assert conflicts == [("k1", 3, 4)]
     prev = [tuple(r) for r in KV.preview(landed, 3).collect()]
     assert prev == [(1, None, "v9", 2, 1), (2, "K1", "v1", 1, 3), (3, "k1", None, 1, 2)]
+
+
+def test_copies_are_numbered_in_bounded_chunks(spark):
+    counts = spark.createDataFrame([("a", 0, 25), ("a", 1, 1), ("a", 2, 10), ("b", 1, 20)], "k string, salt bigint, n bigint")
+    for chunk in (1, 7, 10, 1000):
+        got = sorted(map(tuple, KV.numbered_copies(counts, ["k"], chunk=chunk).collect()))
+        assert got == [("a", i) for i in range(1, 37)] + [("b", i) for i in range(1, 21)]
+    million = KV.numbered_copies(spark.createDataFrame([("a", 0, 1_000_000)], "k string, salt bigint, n bigint"), ["k"])
+    assert million.distinct().count() == 1_000_000

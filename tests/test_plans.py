@@ -116,3 +116,21 @@ def test_command_line_runs_a_job(spark, tables_root, scratch):
     assert df.agg({"rank": "max"}).first()[0] <= 2
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_command_line_parameters_take_the_declared_type():
+    from bazaar.__main__ import job_parameters
+
+    assert job_parameters(search.top_hits, ["q=2001", "size=3"]) == {"q": "2001", "size": 3}
+    assert job_parameters(catalog.project_item_attributes, ["names=itemid,price"]) == {"names": ["itemid", "price"]}
+    assert job_parameters(feed.late_topic_records, ["threshold=5"]) == {"threshold": 5.0}
+    with pytest.raises(SystemExit):
+        job_parameters(search.top_hits, ["nothing=1"])
+
+
+def test_feed_from_a_text_file(spark, scratch):
+    path = os.path.join(scratch, "feed.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("a\tx y\nno tab\nb\t1\r\n")
+    got = feed.lines_to_kv_topic(spark, scratch, lines_path=path).collect()
+    assert sorted(map(tuple, got)) == [("a", "x y"), ("b", "1")]

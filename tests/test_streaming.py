@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -137,14 +138,38 @@ def test_dedupe_keeps_late_records_and_restarts(spark, scratch):
 
 
 def test_store_sends_every_row_once_per_partition(spark, scratch):
-    from bazaar.sources.store import folder_store, local_path, send_partitions
+    from bazaar.sources.store import folder_store, send_partitions
 
     df = spark.createDataFrame([(str(i), "{}") for i in range(25)], "_id string, _source string")
     root = "file:" + os.path.join(scratch, "store")
     got = send_partitions(df, folder_store(root), partitions=3).collect()
     assert sorted(r["partition"] for r in got) == [0, 1, 2] and sum(r["sent"] for r in got) == 25
-    lines = [ln for f in _files(local_path(root)) for ln in open(f, encoding="utf-8")]
-    assert len(lines) == 25
+    lines = [json.loads(ln) for f in _files(os.path.join(scratch, "store")) for ln in open(f, encoding="utf-8")]
+    assert sorted(int(d["_id"]) for d in lines) == list(range(25))
+
+
+def test_store_batches_are_tried_again_and_counted(spark):
+    from bazaar.sources.store import send_partitions
+
+    class Flaky:
+        """Made up for the test: every batch fails twice before it gets through, one document is refused, one batch never passes."""
+
+        def __init__(self, partition):
+            self.tries = 0
+
+        def send(self, documents):
+            self.tries += 1
+            if self.tries % 3 or '"_id":"20"' in "".join(documents):
+                raise ConnectionError("busy")
+            return sum('"_id":"3"' in d for d in documents)
+
+        def close(self):
+            pass
+
+    df = spark.range(21).select(F.col("id").cast("string").alias("_id")).coalesce(1)
+    got = send_partitions(df, Flaky, partitions=1, batch_rows=7, attempts=3, wait=0.0).collect()
+    lost = 7  # the batch of document 20, wherever it falls
+    assert [(r["partition"], r["sent"] + r["failed"]) for r in got] == [(0, 21)] and got[0]["failed"] in (lost, lost + 1)
 
 
 def test_per_minute_over_several_batches_equals_batch(spark, scratch):
@@ -180,3 +205,15 @@ def test_item_topic_lands_each_record_once_across_batches(spark, scratch):
     items = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
     rejects = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(bad_dir).collect())
     assert items == [(0, 1), (1, 1)] and rejects == [(0, 2)]
+
+
+def test_item_ids_must_be_numbers(spark):
+    # Messages made up for the test: spreadsheet-born numbers are fine, quoted ids and trailing text are not.
+    values = [b'{"itemid": 1.0, "shopid": 2, "name": "NaN", "price": NaN}', b'{"itemid": "1", "shopid": 2}',
+              b'{"itemid": 1, "shopid": NaN}', b'{"itemid": 1, "shopid": 2} more', b'{"itemid": 1.5, "shopid": 2}',
+              b'{"itemid": 9007199254740993, "shopid": 2, "item_rating": {"rating_star": 4.5}}', b'[1]', b'{}', None]
+    recs = spark.createDataFrame([(None, v, "catalog-items", 0, i, T, 0) for i, v in enumerate(values)], RECORD_SCHEMA)
+    got = {r["offset"]: r for r in S.type_item_records(recs).collect()}
+    assert [i for i in sorted(got) if got[i]["_good"]] == [0, 5]
+    assert got[0]["itemid"] == 1 and got[0]["name"] == "NaN" and got[0]["price"] is None
+    assert got[5]["itemid"] == 9007199254740993 and got[5]["item_rating"] == '{"rating_star":4.5}'
