@@ -310,20 +310,21 @@ def missing_details(keys: DataFrame, details: DataFrame, usable: DataFrame) -> D
     )
 
 
-def merge_snapshots(old: DataFrame, new: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """Upsert ``new`` into ``old``: a key in new takes new's non-NULL fields, else old's.
-
-    ``fetched_at`` is new's when new has the key.  Both inputs hold one row
-    per key.  One full outer join on the keys; merging the same ``new`` again
-    gives the same result.
+def merge_snapshots(old: DataFrame, new: DataFrame, keys: list[str], fields: list[str],
+                    replaced: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
+    """Upsert ``new`` into ``old``: a key in new takes new's non-NULL ``fields``, else old's.
+
+    The ``replaced`` columns are new's when new has the key, NULL or not.
+    Index documents merge with keys ``_index`` and ``_id`` and ``_source``
+    replaced.  Both inputs hold one row per key.  One full outer join on the
+    keys; merging the same ``new`` again gives the same result.
     """
-    o = old.select(*keys, *[F.col(f).alias(f"o_{f}") for f in fields], F.col("fetched_at").alias("o_at"))
-    n = new.select(*keys, *[F.col(f).alias(f"n_{f}") for f in fields], F.col("fetched_at").alias("n_at"),
-                   F.lit(True).alias("n_present"))
-    j = o.join(n, keys, "full_outer")
+    cols = [*fields, *replaced]
+    o = old.select(*keys, *[F.col(c).alias(f"o_{c}") for c in cols])
+    n = new.select(*keys, *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("n_present"))
     out = [F.coalesce(F.col(f"n_{f}"), F.col(f"o_{f}")).alias(f) for f in fields]
-    at = F.when(F.col("n_present"), F.col("n_at")).otherwise(F.col("o_at")).alias("fetched_at")
-    return j.select(*keys, *out, at)
+    out += [F.when(F.col("n_present"), F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in replaced]
+    return o.join(n, keys, "full_outer").select(*keys, *out)
 
 
 def category_sales_rollup(items_one: DataFrame, tree: DataFrame) -> DataFrame:

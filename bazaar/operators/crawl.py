@@ -80,10 +80,22 @@ def item_keys(classified_pages: DataFrame) -> DataFrame:
     )
 
 
-def rejected_pages(classified_pages: DataFrame) -> DataFrame:
-    """Pages that were rejected, with the raw body and the reason."""
-    return classified_pages.filter(F.col("reason").isNotNull()).select(
-        "match_id", "newest", "fetched_at", "http_status", "reason", "body"
+def page_outcomes(classified_pages: DataFrame) -> DataFrame:
+    """Both outcomes of reading the pages, from one parse, told apart by ``rejected``.
+
+    A good page gives one row per listed item, as ``item_keys``; a rejected
+    one gives one row with its http_status, reason and raw body.
+    """
+    good = F.col("reason").isNull()
+    listed = classified_pages.select(
+        "match_id", "newest", "fetched_at", "http_status", "reason", F.when(~good, F.col("body")).alias("body"),
+        F.posexplode_outer(F.when(good, F.col("items"))).alias("position", "e"),
+    ).filter(F.col("reason").isNotNull() | F.col("position").isNotNull())
+    return listed.select(
+        "match_id", "newest", "fetched_at", F.col("position").cast("int").alias("position"),
+        F.variant_get("e", "$.item_basic.itemid", "bigint").alias("itemid"),
+        F.variant_get("e", "$.item_basic.shopid", "bigint").alias("shopid"),
+        "http_status", "reason", "body", F.col("reason").isNotNull().alias("rejected"),
     )
 
 
@@ -137,10 +149,16 @@ def usable_details(details: DataFrame) -> DataFrame:
     return classified.select("itemid", "shopid", "fetched_at", "body", *typed_detail_fields(F.col("doc")))
 
 
-def rejected_details(details: DataFrame) -> DataFrame:
-    """Unusable detail rows with the raw body and the reason."""
-    return classify_details(details).filter(F.col("reason").isNotNull()).select(
-        "itemid", "shopid", "fetched_at", "http_status", "reason", "body"
+def detail_outcomes(details: DataFrame) -> DataFrame:
+    """Both outcomes of reading detail responses, from one parse, told apart by ``rejected``.
+
+    Usable rows carry the item fields and ``body_hash``; rejected ones their
+    reason and raw body.
+    """
+    rejected = F.col("reason").isNotNull()
+    return classify_details(details).select(
+        "itemid", "shopid", "fetched_at", "http_status", "reason", F.when(rejected, F.col("body")).alias("body"),
+        F.xxhash64("body").alias("body_hash"), *typed_detail_fields(F.col("doc")), rejected.alias("rejected"),
     )
 
 
@@ -148,15 +166,20 @@ def rejected_details(details: DataFrame) -> DataFrame:
 BROADCAST_FETCHES = 1_000_000
 
 
-def newest_per_key(details: DataFrame, keys: list[str], fields: list[str], read=usable_details) -> DataFrame:
+def hashed(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``body_hash`` in place of the body."""
+    return rows.withColumn("body_hash", F.xxhash64("body")).drop("body")
+
+
+def newest_per_key(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
     """For each key: ``best`` (the ``fields`` of a row with the latest fetched_at), that time ``at``, and ``contested``.
 
     ``contested`` is true where rows with different bodies share the latest
-    time.  Bodies are long, so the shuffle carries a hash in their place;
-    each task keeps one candidate per key before it.
+    time.  Bodies are long, so ``rows`` and the shuffle carry ``body_hash`` in
+    their place; each task keeps one candidate per key before it.
     """
     newest = F.struct("fetched_at", "body_hash")
-    picked = read(details).withColumn("body_hash", F.xxhash64("body")).groupBy(*keys).agg(
+    picked = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*fields), newest).alias("best"),
         F.max(newest).alias("high"),
         F.max(F.struct("fetched_at", F.bitwise_not("body_hash").alias("inverse"))).alias("low"),
@@ -165,15 +188,17 @@ def newest_per_key(details: DataFrame, keys: list[str], fields: list[str], read=
     return picked.select(*keys, "best", F.col("high.fetched_at").alias("at"), contested.alias("contested"))
 
 
-def latest_per_key(details: DataFrame, keys: list[str], fields: list[str], read=usable_details) -> DataFrame:
+def latest_per_key(details: DataFrame, keys: list[str], fields: list[str], read=usable_details,
+                   rows: DataFrame | None = None) -> DataFrame:
     """For each key, the ``fields`` of the row with the latest fetched_at, ties to the greatest body.
 
     ``keys`` include itemid and shopid.  ``read`` turns raw responses into
-    typed rows with itemid, shopid, fetched_at and body.  Only where different
-    bodies share a key's latest time are those few responses read again and
-    compared whole.
+    typed rows with itemid, shopid, fetched_at and body; ``rows`` are the same
+    rows, hashed, where a job has them already.  Only where different bodies
+    share a key's latest time are those few responses read again and compared
+    whole.
     """
-    picked = newest_per_key(details, keys, fields, read).checkpoint()
+    picked = newest_per_key(hashed(read(details)) if rows is None else rows, keys, fields).checkpoint()
     settled = picked.filter(~F.col("contested")).select(*keys, "best.*")
     items = ["itemid", "shopid"]
     fetches = picked.filter("contested").select(*[F.col(c).alias(f"tied_{c}") for c in items], F.col("at").alias("tied_fetched_at"))
@@ -211,9 +236,12 @@ def latest_descriptions(details: DataFrame) -> DataFrame:
     return latest_per_key(details, ["itemid", "shopid"], ["name", "description"], _described)
 
 
-def latest_usable_details(details: DataFrame) -> DataFrame:
-    """Per request (itemid, shopid): the usable row with the latest fetched_at, ties to the greatest body."""
-    return latest_per_key(details, ["itemid", "shopid"], DETAIL_FIELDS + ["fetched_at"])
+def latest_usable_details(details: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Per request (itemid, shopid): the usable row with the latest fetched_at, ties to the greatest body.
+
+    ``rows`` are the usable rows of ``detail_outcomes``, where a job has them already.
+    """
+    return latest_per_key(details, ["itemid", "shopid"], DETAIL_FIELDS + ["fetched_at"], rows=rows)
 
 
 def items_from(keys: DataFrame, latest: DataFrame) -> DataFrame:

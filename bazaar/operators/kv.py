@@ -96,15 +96,22 @@ def value_history(kv: DataFrame) -> DataFrame:
     """Per key, every distinct value with its first and last create time, record count and order.
 
     ``seq`` numbers a key's values by first appearance (ties on the value).
-    The window runs over one row per (key, value) after a partial
-    aggregate, so a key with many repeated records stays small.
+    Repeated records collapse in a partial aggregate first.  Values are then
+    numbered within each hour and hours numbered on from the ones before, so
+    a key of very many values is not sorted by one task.
     """
     per_value = kv.filter(F.col("key").isNotNull()).groupBy("key", "val").agg(
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
         F.count(F.lit(1)).alias("n_records"),
     )
-    w = Window.partitionBy("key").orderBy("first_seen", F.asc_nulls_first("val"))
-    return per_value.withColumn("seq", F.row_number().over(w).cast("int")).select(
+    per_value = per_value.withColumn("hour", F.date_trunc("hour", "first_seen"))
+    before = F.sum("n").over(Window.partitionBy("key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    hours = per_value.groupBy("key", "hour").agg(F.count(F.lit(1)).alias("n"))
+    hours = hours.select(F.col("key").alias("k"), F.col("hour").alias("h"), F.coalesce(before, F.lit(0)).alias("before"))
+    w = Window.partitionBy("key", "hour").orderBy("first_seen", F.asc_nulls_first("val"))
+    in_hour = per_value.withColumn("place", F.row_number().over(w))
+    numbered = in_hour.join(hours, (F.col("key") == F.col("k")) & F.col("hour").eqNullSafe(F.col("h")))
+    return numbered.withColumn("seq", (F.col("before") + F.col("place")).cast("int")).select(
         "key", "seq", "val", "first_seen", "last_seen", "n_records"
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from bazaar.operators import categories as CAT
 from bazaar.operators import crawl as C
 from bazaar.operators.search import top_hits
 from bazaar.plans.categories import category_tree
-from bazaar.plans.workspace import run_dir, shared_root
+from bazaar.plans.workspace import run_dir, shared_root, split_outcomes
 from bazaar.sources import csv as csvio
 from bazaar.sources.tables import read_table
 from bazaar.sources.topics import publish, read_records
@@ -373,27 +374,24 @@ def _items_one(spark: SparkSession, tables_dir: str, items_table: str | None = N
 
 def item_keys_from_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed (itemid, shopid) keys of every good search page; rejected pages are quarantined with a reason."""
-    pages = _pages(spark, tables_dir)
-    out = run_dir(spark, "item_keys")
-    C.rejected_pages(pages).write.mode("overwrite").parquet(os.path.join(out, "rejected_pages"))
-    return C.item_keys(pages)
+    listed = split_outcomes(C.page_outcomes(_pages(spark, tables_dir)), run_dir(spark, "item_keys"))
+    return listed.select("match_id", "newest", "fetched_at", "position", "itemid", "shopid")
 
 
 def items_from_details(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the typed item table, partitioned by listing category, and return it as written.
 
-    The table goes to ``<out_dir>/items`` and unusable detail responses, with
-    their reason, to ``<out_dir>/rejected_details`` (a fresh folder of the
-    work area when ``out_dir`` is not given).  The table is written with
+    The table goes to ``<out_dir>/items`` and the detail responses as read, the
+    unusable ones with their reason, to a new ``<out_dir>/details-<run>`` (a
+    fresh folder of the work area when ``out_dir`` is not given).  The table is written with
     dynamic partition overwrite, so rebuilding a category replaces only that
     category's folder.
     """
     out = out_dir or run_dir(spark, "items")
-    C.rejected_details(_details(spark, tables_dir)).write.mode("overwrite").parquet(
-        os.path.join(out, "rejected_details")
-    )
+    details = _details(spark, tables_dir)
+    usable = split_outcomes(C.detail_outcomes(details), os.path.join(out, f"details-{uuid.uuid4().hex[:12]}"))
     table = os.path.join(out, "items")
-    write_item_table(_items(spark, tables_dir), table)
+    write_item_table(C.items_from(_keys(spark, tables_dir), C.latest_usable_details(details, usable)), table)
     return read_item_table(spark, table)
 
 

@@ -92,11 +92,12 @@ def _people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_kv_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode kv and kv-archive documents; rejects are written with id, raw source and reason."""
+    """Decode kv and kv-archive documents; the written table also keeps the raw source of rejected ones."""
     dec = _decode(_docs(spark, tables_dir).filter(F.col("_index").isin("kv", "kv-archive")))
-    dec.filter(F.col("reason").isNotNull()).select("_index", "_id", "_source", "reason").write.mode(
-        "overwrite").parquet(os.path.join(run_dir(spark, "kv_decode"), "rejected"))
-    return dec.select("_index", "_id", "key", "val", "reason")
+    path = run_dir(spark, "kv_decode")
+    raw = F.when(F.col("reason").isNotNull(), F.col("_source"))
+    dec.withColumn("_source", raw).write.parquet(path)
+    return spark.read.schema(dec.schema).parquet(path).select("_index", "_id", "key", "val", "reason")
 
 
 def kv_match_distinct(spark: SparkSession, tables_dir: str, q: str = DEFAULT_KV_QUERY, operator: str = "or") -> DataFrame:

@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,6 +33,16 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def split_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
+    """Write rows that a reader accepted and rejected in one pass to a new folder; return the accepted ones as written.
+
+    The boolean column ``rejected`` becomes a folder level, so rejects lie
+    under ``<path>/rejected=true`` and neither side reads the other's files.
+    """
+    outcomes.write.partitionBy("rejected").parquet(path)
+    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(path).filter(~F.col("rejected"))
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return os.path.join(shared_root(spark), "bazaar", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -103,6 +103,14 @@ def test_merge_snapshots_is_idempotent(spark):
     assert {r["itemid"]: (r["name"], r["price"]) for r in once.collect()} == {1: ("a", 10), 2: ("b", 25), 3: ("c", 30)}
 
 
+def test_index_documents_merge_by_id(spark):
+    schema = "_index string, _id string, _source string"
+    old = spark.createDataFrame([("kv", "1", "a"), ("kv", "2", "b")], schema)
+    new = spark.createDataFrame([("kv", "2", "c"), ("other", "1", "d")], schema)
+    got = A.merge_snapshots(old, new, ["_index", "_id"], [], ("_source",)).collect()
+    assert sorted(map(tuple, got)) == [("kv", "1", "a"), ("kv", "2", "c"), ("other", "1", "d")]
+
+
 def _details(spark, rows):
     """Detail responses made up for the test from (itemid, shopid, fetched_at, price, historical_sold)."""
     body = lambda price, sold: json.dumps({"data": {"price": price, "historical_sold": sold}})

@@ -108,3 +108,16 @@ def test_copies_are_numbered_in_bounded_chunks(spark):
         assert got == [("a", i) for i in range(1, 37)] + [("b", i) for i in range(1, 21)]
     million = KV.numbered_copies(spark.createDataFrame([("a", 0, 1_000_000)], "k string, salt bigint, n bigint"), ["k"])
     assert million.distinct().count() == 1_000_000
+
+
+def test_values_are_numbered_on_across_hours(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 11, 1)
+    at = lambda h, m=0: t + dt.timedelta(hours=h, minutes=m)
+    rows = [("a", "z", at(0)), ("a", "y", at(0)), ("a", None, at(0)), ("a", "x", at(0, 30)), ("a", "w", at(5)), ("a", "z", at(9)),
+            ("a", "v", at(30)), ("a", "u", None), ("b", "1", at(5)), (None, "1", at(5))]
+    kv = spark.createDataFrame(rows, "key string, val string, timestamp timestamp")
+    got = sorted((r["key"], r["seq"], r["val"], r["n_records"]) for r in KV.value_history(kv).collect())
+    assert got == [("a", 1, "u", 1), ("a", 2, None, 1), ("a", 3, "y", 1), ("a", 4, "z", 2), ("a", 5, "x", 1), ("a", 6, "w", 1),
+                   ("a", 7, "v", 1), ("b", 1, "1", 1)]
