@@ -198,7 +198,13 @@ def latest_per_key(details: DataFrame, keys: list[str], fields: list[str], read=
     share a key's latest time are those few responses read again and compared
     whole.
     """
-    picked = newest_per_key(hashed(read(details)) if rows is None else rows, keys, fields).checkpoint()
+    picked = newest_per_key(hashed(read(details)) if rows is None else rows, keys, fields)
+    return settle_ties(picked, details, keys, fields, read)
+
+
+def settle_ties(picked: DataFrame, details: DataFrame, keys: list[str], fields: list[str], read=usable_details) -> DataFrame:
+    """The ``fields`` per key of ``newest_per_key`` rows, the contested ones decided by the greatest body in ``details``."""
+    picked = picked.checkpoint()
     settled = picked.filter(~F.col("contested")).select(*keys, "best.*")
     items = ["itemid", "shopid"]
     fetches = picked.filter("contested").select(*[F.col(c).alias(f"tied_{c}") for c in items], F.col("at").alias("tied_fetched_at"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.plans.workspace import run_dir
-from bazaar.sources.tables import stream_parquet, table_path
+from bazaar.sources.tables import read_table, stream_parquet, table_path
 from bazaar.streaming import jobs as S
 
 
@@ -22,4 +22,4 @@ def stream_latest_item_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = os.path.join(out, "state")
     q = S.latest_item_state(stream_detail_responses(spark, tables_dir), table, os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    return S.read_item_state(spark, table)
+    return S.read_item_state(spark, table, read_table(spark, tables_dir, "detail_responses"))

@@ -111,17 +111,18 @@ def test_item_state_resumes_and_ignores_older_rows(spark, scratch):
 
     schema = "itemid bigint, shopid bigint, fetched_at timestamp, http_status int, body string"
     later = [(1, 1, T + dt.timedelta(days=3), 200, body(30, 9)), (2, 2, T, 200, body(5, 1))]
-    older = [(1, 1, T + dt.timedelta(days=1), 200, body(10, 2)), (1, 1, T + dt.timedelta(days=9), 200, "<html>")]
+    # The second batch also brings a smaller body at the time of item 2's only fetch.
+    older = [(2, 2, T, 200, body(4, 8)), (1, 1, T + dt.timedelta(days=1), 200, body(10, 2)), (1, 1, T + dt.timedelta(days=9), 200, "<html>")]
     src, out, ck = (os.path.join(scratch, x) for x in ("src", "state", "ck"))
     spark.createDataFrame(later, schema).write.parquet(os.path.join(src, "slice=1"))
     stream = lambda: spark.readStream.schema(schema + ", slice int").parquet(src)
     S.latest_item_state(stream(), out, ck).awaitTermination()
     spark.createDataFrame(older, schema).write.parquet(os.path.join(src, "slice=2"))
     S.latest_item_state(stream(), out, ck).awaitTermination()
-    got = sorted(tuple(r) for r in S.read_item_state(spark, out).collect())
+    got = sorted(tuple(r) for r in S.read_item_state(spark, out, spark.read.parquet(src)).collect())
     batch = latest_usable_details(spark.createDataFrame(later + older, schema))
     want = sorted(tuple(r) for r in batch.select("itemid", "shopid", *S.STATE_FIELDS, "fetched_at").collect())
-    assert got == want and got[0][2] == 30
+    assert got == want and [r[2] for r in got] == [30, 5]
 
 
 def test_dedupe_keeps_late_records_and_restarts(spark, scratch):
