@@ -6,8 +6,14 @@ find 99.99 % of the pairs of similarity 0.8.  Paragraphs under a key are
 compared exactly, and the connected ones form a group, whose first paragraph,
 by document id and line, stays.
 
-Defined results: null and empty texts have no paragraphs; rows that repeat a
-document id and its text are one document.
+Long paragraphs may share a passage and still have a low similarity.  So every
+stretch of neighbouring words also has a MinHash key of its own, the smallest
+hash of its 5-word shingles, and the ``PASSAGE`` words from that shingle on are
+compared across documents.  A run of 50 words that stands in two documents
+always holds such a passage, wherever it stands and however lines break it.
+
+Defined results: null and empty texts have no paragraphs or passages; rows that
+repeat a document id and its text are one document.
 """
 
 from __future__ import annotations
@@ -15,12 +21,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm import near_sets
+from bazaar.llm.hash_filter import hash_filter, may_hold
 from bazaar.llm.lines import without_lines
 from bazaar.llm.storage import stored
+from bazaar.llm.words import Splitter, Words, texts_in_slices
+
+#: Words of a passage that must be equal, and the places a key is the smallest of; one less than their sum is the run surely found.
+PASSAGE, STRETCH = 38, 13
 
 
 def pair_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -60,6 +72,86 @@ def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     )
 
 
+def _over(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
+    """What ``pick`` (minimum or maximum) makes of the ``n`` values from each place on, or of those there are."""
+    out, done = values.copy(), 1
+    while done < n:
+        step = min(done, n - done)
+        out[:-step] = pick(out[:-step], out[step:])
+        done += step
+    return out
+
+
+def passage_starts(words: Words) -> np.ndarray:
+    """The words at which a passage starts: those whose shingle is the smallest of a stretch."""
+    fits = words.left() >= PASSAGE
+    shingles = np.where(fits, words.grams(5), np.uint64(0xFFFFFFFFFFFFFFFF))
+    least = _over(np.minimum, shingles, STRETCH)
+    # The stretches that hold a word start up to it; one of them has the word's shingle as its smallest.
+    largest = _over(np.maximum, least[::-1], STRETCH)[::-1]
+    return np.flatnonzero(fits & (largest == shingles))
+
+
+def _passages(df: DataFrame, key: str, text: str, repeated=None) -> DataFrame:
+    """The hash of each text's different passages; given the filter ``repeated``, every place of possible repeats."""
+    kind = df.schema[key].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = Splitter("space")
+        for batch in batches:
+            for row, data, offsets in texts_in_slices(batch.column(1)):
+                words = split(data, offsets)
+                at = passage_starts(words)
+                hashes = words.grams(PASSAGE)[at]
+                texts = np.searchsorted(words.first, at, side="right") - 1
+                if repeated is None:
+                    order = np.lexsort((hashes, texts))
+                    hashes, texts = hashes[order], texts[order]
+                    new = np.ones(len(order), bool)
+                    new[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64))], names=["hash"])
+                    continue
+                passed = may_hold(repeated.value, hashes)
+                at, hashes, texts = at[passed], hashes[passed], texts[passed]
+                breaks = np.flatnonzero(data == 0x0A)
+                lines = np.searchsorted(breaks, words.start[at]) - np.searchsorted(breaks, offsets[texts])
+                places = [pa.array(lines, pa.int32()), pa.array(at - words.first[texts], pa.int32()), pa.array(hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + texts)), *places], names=["doc", "line", "word", "hash"])
+
+    return df.select(key, text).mapInArrow(run, "hash bigint" if repeated is None else f"doc {kind}, line int, word int, hash bigint")
+
+
+def repeated_passages(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, line, word, n_words, first_doc_id, removed) of every passage that stands in several documents.
+
+    Passages in the paragraphs ``removed`` (doc_id, line) don't count.  Those
+    that overlap and first stand in the same document are one.  ``word`` is its
+    first word, counted from the text's start, and ``line`` the line it is in.
+    Which keys the last words of a shared run have depends on what follows, so
+    of three documents the last two may share a few more passages.  Cutting the
+    ``removed`` ones still leaves every word in an earlier document.
+    """
+    counts = _passages(docs, doc_id, text).groupBy("hash").count().where("count > 1")
+    repeated = docs.sparkSession.sparkContext.broadcast(hash_filter(counts, "hash"))
+    cut = removed.select(F.col(doc_id).alias("doc"), "line")
+    places = stored(_passages(docs, doc_id, text, repeated).join(cut, ["doc", "line"], "left_anti"), "passages")
+    doc = F.struct("doc")
+    groups = places.groupBy("hash").agg(F.min(doc).alias("first"), F.max(doc).alias("last")).where("first != last")
+    found = places.join(groups.select("hash", "first"), "hash").select("doc", "line", "word", "first")
+    near = Window.partitionBy("doc", "first").orderBy("word")
+    new = F.coalesce(F.col("word") > F.lag("word").over(near) + PASSAGE, F.lit(True))
+    found = found.withColumn("new", new.cast("int")).withColumn("run", F.sum("new").over(near))
+    runs = found.groupBy("doc", "first", "run").agg(F.min("line").alias("line"), F.min("word").alias("word"), F.max("word").alias("end"))
+    return runs.select(
+        F.col("doc").alias(doc_id),
+        "line",
+        "word",
+        (F.col("end") - F.col("word") + PASSAGE).alias("n_words"),
+        F.col("first.doc").alias(f"first_{doc_id}"),
+        (doc != F.col("first")).alias("removed"),
+    )
+
+
 def remove_repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with every repeated paragraph cut but the first of its group."""
     cuts = repeated_paragraphs(docs, doc_id, text, **options).where("removed")

@@ -96,6 +96,31 @@ def test_paragraphs(spark):
     assert left == {i: cut(t) if 0 < i < 6 else t for i, t in enumerate(texts)}
 
 
+def test_passages_inside_other_paragraphs(spark):
+    rng = random.Random(7)
+    some = lambda n: [f"v{rng.randrange(90000)}" for _ in range(n)]
+    shared = [some(50) for _ in range(30)]
+    texts = {}
+    for i in range(90):
+        words = some(rng.randrange(90)) + shared[i % 30] + some(rng.randrange(90))
+        texts[i] = "".join(w + rng.choice("    \n" if i % 2 else " ") for w in words)
+    loop = " ".join(some(7) * 3000)
+    texts |= {200: " ".join(some(400)), 201: None, 202: "", 203: " ".join(shared[0][:37]), 204: loop, 205: "x " + loop, 206: " ".join(some(9) * 500)}
+    rows = [(k, t, 1) for k, t in texts.items()] + [(200, texts[200], 2), (None, None, 3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, word int")
+    none = spark.createDataFrame([], "doc_id long, line int")
+    got = paragraph_dedup.repeated_passages(df, none).collect()
+    for r in got:
+        run = " ".join(texts[r.doc_id].split()[r.word : r.word + r.n_words])
+        assert run in " ".join(texts[r.first_doc_id].split()) and r.removed == (r.doc_id != r.first_doc_id)
+        assert texts[r.doc_id].split("\n")[r.line].split()[0] in texts[r.doc_id].split()[: r.word + 1]
+    pairs = {(r.doc_id, r.first_doc_id) for r in got}
+    assert {(i, i % 30) for i in range(90)} | {(204, 204), (205, 204)} <= pairs and {d for d, _ in pairs} == {*range(90), 204, 205}
+    cut = spark.createDataFrame([(i, line) for i in range(1, 90) for line in range(200)], "doc_id long, line int")
+    assert {r.doc_id for r in paragraph_dedup.repeated_passages(df, cut).collect()} == {204, 205}
+    assert paragraph_dedup.repeated_passages(df.limit(0), none).count() == 0
+
+
 def brute_lines(texts):
     seen, out = set(), {}
     for k, text in sorted(texts.items()):
