@@ -137,7 +137,9 @@ def repeated_passages(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id
     places = stored(_passages(docs, doc_id, text, repeated).join(cut, ["doc", "line"], "left_anti"), "passages")
     doc = F.struct("doc")
     groups = places.groupBy("hash").agg(F.min(doc).alias("first"), F.max(doc).alias("last")).where("first != last")
-    found = places.join(groups.select("hash", "first"), "hash").select("doc", "line", "word", "first")
+    # Written first, so that Spark can broadcast it, or split the places of a very frequent passage over tasks.
+    groups = stored(groups.select("hash", "first"), "passage-groups")
+    found = places.join(groups, "hash").select("doc", "line", "word", "first")
     near = Window.partitionBy("doc", "first").orderBy("word")
     new = F.coalesce(F.col("word") > F.lag("word").over(near) + PASSAGE, F.lit(True))
     found = found.withColumn("new", new.cast("int")).withColumn("run", F.sum("new").over(near))
