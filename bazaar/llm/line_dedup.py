@@ -1,20 +1,21 @@
 """Removes blocks of lines that stand elsewhere in the corpus too.
 
-A text's lines are cut into chunks where a rolling hash over the last two
-lines says so, after two lines at least and about four on average.  The
-boundaries depend on content alone: an inserted line moves those near it, and
-the next ones fall where they fell before, so shared blocks give equal chunks
-wherever they stand.
-
-1. One pass counts chunk hashes.  Those found twice become a bitmap of fixed
-   size.
-2. A second pass sends on only the chunks whose bit is set, with their text.
-3. Grouping and joining on that text compares the bytes.  Of equal chunks the
-   first, by document id and line, stays.
-
-Defined results: null texts stay null; chunks with fewer than two lines that
-hold words are left alone; rows that repeat a document id and its text are
-one document.
+A block is two or more neighbouring lines with words, and the blank lines
+between them.  Every two such neighbours are compared, so a shared block is
+found from its first line to its last, whatever stands around it.
+
+1. One pass counts the hashes of all pairs of neighbours.  Those found twice
+   become a bitmap of fixed size.
+2. A second pass sends on only the pairs whose bit is set, with their text.
+3. Grouping and joining on that text compares the bytes.  Of equal pairs the
+   first, by document id and line, stays; the lines of the others go.
+
+So every line that goes still stands in an earlier place that stays.
+
+Defined results: null texts stay null; a single line that stands elsewhere
+between other neighbours is left alone; blank lines at a text's start or end go
+with the line next to them; rows that repeat a document id and its text are one
+document.
 """
 
 from __future__ import annotations
@@ -31,26 +32,19 @@ from bazaar.llm.hash_filter import hash_filter, may_hold
 from bazaar.llm.lines import without_lines
 from bazaar.llm.storage import stored
 
-_MASK = (1 << 64) - 1
-_TURN = 0x9E3779B97F4A7C15
 
+def pairs(text: str) -> Iterator[tuple[int, int, str]]:
+    """(first line, number of lines, text) of every two neighbouring lines with words."""
+    lines = text.split("\n")
+    worded = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    for a, b in zip(worded, worded[1:]):
+        first = 0 if a == worded[0] else a
+        stop = len(lines) if b == worded[-1] else b + 1
+        yield first, stop - first, "\n".join(lines[a : b + 1])
 
-def chunks(text: str, average: int = 4) -> Iterator[tuple[int, list[str]]]:
-    """(first line, lines) of each chunk of at least two lines, two of them with words."""
-    lines, start, before = text.split("\n"), 0, 0
-    for i, line in enumerate(lines):
-        own = xxhash.xxh3_64_intdigest(line)
-        rolled = ((before * _TURN + own) & _MASK) * _TURN & _MASK
-        before = own
-        if i > start and (rolled >> 32) % (average - 1) == 0 or i == len(lines) - 1:
-            chunk = lines[start : i + 1]
-            if sum(not x.isspace() and x != "" for x in chunk) > 1:
-                yield start, chunk
-            start = i + 1
 
-
-def _chunk_rows(df: DataFrame, key: str, text: str, repeated=None) -> DataFrame:
-    """The hash of every chunk; given the filter ``repeated``, only possible repeats, with their place and text."""
+def _pair_rows(df: DataFrame, key: str, text: str, repeated=None) -> DataFrame:
+    """The hash of every pair; given the filter ``repeated``, only possible repeats, with their place and text."""
     kind = df.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,11 +52,11 @@ def _chunk_rows(df: DataFrame, key: str, text: str, repeated=None) -> DataFrame:
             for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 rows, firsts, counts, texts = [], [], [], []
                 for row, value in enumerate(part.column(1)):
-                    for first, chunk in chunks(value.as_py() or ""):
+                    for first, n, pair in pairs(value.as_py() or ""):
                         rows.append(row)
                         firsts.append(first)
-                        counts.append(len(chunk))
-                        texts.append("\n".join(chunk))
+                        counts.append(n)
+                        texts.append(pair)
                 hashes = np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64)
                 if repeated is None:
                     yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["hash"])
@@ -70,21 +64,25 @@ def _chunk_rows(df: DataFrame, key: str, text: str, repeated=None) -> DataFrame:
                 passed = pa.array(np.flatnonzero(may_hold(repeated.value, hashes)))
                 places = [pa.array(hashes.view(np.int64)), pa.array(firsts, pa.int32()), pa.array(counts, pa.int32()), pa.array(texts, pa.string())]
                 columns = [part.column(0).take(pa.array(rows, pa.int64()).take(passed)), *(c.take(passed) for c in places)]
-                yield pa.RecordBatch.from_arrays(columns, names=[key, "hash", "first", "n", "chunk"])
+                yield pa.RecordBatch.from_arrays(columns, names=[key, "hash", "first", "n", "pair"])
 
-    return df.select(key, text).mapInArrow(run, "hash bigint" if repeated is None else f"`{key}` {kind}, hash bigint, first int, n int, chunk string")
+    return df.select(key, text).mapInArrow(run, "hash bigint" if repeated is None else f"`{key}` {kind}, hash bigint, first int, n int, pair string")
 
 
-def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, first, n): the line ranges to remove, all but the first place of each repeated chunk."""
-    counts = _chunk_rows(docs, doc_id, text).groupBy("hash").count().where("count > 1")
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, first, n): the line ranges to remove, all but the first place of each repeated pair."""
+    counts = _pair_rows(docs, doc_id, text).groupBy("hash").count().where("count > 1")
     repeated = docs.sparkSession.sparkContext.broadcast(hash_filter(counts, "hash"))
-    found = stored(_chunk_rows(docs, doc_id, text, repeated), "line-chunks")
-    place = F.struct(doc_id, "first")
-    kept = found.groupBy("hash", "chunk").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
-    return found.join(kept, ["hash", "chunk"]).where(place != F.col("kept")).select(doc_id, "first", "n")
+    found = stored(_pair_rows(docs, doc_id, text, repeated), "line-pairs")
+    place = F.struct(F.col(doc_id).alias("doc"), "first", "n")
+    kept = found.groupBy("hash", "pair").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
+    again = found.join(kept, ["hash", "pair"]).where(place != F.col("kept"))
+    # In a run of equal lines the second pair starts with the last line of the first, which stays whole.
+    shared = (F.col("kept.doc") == F.col(doc_id)) & (F.col("kept.first") + F.col("kept.n") == F.col("first") + 1)
+    shared = F.when(shared, 1).otherwise(0)
+    return again.select(doc_id, (F.col("first") + shared).alias("first"), (F.col("n") - shared).alias("n"))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every repeated chunk cut from ``text`` but its first place."""
-    return without_lines(docs, repeated_chunks(docs, doc_id, text), doc_id, text)
+    """``docs`` with every repeated block of lines cut from ``text`` but its first place."""
+    return without_lines(docs, repeated_lines(docs, doc_id, text), doc_id, text)

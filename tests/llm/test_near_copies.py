@@ -122,18 +122,39 @@ def test_passages_inside_other_paragraphs(spark):
 
 
 def brute_lines(texts):
-    seen, out = set(), {}
+    """Every two neighbouring lines with words, looked up among all earlier ones."""
+    seen, out = {}, {}
     for k, text in sorted(texts.items()):
         lines = (text or "").split("\n")
+        worded = [i for i, x in enumerate(lines) if x.strip()]
         gone = set()
-        for first, chunk in line_dedup.chunks(text or ""):
-            if tuple(chunk) in seen:
-                gone.update(range(first, first + len(chunk)))
-            seen.add(tuple(chunk))
+        for a, b in zip(worded, worded[1:]):
+            doc, last = seen.setdefault(tuple(lines[a : b + 1]), (k, b))
+            if (doc, last) != (k, b):
+                gone.update(range(a + 1 if (doc, last) == (k, a) else a, b + 1))
+        if worded and worded[0] in gone:
+            gone.update(range(worded[0]))
+        if worded and worded[-1] in gone:
+            gone.update(range(worded[-1], len(lines)))
         out[k] = text if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return out
 
 
+def test_short_shared_blocks(spark):
+    own = lambda i: f"own line {i} of some words"
+    texts, want = {}, {}
+    for i in range(60):
+        block = [f"shared {i} {j}" for j in range(2 + i % 4)]
+        block[1:1] = [""] * (i % 3)
+        texts[i] = "\n".join([own(4 * i), *block, own(4 * i + 1)])
+        texts[100 + i] = "\n".join([own(4 * i + 2), *block, own(4 * i + 3)])
+        want |= {i: texts[i], 100 + i: own(4 * i + 2) + "\n" + own(4 * i + 3)}
+    texts |= {300: "same\nsame\nsame\nsame", 301: "\nsame\nsame\n\n"}
+    want |= {300: "same\nsame", 301: ""}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()} == want == brute_lines(texts)
+
+
 def test_lines(spark):
     rng = random.Random(5)
     lines = [f"line {i} of some words" for i in range(400)]
@@ -143,7 +164,7 @@ def test_lines(spark):
     df = spark.createDataFrame([(k, t, 3) for k, t in texts.items()], "doc_id long, text string, first int")
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
     assert got == brute_lines(texts)
-    assert got[54] == "" and len(got[55].split("\n")) < 12  # an inserted line moves only the boundaries near it
+    assert got[54] == "" and len(got[55].split("\n")) < 12
 
 
 def test_whole_tables(spark, tables_root):
