@@ -1,8 +1,9 @@
 """Extracts the main text of web pages, agreeing on where it stands for each host.
 
-1. Every page names the container that holds most of its running text: from the
-   page's root it follows the child with the largest share, text in links not
-   counted, as long as that child holds most of the text.
+1. Every page names the container that holds its article: from the page's root
+   it follows the child with most of the running text, text in links not
+   counted, as long as nothing that reads like article text stays behind.  An
+   article element is never divided.
 2. Pages of a host vote with the container's path of tags and classes, digits
    made alike, so ``post-17`` and ``post-18`` are one path.  The most frequent
    path wins, the longer texts deciding a tie.
@@ -13,7 +14,9 @@
 
 Parts that are never article text are left out by tag, class, id or role:
 menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
-styles and reader comments.
+styles and reader comments.  A class or id counts as a whole: ``sidebar-left``
+names a sidebar, ``has-sidebar`` does not.  An element that holds the page's
+article or most of its text is kept whatever it is called.
 
 Defined results: null or empty pages have no text; broken markup is read as
 far as it makes sense; a page without a host votes with the others without one.
@@ -24,6 +27,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -55,39 +59,98 @@ _SELF_CLOSING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("
 _LEFT_OUT = frozenset("aside button dialog footer form head menu nav object select svg template".split()) | _RAW
 #: Words in a class, id or role that mark a part as no article text.
 _LEFT_OUT_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer "
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo recommended related replies "
     "respond share sharing sidebar skip social sponsor sponsored subscribe toolbar widget widgets".split()
 )
-
+#: Words that may stand beside those in a name without changing what it names.
+_PLACE_WORDS = frozenset(
+    "area bar block bottom box buttons container global inner left links list main outer page panel posts primary right secondary section "
+    "site top wrap wrapper".split()
+)
+_COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+_HEADINGS = frozenset(("h1", "h2", "h3"))
+#: Characters outside links from which a block reads like article text.
+SENTENCE = 25
 
 #: Characters of a container's path beyond which its hash stands for it.
 LONGEST_PATH = 2000
 
 
 class Block(NamedTuple):
-    """A block's text, the container it stands in, and how many of its characters are not in links."""
+    """A block's text, the container it stands in, how many of its characters are not in links, and what it is."""
 
     text: str
     container: int
     running: int
+    telling: bool  # reads like article text
+    heading: bool
+
+
+class Container(NamedTuple):
+    """An element that may hold the article; ``path`` is None in parts that are left out."""
+
+    path: str | None
+    parent: int
+    article: bool
+
+
+class Part:
+    """An element that its tag or name marks as no article text."""
 
+    def __init__(self, parent: int, comments: bool) -> None:
+        self.parent, self.comments = parent, comments
+        self.running, self.article = 0, False
 
-def read(page: str) -> tuple[list[Block], list[tuple[str, int]]]:
-    """The page's blocks in order, and its containers as (path, parent); container 0 is the page itself."""
+
+@lru_cache(1 << 14)
+def named_parts(names: str) -> frozenset[str]:
+    """The words for parts that are no article text among whole class names, ids and roles."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        words = set(_WORD.findall(name))
+        named = words & (_LEFT_OUT_WORDS | {"header"})
+        if words <= named | _PLACE_WORDS:
+            found |= named
+    return frozenset(found)
+
+
+def left_out(parts: list[Part], standing: bool) -> list[bool]:
+    """Which parts to leave out; part 0 is the rest of the page, ``standing`` whether an article's text is there."""
+    for part in reversed(parts[1:]):  # children come after their parents
+        if not part.comments:
+            parts[part.parent].running += part.running
+            parts[part.parent].article |= part.article
+    gone = [False]
+    for part in parts[1:]:
+        most = 2 * part.running > parts[0].running
+        needed = part.article and most or (part.article or most) and not standing
+        gone.append(gone[part.parent] or part.comments or not needed)
+    return gone
+
+
+def read(page: str) -> tuple[list[Block], list[Container]]:
+    """The page's blocks in order, and its containers; container 0 is the page itself."""
     blocks: list[Block] = []
-    containers = [("", -1)]
-    # An open element: tag, path, container, whether it is left out, a link, part of the article.
-    stack = [("", "", 0, False, False, False)]
+    containers = [Container("", -1, False)]
+    parts, block_parts, container_parts, standing = [Part(-1, False)], [], [0], False
+    # An open element: tag, path, container, whether it is left out for certain, a link, in an article; its part and its block's tag.
+    stack = [("", "", 0, False, False, False, 0, "")]
     opened: Counter[str] = Counter()
     pieces: list[str] = []
     running = at = 0
 
     def flush() -> None:
-        nonlocal running
+        nonlocal running, standing
         if pieces:
             if text := " ".join("".join(pieces).split()):
-                blocks.append(Block(text, stack[-1][2], running))
+                _, _, container, _, _, article, part, kind = stack[-1]
+                own = 2 * running > len(text)
+                telling = own and (running >= SENTENCE or kind == "h1")
+                blocks.append(Block(text, container, running, telling, own and kind in _HEADINGS))
+                block_parts.append(part)
+                parts[part].running += running
+                standing = standing or (article and telling and not part)
             pieces.clear()
             running = 0
 
@@ -137,39 +200,59 @@ def read(page: str) -> tuple[list[Block], list[tuple[str, int]]]:
             continue
         if m[3].endswith("/") and tag not in _BLOCK:
             continue
-        _, path, container, out, link, article = stack[-1]
-        classes = ""
+        _, path, container, out, link, article, part, kind = stack[-1]
+        classes, named, marked = "", frozenset(), tag in _LEFT_OUT or (tag == "header" and not article)
         if m[3]:
             marks = {k.lower(): a or b or c for k, a, b, c in _MARKS.findall(m[3])}
             classes = "".join("." + c for c in _DIGITS.sub("#", marks.get("class", "")).split())
             if tag not in ("html", "body", "article", "main"):
-                words = set(_WORD.findall(" ".join(marks.values()).lower()))
-                out = out or not words.isdisjoint(_LEFT_OUT_WORDS) or (not article and "header" in words)
-            out = out or bool(_HIDDEN.search(m[3]))
-        out = out or tag in _LEFT_OUT or (tag == "header" and not article)
+                named = named_parts(" ".join(marks.values()))
+                marked = marked or bool(named - {"header"} if article else named)
+            marked = marked or bool(_HIDDEN.search(m[3]))
+        if marked and not out:
+            if tag in _BLOCK and tag != "head":
+                parts.append(Part(part, not named.isdisjoint(_COMMENT_WORDS)))
+                part = len(parts) - 1
+            else:
+                out = True
+        if tag in ("article", "main"):
+            parts[part].article = True
         path = f"{path}/{tag}{classes}"
         if len(path) > LONGEST_PATH:
             path = xxhash.xxh3_128_hexdigest(path)  # still the same for the same place
         if tag in _CONTAINER and not out:
-            containers.append((path, container))
+            containers.append(Container(path, container, tag == "article"))
+            container_parts.append(part)
             container = len(containers) - 1
         opened[tag] += 1
-        stack.append((tag, path, container, out, link or tag == "a", article or tag in ("article", "main")))
+        kind = tag if tag in _BLOCK else kind
+        stack.append((tag, path, container, out, link or tag == "a", article or tag in ("article", "main"), part, kind))
     say(page[at:])
     flush()
+    if len(parts) > 1:
+        gone = left_out(parts, standing)
+        blocks = [b for b, part in zip(blocks, block_parts) if not gone[part]]
+        containers = [c._replace(path=None) if gone[part] else c for c, part in zip(containers, container_parts)]
     return blocks, containers
 
 
-def best_container(blocks: list[Block], containers: list[tuple[str, int]], share: float = 0.6) -> tuple[int, int]:
-    """The innermost container with most of the running text, and how much it holds."""
-    held = [0] * len(containers)
+def best_container(blocks: list[Block], containers: list[Container], share: float = 0.6) -> tuple[int, int]:
+    """The innermost container with most of the running text and all that reads like the article, and how much it holds."""
+    held, telling = [0] * len(containers), [0] * len(containers)
+    headed = {b.container for b in blocks if b.heading}
     for b in blocks:
         held[b.container] += b.running
+        telling[b.container] += b.telling
     for i in range(len(containers) - 1, 0, -1):
-        held[containers[i][1]] += held[i]
+        held[containers[i].parent] += held[i]
+        telling[containers[i].parent] += telling[i]
     best = 0
     for i in range(1, len(containers)):  # children come after their parents
-        if containers[i][1] == best and held[i] > 0 and held[i] >= share * held[0]:
+        if containers[best].article or best in headed:
+            break
+        # An article element is the whole article, whatever reads like one beside it.
+        whole = telling[i] == telling[best] or containers[i].article
+        if containers[i].parent == best and held[i] > 0 and held[i] >= share * held[0] and whole:
             best = i
     return best, held[best]
 
@@ -177,11 +260,11 @@ def best_container(blocks: list[Block], containers: list[tuple[str, int]], share
 def text_under(path: str | None, page: str) -> str:
     """The text under ``path``, or in the page's best container where there is no such path; one line a block."""
     blocks, containers = read(page)
-    inside = [path is not None and p == path for p, _ in containers]
+    inside = [path is not None and c.path == path for c in containers]
     if not any(inside):
         inside[best_container(blocks, containers)[0]] = True
     for i in range(1, len(containers)):
-        inside[i] = inside[i] or inside[containers[i][1]]
+        inside[i] = inside[i] or inside[containers[i].parent]
     return "\n".join(b.text for b in blocks if inside[b.container])
 
 
@@ -194,7 +277,7 @@ def winning_paths(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
             for page in batch.column(1):
                 blocks, containers = read(page.as_py() or "")
                 best, chars = best_container(blocks, containers)
-                paths.append(containers[best][0] if chars else None)
+                paths.append(containers[best].path if chars else None)
                 held.append(chars)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string()), pa.array(held, pa.int64())], names=["host", "path", "chars"])
 

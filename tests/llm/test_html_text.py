@@ -23,6 +23,29 @@ def test_blocks():
     assert html_text.text_under(None, "<div>" * 3000 + "deep" + "<b " * 3000).startswith("deep")
 
 
+def test_articles_in_parts_stay_whole():
+    short, long = "<p>" + "first part of it " * 20 + "</p>", "<p>" + "second part of it " * 32 + "</p>"
+    both = [("first part of it " * 20).strip(), ("second part of it " * 32).strip()]
+    side = "<div class='sidebar-left'><p>" + "beside the article " * 5 + "</p></div>"
+    for tag in ("section", "div"):
+        parts = f"<{tag}>{short}</{tag}><{tag}>{long}</{tag}>"
+        for page in (f"<article>{parts}</article>", f"<main>{parts}</main>", f"<div class='post'>{parts}</div>"):
+            assert html_text.text_under(None, f"<body>{side}{page}</body>").split("\n") == both
+    for title in ("<h1>Title</h1>", "<h2>Title</h2>", "<div><h1>Title</h1></div>"):
+        for tag in ("article", "main", "div"):
+            page = f"<body>{side}<{tag}>{title}<div>{long}</div></{tag}></body>"
+            assert html_text.text_under(None, page).split("\n") == ["Title", both[1]]
+
+
+def test_names_that_only_mention_a_part():
+    text, side = "words of the article " * 20, "<div class='widget-area'><p>beside the article</p></div>"
+    for name in ("content has-sidebar", "site no-sidebar", "elementor-widget elementor-widget-theme-post-content", "sidebar", "widget"):
+        for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+            page = f"<body><div class='{name}'>{inner}{side}</div><div id='comments'><article><p>{text * 3}</p></article></div></body>"
+            assert html_text.text_under(None, page) == text.strip(), page[:90]
+    assert html_text.text_under(None, f"<form class='widget'><p>{text}</p></form><div class='ad'>Buy</div>") == text.strip()
+
+
 def test_hosts_agree(spark):
     page = lambda article, side: f"<body><div class='side'>{side}</div><div class='main'><p>{article}</p></div></body>"
     rows = [(i, f"https://a.example/{i}", page("long article " * 40, "links"), "old") for i in range(4)]
