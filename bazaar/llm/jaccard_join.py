@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from bazaar.llm import near_sets
 
@@ -115,11 +116,12 @@ def tree_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80, words: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row; ``doc_id`` must be an integer.
+    """(doc_id, n_shingles, component_id) of every row; ``doc_id`` may be of any type with an order, integers become long.
 
     ``component_id`` is the smallest id that links of at least ``percent``
     similarity lead to, the row's own where it has none.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    own = F.col(doc_id).cast("long") if isinstance(docs.schema[doc_id].dataType, IntegralType) else F.col(doc_id)
+    texts = docs.select(own.alias("id"), F.col(text).alias("text"))
     found = near_sets.alike(texts, lambda sets: tree_links(sets, percent), words=words)
     return found.select(F.col("id").alias(doc_id), "n_shingles", F.col("component").alias("component_id"))
