@@ -113,14 +113,15 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_paragraph_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every paragraph that stands in several places of the documents, and every passage that several others share.
+    """Every paragraph and short-lined text that stands in several places of the documents, and every passage that several others share.
 
     ``removed`` is false for the place that stays.  ``word`` and ``n_words`` are null for whole paragraphs.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     paragraphs = stored(paragraph_dedup.repeated_paragraphs(docs), "repeated-paragraphs")
     passages = paragraph_dedup.repeated_passages(docs, paragraphs.where("removed"))
-    return paragraphs.unionByName(passages, allowMissingColumns=True)
+    texts = paragraph_dedup.repeated_texts(docs)
+    return paragraphs.unionByName(passages, allowMissingColumns=True).unionByName(texts, allowMissingColumns=True)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ class Words:
         h = np.full(len(self.hash), n, np.uint64)
         for j in range(n):
             h *= _GRAM
-            h[: len(h) - j] += self.hash[j:]
+            h[: max(0, len(h) - j)] += self.hash[j:]
         return mix(h)
 
     def shingles(self, n: int) -> list[np.ndarray]:

@@ -96,6 +96,16 @@ def test_paragraphs(spark):
     assert left == {i: cut(t) if 0 < i < 6 else t for i, t in enumerate(texts)}
 
 
+def test_short_texts_and_lines(spark, scratch):
+    texts = {1: "one two\nthree four\nfive", 2: "one two\nthree four\nfive", 3: "one two\nthree four", 4: "one two\nthree four"}
+    texts |= {5: "a line of six short words", 6: "x\na line of six short words\ny z", 7: None, 8: "", 9: "own words\nin this text alone"}
+    df = spark.createDataFrame([*texts.items(), (9, texts[9])], "doc_id long, text string")
+    df.write.parquet(os.path.join(scratch, "documents.parquet"))
+    got = queries.repeated_paragraph_places(spark, scratch).collect()
+    assert sorted((r.doc_id, r.line, r.n_words, r.first_doc_id, r.removed) for r in got if r.n_words) == [(1, 0, 5, 1, False), (2, 0, 5, 1, True)]
+    assert sorted((r.doc_id, r.line, r.first_doc_id, r.removed) for r in got if not r.n_words) == [(5, 0, 5, False), (6, 1, 5, True)]
+
+
 def test_passages_inside_other_paragraphs(spark):
     rng = random.Random(7)
     some = lambda n: [f"v{rng.randrange(90000)}" for _ in range(n)]
