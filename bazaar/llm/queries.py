@@ -17,8 +17,11 @@ from bazaar.llm import (
     paragraph_dedup,
     personal_data,
     quality,
+    resampling,
+    toxicity,
     url_filter,
 )
+from bazaar.llm.hash_filter import listed
 from bazaar.llm.storage import stored
 from bazaar.sources.tables import read_table
 
@@ -136,3 +139,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, found where the pages of its host agree that it stands."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from four fifths of the labelled ones; ``held_out`` marks those never learnt from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select(F.col("doc_id").alias("id"), "toxic")
+    labelled = listed(docs.select(F.col("doc_id").alias("id"), "text"), "id", labels).join(labels, "id")
+    scores = toxicity.with_score(docs, toxicity.fit(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_like_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those like the benchmark's texts more likely, and rank the drawn ones."""
+    return resampling.draw(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
