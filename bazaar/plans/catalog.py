@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bazaar.functions.text import bm25_hits, query_tokens, tokens
+from bazaar.functions.time import utc_day
 from bazaar.operators import analytics as A
 from bazaar.operators import categories as CAT
 from bazaar.operators import crawl as C
@@ -506,10 +507,6 @@ def crawl_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _utc_day(ts):
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_crawl_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and endpoint: responses, usable responses and the usable share."""
     cat = CAT.classify_category_responses(read_table(spark, tables_dir, "category_responses")).select(
@@ -519,7 +516,7 @@ def daily_crawl_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     det = C.classify_details(_details(spark, tables_dir)).select(
         F.lit("detail").alias("endpoint"), "fetched_at", F.col("reason").isNull().alias("ok"))
     rows = cat.unionByName(sea).unionByName(det)
-    g = rows.groupBy("endpoint", _utc_day(F.col("fetched_at")).alias("day")).agg(
+    g = rows.groupBy("endpoint", utc_day(F.col("fetched_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("ok"), 1)).alias("n_usable"))
     return g.withColumn("usable_share", F.col("n_usable").cast("double") / F.col("n_rows").cast("double"))
 

@@ -35,6 +35,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(jpath).isFile()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The ``name=value`` folders directly under ``path``, none where it doesn't exist (one metadata call)."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    if not path_exists(spark, path):
+        return []
+    found = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(jpath)
+    return sorted(f.getPath().getName() for f in found if f.isDirectory() and "=" in f.getPath().getName())
+
+
 # How much of a backlog one micro-batch takes unless a number of files is asked for.
 BATCH_BYTES = 100 * 2**30
 
