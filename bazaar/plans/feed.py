@@ -17,6 +17,7 @@ from bazaar.sources.text import read_text_lines
 from bazaar.sources.topics import publish, read_records, stream_records
 from bazaar.streaming import jobs as S
 from bazaar.streaming.sinks import read_batches
+from bazaar.streaming.totals import category_totals, read_category_totals
 
 DEFAULT_QUERY = "2001:df7:c600::/48"
 
@@ -261,9 +262,8 @@ def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_per_minute(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the per-minute stream over the record files at ``source`` until caught up; return all windows."""
-    path = os.path.join(out_dir, "records")
-    S.records_per_minute(stream_records(spark, source, max_files_per_trigger=max_files_per_trigger), path, checkpoint).awaitTermination()
-    return S.minute_counts(spark, path) if path_exists(spark, path) else R.per_minute_counts(read_records(spark, source))
+    S.records_per_minute(stream_records(spark, source, max_files_per_trigger=max_files_per_trigger), out_dir, checkpoint).awaitTermination()
+    return S.read_minutes(spark, out_dir)
 
 
 def records_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,3 +282,13 @@ def item_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     if path_exists(spark, table):  # else nothing readable arrived
         return spark.read.parquet(table).select(*S.ITEM_TOPIC_COLUMNS)
     return spark.createDataFrame([], S.type_item_records(_records(spark, tables_dir).limit(0)).select(*S.ITEM_TOPIC_COLUMNS).schema)
+
+
+def stream_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep item counts, units, revenue and engagement per category while item messages arrive; return the totals after all of them."""
+    out = run_dir(spark, "category_totals")
+    totals, quarantine, checkpoint = (os.path.join(out, x) for x in ("totals", "quarantine", "checkpoint"))
+    source = stream_records(spark, table_path(tables_dir, "topic_records"))
+    for query in category_totals(source, totals, quarantine, checkpoint):
+        query.awaitTermination()
+    return read_category_totals(spark, totals)

@@ -193,6 +193,22 @@ def test_per_minute_over_several_batches_equals_batch(spark, scratch):
     assert got.count() == 4
 
 
+def test_windows_can_be_read_after_every_batch(spark, scratch):
+    from bazaar.plans.feed import count_per_minute
+
+    src, out, ck = (os.path.join(scratch, x) for x in ("topic", "out", "ck"))
+    minute = lambda d: T + dt.timedelta(days=d)
+    count = lambda: sorted(tuple(r)[1:] for r in count_per_minute(spark, src, out, ck).collect())
+    _write_slice(spark, [(b"a", b"1", "t", 0, 1, T, 0), (b"b", b"1", "t", 0, 2, minute(9), 0)], os.path.join(src, "slice=1"))
+    assert count() == [(T, 1, 1, 0), (minute(9), 1, 1, 0)]
+    # Nine days behind, the first window gets a known key again and a new one; a copy changes nothing.
+    late = [(b"a", None, "t", 0, 3, T, 0), (b"c", b"1", "t", 0, 4, T, 0), (b"b", b"1", "t", 0, 2, minute(9), 0)]
+    _write_slice(spark, late, os.path.join(src, "slice=2"))
+    assert count() == [(T, 3, 2, 1), (minute(9), 1, 1, 0)]
+    changed = spark.read.parquet(os.path.join(out, "windows")).groupBy("batch").count().orderBy("batch").collect()
+    assert [r["count"] for r in changed] == [2, 1]
+
+
 def test_item_topic_lands_each_record_once_across_batches(spark, scratch):
     good = b'{"itemid": 1, "shopid": 2, "topic": 3}'
     bad = b'{"itemid": 1, "shopid"'
