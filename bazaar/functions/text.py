@@ -3,10 +3,7 @@
 A token is a maximal run of letters, combining marks and digits of the
 lower-cased text (``[\\p{L}\\p{M}\\p{N}]+``).  Where a query asks for it the
 text is first put in Unicode NFC form, so composed and decomposed accents
-give the same tokens.  Spark has no built-in Unicode normalisation, so NFC is
-one Arrow-batched pandas UDF applied to the field being searched (in
-batches of rows, never row by row); everything else is built-in array and
-aggregate expressions.
+give the same tokens.  Everything runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -14,12 +11,9 @@ from __future__ import annotations
 import math
 import unicodedata
 
-import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from bazaar.plans.workspace import run_dir
 
@@ -31,10 +25,14 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 
-@pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (NULL stays NULL)."""
-    return s.str.normalize("NFC")
+def nfc(text: Column) -> Column:
+    """Unicode NFC form of a text (NULL stays NULL).
+
+    Spark has no function for it, but comes with the ICU library, which has.
+    ASCII text is in that form already.
+    """
+    composed = F.try_reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(F.octet_length(text) == F.char_length(text), text).otherwise(composed)
 
 
 def tokens(text: Column, normalize: bool = False) -> Column:

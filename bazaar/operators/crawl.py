@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.json import is_object, json_long, vtype, with_parsed
+from bazaar.functions.json import is_object, json_long, json_text, vtype, with_parsed
+from bazaar.plans.workspace import saved
 
 ITEM_RATING_TYPE = "struct<rating_star:double,rating_count:array<bigint>>"
 SHOP_VOUCHERS_TYPE = (
@@ -162,10 +163,6 @@ def detail_outcomes(details: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many contested fetches are sent to every task (three numbers each, some 50 MB).
-BROADCAST_FETCHES = 1_000_000
-
-
 def hashed(rows: DataFrame) -> DataFrame:
     """``rows`` with ``body_hash`` in place of the body."""
     return rows.withColumn("body_hash", F.xxhash64("body")).drop("body")
@@ -204,15 +201,14 @@ def latest_per_key(details: DataFrame, keys: list[str], fields: list[str], read=
 
 def settle_ties(picked: DataFrame, details: DataFrame, keys: list[str], fields: list[str], read=usable_details) -> DataFrame:
     """The ``fields`` per key of ``newest_per_key`` rows, the contested ones decided by the greatest body in ``details``."""
-    picked = picked.checkpoint()
+    picked = saved(picked, "latest-rows")
     settled = picked.filter(~F.col("contested")).select(*keys, "best.*")
     items = ["itemid", "shopid"]
     fetches = picked.filter("contested").select(*[F.col(c).alias(f"tied_{c}") for c in items], F.col("at").alias("tied_fetched_at"))
-    n = fetches.count()
-    if n == 0:
+    if fetches.isEmpty():
         return settled
     same = [F.col(c).eqNullSafe(F.col(f"tied_{c}")) for c in [*items, "fetched_at"]]
-    again = details.join(F.broadcast(fetches) if n <= BROADCAST_FETCHES else fetches, same, "left_semi")
+    again = details.join(fetches, same, "left_semi")
     best = F.max_by(F.struct(*fields), F.struct("fetched_at", "body")).alias("best")
     return settled.unionByName(read(again).groupBy(*keys).agg(best).select(*keys, "best.*"))
 
@@ -242,17 +238,33 @@ def latest_descriptions(details: DataFrame) -> DataFrame:
     return latest_per_key(details, ["itemid", "shopid"], ["name", "description"], _described)
 
 
-def latest_usable_details(details: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """Per request (itemid, shopid): the usable row with the latest fetched_at, ties to the greatest body.
+def latest_usable_details(details: DataFrame, fields: list[str] | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """Per request (itemid, shopid): ``fields`` (by default all) of the usable row with the latest fetched_at, ties to the greatest body.
 
-    ``rows`` are the usable rows of ``detail_outcomes``, where a job has them already.
+    Only these fields are taken from the bodies, shuffled and written.  ``rows``
+    are the usable rows of ``detail_outcomes``, where a job has them already.
     """
-    return latest_per_key(details, ["itemid", "shopid"], DETAIL_FIELDS + ["fetched_at"], rows=rows)
+    return latest_per_key(details, ["itemid", "shopid"], fields or [*DETAIL_FIELDS, "fetched_at"], rows=rows)
+
+
+DOCUMENT_FIELDS = ["name", "price", "historical_sold", "shop_location", "description"]
+
+
+def latest_documents(details: DataFrame) -> DataFrame:
+    """Per request (itemid, shopid): what a search document says about an item, from its latest usable detail."""
+
+    def read(rows: DataFrame) -> DataFrame:
+        classified = classify_details(rows).filter(F.col("reason").isNull())
+        typed = [*typed_detail_fields(F.col("doc")), json_text(F.col("doc"), "$.data.description").alias("description")]
+        return classified.select("itemid", "shopid", "fetched_at", "body", *typed).select("itemid", "shopid", "fetched_at", "body", *DOCUMENT_FIELDS)
+
+    return latest_per_key(details, ["itemid", "shopid"], DOCUMENT_FIELDS, read)
 
 
 def items_from(keys: DataFrame, latest: DataFrame) -> DataFrame:
-    """The item table: one row per distinct (topic, itemid, shopid) that has a usable detail."""
-    return listed_topics(keys).join(latest, ["itemid", "shopid"], "inner").select(*ITEM_COLUMNS)
+    """The item table, with the fields in ``latest``: one row per distinct (topic, itemid, shopid) that has a usable detail."""
+    found = listed_topics(keys).join(latest, ["itemid", "shopid"], "inner")
+    return found.select(*[c for c in ITEM_COLUMNS if c in found.columns])
 
 
 def items_by_key(keys: DataFrame, latest: DataFrame) -> DataFrame:

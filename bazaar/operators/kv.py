@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.json import is_object, vtype, with_parsed
+from bazaar.functions.text import nfc
 
 KV_TOPIC = "kv-lines"
 
@@ -191,3 +192,18 @@ def decode_kv_documents(docs: DataFrame) -> DataFrame:
     key = F.when(good, F.coalesce(F.variant_get("doc", "$.k", "string"), F.lit("")))
     val = F.when(good, F.coalesce(F.variant_get("doc", "$.v", "string"), F.lit("")))
     return d.select("_index", "_id", key.alias("key"), val.alias("val"), "reason", "_source")
+
+
+def networks_by_place(pairs: DataFrame) -> DataFrame:
+    """(place, level, n_networks): different keys per place, for every level that the values name.
+
+    A value lists places from the narrowest to the widest, separated by
+    commas; each of its endings is a place.  Keys are compared trimmed and in
+    lower case.  Repeats collapse in each task, then once per key and place,
+    so one shuffle counts all levels, however deep the lists are.
+    """
+    names = F.filter(F.transform(F.split(nfc(F.col("val")), ","), lambda n: F.trim(n)), lambda n: n != "")
+    lines = pairs.select(F.lower(F.trim("key")).alias("network"), names.alias("names")).where("network != ''").distinct()
+    endings = F.transform(F.sequence(F.lit(1), F.size("names")), lambda i: F.struct(F.array_join(F.slice("names", i, F.size("names")), ",").alias("place"), (F.size("names") - i + 1).alias("level")))
+    places = lines.where(F.size("names") > 0).select("network", F.explode(endings).alias("p")).select("network", "p.*").distinct()
+    return places.groupBy("place", "level").agg(F.count("*").alias("n_networks"))

@@ -14,9 +14,13 @@ from bazaar.functions.time import utc_day
 from bazaar.operators import analytics as A
 from bazaar.operators import categories as CAT
 from bazaar.operators import crawl as C
+from bazaar.operators.asof import latest_before
+from bazaar.operators.audit import unequal_buckets
+from bazaar.operators.offers import cheaper_offers
 from bazaar.operators.search import top_hits
 from bazaar.plans.categories import category_tree
-from bazaar.plans.workspace import run_dir, shared_root, split_outcomes
+from bazaar.plans.item_index import latest_messages
+from bazaar.plans.workspace import run_dir, saved, shared_root, split_outcomes
 from bazaar.sources import csv as csvio
 from bazaar.sources.tables import read_table
 from bazaar.sources.topics import publish, read_records
@@ -352,8 +356,8 @@ def _details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "detail_responses")
 
 
-def _items(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
-    """The item table: one row per (topic, itemid, shopid) with a usable detail.
+def _items(spark: SparkSession, tables_dir: str, *fields: str, items_table: str | None = None) -> DataFrame:
+    """The item table with the given fields, or all: one row per (topic, itemid, shopid) with a usable detail.
 
     Built from the responses, or read from ``items_table`` when a job has
     already written it (``items_from_details``), so many reports need not
@@ -361,14 +365,14 @@ def _items(spark: SparkSession, tables_dir: str, items_table: str | None = None)
     """
     if items_table:
         return read_item_table(spark, items_table)
-    return C.items_from(_keys(spark, tables_dir), C.latest_usable_details(_details(spark, tables_dir)))
+    return C.items_from(_keys(spark, tables_dir), C.latest_usable_details(_details(spark, tables_dir), [*fields]))
 
 
-def _items_one(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
+def _items_one(spark: SparkSession, tables_dir: str, *fields: str, items_table: str | None = None) -> DataFrame:
     """The item table reduced to one row per (itemid, shopid); every copy carries the same detail fields."""
     if items_table:
         return read_item_table(spark, items_table).drop("topic").dropDuplicates(["itemid", "shopid"])
-    return C.items_by_key(_keys(spark, tables_dir), C.latest_usable_details(_details(spark, tables_dir)))
+    return C.items_by_key(_keys(spark, tables_dir), C.latest_usable_details(_details(spark, tables_dir), [*fields]))
 
 
 # ------------------------------------------------------------------ crawl jobs
@@ -392,7 +396,7 @@ def items_from_details(spark: SparkSession, tables_dir: str, out_dir: str | None
     details = _details(spark, tables_dir)
     usable = split_outcomes(C.detail_outcomes(details), os.path.join(out, f"details-{uuid.uuid4().hex[:12]}"))
     table = os.path.join(out, "items")
-    write_item_table(C.items_from(_keys(spark, tables_dir), C.latest_usable_details(details, usable)), table)
+    write_item_table(C.items_from(_keys(spark, tables_dir), C.latest_usable_details(details, rows=usable)), table)
     return read_item_table(spark, table)
 
 
@@ -558,37 +562,37 @@ def upsert_item_snapshots(spark: SparkSession, tables_dir: str, cut: str = "2026
 
 def best_sellers(spark: SparkSession, tables_dir: str, k: int = 10, items_table: str | None = None) -> DataFrame:
     """Top k items by units sold per category."""
-    return A.best_sellers(_items(spark, tables_dir, items_table), k)
+    return A.best_sellers(_items(spark, tables_dir, "historical_sold", items_table=items_table), k)
 
 
 def top_revenue(spark: SparkSession, tables_dir: str, k: int = 10, items_table: str | None = None) -> DataFrame:
     """Top k items by estimated revenue per category, with the category total."""
-    return A.top_revenue(_items(spark, tables_dir, items_table), k)
+    return A.top_revenue(_items(spark, tables_dir, "price", "historical_sold", items_table=items_table), k)
 
 
 def top_discounts(spark: SparkSession, tables_dir: str, k: int = 10, items_table: str | None = None) -> DataFrame:
     """Top k items by discount rate per category."""
-    return A.top_discounts(_items(spark, tables_dir, items_table), k)
+    return A.top_discounts(_items(spark, tables_dir, "price", "price_before_discount", items_table=items_table), k)
 
 
 def product_ratings(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Star rating and number of ratings of every product."""
-    return A.product_ratings(_items_one(spark, tables_dir, items_table))
+    return A.product_ratings(_items_one(spark, tables_dir, "item_rating", items_table=items_table))
 
 
 def sales_by_location(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Units sold and products per shop location."""
-    return A.sales_by_location(_items_one(spark, tables_dir, items_table))
+    return A.sales_by_location(_items_one(spark, tables_dir, "shop_location", "historical_sold", items_table=items_table))
 
 
 def category_engagement(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Categories ranked by likes plus comments."""
-    return A.category_engagement(_items(spark, tables_dir, items_table))
+    return A.category_engagement(_items(spark, tables_dir, "liked_count", "cmt_count", items_table=items_table))
 
 
 def engagement_by_item_type(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Item types ranked by likes plus comments."""
-    return A.engagement_by_item_type(_items_one(spark, tables_dir, items_table))
+    return A.engagement_by_item_type(_items_one(spark, tables_dir, "item_type", "liked_count", "cmt_count", items_table=items_table))
 
 
 def shop_summary(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
@@ -597,38 +601,38 @@ def shop_summary(spark: SparkSession, tables_dir: str, items_table: str | None =
     Both inputs come from one item table (every copy of an item carries the
     same detail fields), so the responses are parsed once.
     """
-    items = _items(spark, tables_dir, items_table)
+    items = _items(spark, tables_dir, "price", "historical_sold", "item_rating", items_table=items_table)
     return A.shop_summary(items, items.drop("topic").dropDuplicates(["itemid", "shopid"]))
 
 
 def rating_histogram_by_category(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Ratings per star level within each category."""
-    return A.rating_histogram_by_category(_items(spark, tables_dir, items_table))
+    return A.rating_histogram_by_category(_items(spark, tables_dir, "item_rating", items_table=items_table))
 
 
 def shop_voucher_summary(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Vouchers each shop offers on its items' current details."""
-    return A.shop_voucher_summary(_items_one(spark, tables_dir, items_table))
+    return A.shop_voucher_summary(_items_one(spark, tables_dir, "shop_vouchers", "fetched_at", items_table=items_table))
 
 
 def sales_by_subcategory(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Units, products and revenue per second-level category."""
-    return A.sales_by_subcategory(_items_one(spark, tables_dir, items_table))
+    return A.sales_by_subcategory(_items_one(spark, tables_dir, "categories", "price", "historical_sold", items_table=items_table))
 
 
 def location_category_rollup(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Units by category and location with category subtotals and a grand total."""
-    return A.location_category_rollup(_items(spark, tables_dir, items_table))
+    return A.location_category_rollup(_items(spark, tables_dir, "shop_location", "historical_sold", items_table=items_table))
 
 
 def discount_consistency(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Products whose discount text disagrees with their prices."""
-    return A.discount_consistency(_items_one(spark, tables_dir, items_table))
+    return A.discount_consistency(_items_one(spark, tables_dir, "discount", "price", "price_before_discount", items_table=items_table))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile price per category."""
-    return A.price_quantiles(_items(spark, tables_dir, items_table))
+    return A.price_quantiles(_items(spark, tables_dir, "price", items_table=items_table))
 
 
 def approx_top_shops(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -639,24 +643,24 @@ def approx_top_shops(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 def item_name_search(spark: SparkSession, tables_dir: str, q: str = "wireless charger", k: int = 10, items_table: str | None = None) -> DataFrame:
     """The k products whose names best match ``q`` by BM25 (NFC, case-insensitive)."""
     qt = query_tokens(q, normalize=True)
-    items = _items_one(spark, tables_dir, items_table).select("itemid", "shopid", "name")
+    items = _items_one(spark, tables_dir, "name", items_table=items_table).select("itemid", "shopid", "name")
     hits = bm25_hits(items.withColumn("tok", tokens(F.col("name"), normalize=True)), {"tok": 1.0}, qt)
     return top_hits(hits, k, tie=("itemid", "shopid")).select("rank", "itemid", "shopid", "name", "score")
 
 
 def category_sales_rollup(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Items, units and revenue at every node of the category tree of the latest list."""
-    return A.category_sales_rollup(_items_one(spark, tables_dir, items_table), category_tree(spark, tables_dir))
+    return A.category_sales_rollup(_items_one(spark, tables_dir, "categories", "price", "historical_sold", items_table=items_table), category_tree(spark, tables_dir))
 
 
 def shop_price_dispersion(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Spread of each shop's current prices within each category, against the category median."""
-    return A.shop_price_dispersion(_items(spark, tables_dir, items_table))
+    return A.shop_price_dispersion(_items(spark, tables_dir, "price", items_table=items_table))
 
 
 def voucher_reach(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
     """Items, categories, units and revenue covered by each shop voucher."""
-    return A.voucher_reach(_items(spark, tables_dir, items_table))
+    return A.voucher_reach(_items(spark, tables_dir, "shop_vouchers", "price", "historical_sold", items_table=items_table))
 
 
 # Field weights of the product text search: a name match counts double.
@@ -680,3 +684,35 @@ def item_text_search(spark: SparkSession, tables_dir: str, q: str = "wireless ch
     )
     hits = bm25_hits(docs, TEXT_SEARCH_WEIGHTS, qt)
     return top_hits(hits, k, tie=("itemid", "shopid")).select("rank", "itemid", "shopid", "name", "score")
+
+
+def comparable_offers(spark: SparkSession, tables_dir: str, s: float = 0.5, items_table: str | None = None) -> DataFrame:
+    """For each product the cheapest one of another shop in its category whose name is similar by ``s``, if that is cheaper."""
+    return cheaper_offers(_items(spark, tables_dir, "name", "price", items_table=items_table), s)
+
+
+def catalog_topic_audit(spark: SparkSession, tables_dir: str, items_table: str | None = None) -> DataFrame:
+    """Items that the catalog topic lacks, that only it has, or that it has with another name, price or number sold."""
+    keys, fields = ["topic", "itemid", "shopid"], ["name", "price", "historical_sold"]
+    crawled = _items(spark, tables_dir, *fields, items_table=items_table).select(*keys, *fields)
+    crawled = saved(crawled.withColumn("name", F.nullif("name", F.lit(""))), "crawled-items")
+    sent = latest_messages(read_table(spark, tables_dir, "topic_records"), keys, fields)
+    sent = saved(sent.withColumn("name", F.nullif("name", F.lit(""))), "sent-items")
+    crawled, sent = unequal_buckets(crawled, sent, keys)
+    sides = [df.select(*keys, F.struct(*fields).alias(side)) for df, side in ((crawled, "crawl"), (sent, "feed"))]
+    both = sides[0].join(sides[1], keys, "full_outer")
+    status = F.when(F.col("feed").isNull(), "missing").when(F.col("crawl").isNull(), "extra").otherwise("differs")
+    return both.where(~F.col("crawl").eqNullSafe(F.col("feed"))).select(
+        *keys, status.alias("status"), F.col("crawl.price").alias("crawl_price"), F.col("feed.price").alias("feed_price"),
+        F.col("crawl.historical_sold").alias("crawl_sold"), F.col("feed.historical_sold").alias("feed_sold"),
+    )
+
+
+def listing_details_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search listing with the item details that were valid when its page was fetched."""
+    fields = ["name", "price", "price_before_discount", "discount", "historical_sold"]
+    details = C.latest_per_key(_details(spark, tables_dir), ["itemid", "shopid", "fetched_at"], fields)
+    listings = _keys(spark, tables_dir)
+    found = latest_before(details, listings, ["itemid", "shopid"], "fetched_at")
+    j = listings.join(found, ["itemid", "shopid", "fetched_at"], "left")
+    return j.select("match_id", "newest", "fetched_at", "position", "itemid", "shopid", F.col("valid.fetched_at").alias("detail_at"), *[f"valid.{f}" for f in fields])

@@ -178,6 +178,11 @@ def preview_landed_kv(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
     return KV.preview(_landed(spark, tables_dir), n)
 
 
+def networks_by_place(spark: SparkSession, tables_dir: str, lines_path: str | None = None) -> DataFrame:
+    """Address prefixes of the feed per place, at every level from town to continent."""
+    return KV.networks_by_place(KV.good_lines(KV.split_lines(_feed(spark, tables_dir, lines_path))))
+
+
 def kv_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed key, each value in order of first appearance with first and last sighting."""
     return KV.value_history(_landed(spark, tables_dir))

@@ -46,3 +46,10 @@ def split_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return os.path.join(shared_root(spark), "bazaar", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and return the written table: computed once, safe from lost executors, of known size."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
