@@ -154,9 +154,9 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _with_column(df: DataFrame, ranks: dict[bytes, int], source: str, name: str, kind, convert) -> DataFrame:
+def _with_column(df: DataFrame, ranks: dict[bytes, int], source: str, name: str, kind, convert, encodes: bool) -> DataFrame:
     """``df`` with column ``name``, made from ``source`` by ``convert(tokenizer, value)``; a column of that name is replaced."""
-    shared = df.sparkSession.sparkContext.broadcast((ranks, PerfectHash(ranks).parts))
+    shared = df.sparkSession.sparkContext.broadcast((ranks, PerfectHash(ranks).parts if encodes else PerfectHash({}).parts))
     kept = [F.col(f"`{c}`") for c in df.columns if c != name or c == source]
     clash = name == source
     schema = StructType([f for f in df.schema.fields if f.name != name] + [StructField(name, kind)])
@@ -188,9 +188,9 @@ def _values(column: pa.Array) -> Iterator:
 
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of ``text`` as an array column; null text gives an empty array."""
-    return _with_column(df, ranks, text, ids, ArrayType(IntegerType()), lambda t, v: t.encode(v or ""))
+    return _with_column(df, ranks, text, ids, ArrayType(IntegerType()), lambda t, v: t.encode(v or ""), True)
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that ``ids`` stand for; null ids give no bytes.  The bytes need not be valid UTF-8."""
-    return _with_column(df, ranks, ids, decoded, BinaryType(), lambda t, v: t.decode(v or ()))
+    return _with_column(df, ranks, ids, decoded, BinaryType(), lambda t, v: t.decode(v or ()), False)

@@ -14,7 +14,8 @@ and neighbouring windows mostly share theirs.
    benchmark only lets more unconfirmed windows reach this join.
 
 Defined results: null or wordless texts have no words and no hits; repeated
-document rows are judged one by one; repeated items count once by their id.
+document rows are judged one by one; repeated items count once by their id, and
+a null id counts as an empty one.
 """
 
 from __future__ import annotations
@@ -83,14 +84,17 @@ def _windows(df: DataFrame, key: str, text: str, window: int, gram: int, sizes:
     return df.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_words bigint, windows {_WINDOWS}")
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", window: int = 10, gram: int = 5) -> DataFrame:
+def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", window: int = 10, gram: int = 5, short_items: bool = True) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside any benchmark window) and ``items``.
 
     ``items`` lists, sorted as strings, the ids of the benchmark items with a
-    window in the document.  ``gram`` must not exceed ``window``.
+    window in the document.  ``gram`` must not exceed ``window``.  Items of
+    fewer words than a window are looked for only with ``short_items``.
     """
     spark = docs.sparkSession
-    known = _windows(items, item_id, text, window, gram).select(F.col(item_id).cast("string").alias("item"), F.explode("windows").alias("w"))
+    known = _windows(items, item_id, text, window, gram).select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), F.explode("windows").alias("w"))
+    if not short_items:
+        known = known.where(F.col("w.size") == window)
     known = stored(known.groupBy("w.print", "w.words").agg(F.collect_set("item").alias("items"), F.first("w.size").alias("size")), "benchmark-windows")
     sizes = [r.size for r in known.select(F.col("size").alias("size")).distinct().collect()]  # from 1 to window
     bits = spark.sparkContext.broadcast(hash_filter(known, "print"))

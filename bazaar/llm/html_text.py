@@ -15,8 +15,10 @@
 Parts that are never article text are left out by tag, class, id or role:
 menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments.  A class or id counts as a whole: ``sidebar-left``
-names a sidebar, ``has-sidebar`` does not.  An element that holds the page's
-article or most of its text is kept whatever it is called.
+names a sidebar, ``has-sidebar`` does not.  Comments have many names, so there
+one word is enough, unless the others tell something about an element, as in
+``comments-open``.  An element that holds the page's article or most of its text
+is kept whatever it is called.
 
 Defined results: null or empty pages have no text; broken markup is read as
 far as it makes sense; a page without a host votes with the others without one.
@@ -40,9 +42,9 @@ from bazaar.llm.storage import stored
 from bazaar.llm.url_filter import host
 
 _TAG = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S
+    r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S
 )
-_MARKS = re.compile(r"""(?i)\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_MARKS = re.compile(r"""(?i)(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _HIDDEN = re.compile(r"""(?i)(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
 _WORD = re.compile("[a-z]+")
 _DIGITS = re.compile("[0-9]+")
@@ -59,16 +61,18 @@ _SELF_CLOSING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("
 _LEFT_OUT = frozenset("aside button dialog footer form head menu nav object select svg template".split()) | _RAW
 #: Words in a class, id or role that mark a part as no article text.
 _LEFT_OUT_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus footer "
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus footer gdpr "
     "masthead menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo recommended related replies "
-    "respond share sharing sidebar skip social sponsor sponsored subscribe toolbar widget widgets".split()
+    "respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split()
 )
 #: Words that may stand beside those in a name without changing what it names.
 _PLACE_WORDS = frozenset(
     "area bar block bottom box buttons container global inner left links list main outer page panel posts primary right secondary section "
-    "site top wrap wrapper".split()
+    "site slot top unit wrap wrapper".split()
 )
-_COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+_COMMENT_WORDS = frozenset("comment comments commentlist disqus replies respond".split())
+#: Words that make a name with one of those tell something about an element that is no comment itself.
+_STATE_WORDS = frozenset("allowed closed count disabled enabled has hide no open show with without".split())
 _HEADINGS = frozenset(("h1", "h2", "h3"))
 #: Characters outside links from which a block reads like article text.
 SENTENCE = 25
@@ -98,26 +102,29 @@ class Container(NamedTuple):
 class Part:
     """An element that its tag or name marks as no article text."""
 
-    def __init__(self, parent: int, comments: bool) -> None:
-        self.parent, self.comments = parent, comments
+    def __init__(self, parent: int, comments: bool, maybe: bool = False) -> None:
+        self.parent, self.comments, self.maybe = parent, comments, maybe
         self.running, self.article = 0, False
 
 
 @lru_cache(1 << 14)
 def named_parts(names: str) -> frozenset[str]:
-    """The words for parts that are no article text among whole class names, ids and roles."""
+    """The words for parts that are no article text among whole class names, ids and roles, and ``?`` for a name that may mean comments."""
     found: set[str] = set()
     for name in names.lower().split():
         words = set(_WORD.findall(name))
         named = words & (_LEFT_OUT_WORDS | {"header"})
         if words <= named | _PLACE_WORDS:
             found |= named
+        elif words & _COMMENT_WORDS and not words & _STATE_WORDS:
+            found.add("?")
     return frozenset(found)
 
 
 def left_out(parts: list[Part], standing: bool) -> list[bool]:
     """Which parts to leave out; part 0 is the rest of the page, ``standing`` whether an article's text is there."""
     for part in reversed(parts[1:]):  # children come after their parents
+        part.comments = part.comments or part.maybe and not part.article
         if not part.comments:
             parts[part.parent].running += part.running
             parts[part.parent].article |= part.article
@@ -205,17 +212,19 @@ def read(page: str) -> tuple[list[Block], list[Container]]:
         if m[3]:
             marks = {k.lower(): a or b or c for k, a, b, c in _MARKS.findall(m[3])}
             classes = "".join("." + c for c in _DIGITS.sub("#", marks.get("class", "")).split())
-            if tag not in ("html", "body", "article", "main"):
+            if tag not in ("html", "body", "main"):
                 named = named_parts(" ".join(marks.values()))
+                if tag == "article":  # each comment may be one
+                    named &= _COMMENT_WORDS | {"?"}
                 marked = marked or bool(named - {"header"} if article else named)
             marked = marked or bool(_HIDDEN.search(m[3]))
         if marked and not out:
             if tag in _BLOCK and tag != "head":
-                parts.append(Part(part, not named.isdisjoint(_COMMENT_WORDS)))
+                parts.append(Part(part, not named.isdisjoint(_COMMENT_WORDS), "?" in named))
                 part = len(parts) - 1
             else:
                 out = True
-        if tag in ("article", "main"):
+        if tag == "main" or tag == "article" and not named:
             parts[part].article = True
         path = f"{path}/{tag}{classes}"
         if len(path) > LONGEST_PATH:

@@ -6,8 +6,14 @@ finds all pieces of all notices in one pass; around each find the ``regex``
 library's bounded-error matching settles whether the notice stands there and
 where.  A phrase that allows no error is one piece, whose find is the match.
 
+The words that tell one license from another, such as its name or version, must
+stand as they are, and none may follow that makes it another license.
+
 Texts are compared as words: A-Z lower-cased, everything in ASCII but letters
-and digits taken as a gap.  Null texts count as empty.
+and digits taken as a gap.
+
+Defined results: null and empty texts have no words and no matches; repeated
+rows are searched one by one; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -28,25 +34,42 @@ MATCHES = "array<struct<label: string, first: bigint, last: bigint, edits: int,
 
 
 class Notice(NamedTuple):
-    """A notice's words, the label it proves, and the most edits (characters) it may differ by."""
+    """A notice's words, the label it proves, and the most edits (characters) it may differ by.
+
+    ``exact`` are the words in it that allow no edit, ``other`` those that make
+    it another license where one is among the next three.
+    """
 
     words: str
     label: str
     edits: int
+    exact: str = ""
+    other: str = ""
 
 
 #: Short phrases that must stand word for word.
 PHRASES = [Notice("cc by", "cc-by", 0), Notice("general public license", "gpl", 0), Notice("all rights reserved", "reserved", 0)]
 #: Opening words of common notices, with about one edit allowed for every twelve characters.
 NOTICES = [
-    Notice("licensed under the apache license version 2 0", "apache-2.0", 3),
-    Notice("released under the mit license", "mit", 2),
+    Notice("licensed under the apache license version 2 0", "apache-2.0", 3, "2 0"),
+    Notice("released under the mit license", "mit", 2, "mit"),
+    Notice("licensed under the mit license", "mit", 2, "mit"),
     Notice("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
+    Notice("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc", 9),
     Notice("redistribution and use in source and binary forms with or without modification", "bsd", 6),
-    Notice("licensed under the gnu general public license", "gpl", 3),
-    Notice("gnu lesser general public license", "lgpl", 2),
-    Notice("subject to the terms of the mozilla public license", "mpl", 4),
-    Notice("licensed under a creative commons attribution", "cc-by", 3),
+    Notice("licensed under the gnu general public license", "gpl", 3, "gnu general"),
+    Notice("gnu lesser general public license", "lgpl", 2, "lesser"),
+    Notice("gnu affero general public license", "agpl", 2, "affero"),
+    Notice("subject to the terms of the mozilla public license", "mpl", 4, "mozilla"),
+    Notice("made available under the terms of the eclipse public license", "epl", 5, "eclipse"),
+    Notice("licensed under the eupl", "eupl", 1, "eupl"),
+    Notice("licensed under the european union public licence", "eupl", 4, "european union"),
+    Notice("distributed under the boost software license", "bsl-1.0", 3, "boost"),
+    Notice("licensed under a creative commons attribution", "cc-by", 3, "attribution", "noncommercial non noderivs noderivatives no sharealike share"),
+    Notice("creative commons attribution sharealike", "cc-by-sa", 3, "attribution sharealike"),
+    Notice("creative commons attribution noncommercial", "cc-by-nc", 3, "attribution noncommercial"),
+    Notice("creative commons attribution noderivatives", "cc-by-nd", 3, "attribution noderivatives"),
+    Notice("dedicated to the public domain under cc0", "cc0", 3, "cc0"),
     Notice("this is free and unencumbered software released into the public domain", "unlicense", 5),
 ]
 
@@ -102,8 +125,10 @@ class Scanner:
                 continue  # inside the match before
             low = max(0, a - k, done - 1)
             if m := self.near[n].search(text, low, min(len(text), a + size + 2 * k)):
-                yield m.start(), m.end(), sum(m.fuzzy_counts)
                 done = m.end()
+                next_words = text[done : done + 100].split()[:3]
+                if f" {self.notices[n].exact} ".replace("  ", " ") in f" {m[0]} " and not set(next_words) & set(self.notices[n].other.split()):
+                    yield m.start(), done, sum(m.fuzzy_counts)
 
 
 def find_notices(df: DataFrame, notices: list[Notice] | None = None, text: str = "text") -> DataFrame:

@@ -32,7 +32,7 @@ from bazaar.llm import near_sets
 from bazaar.llm.hash_filter import hash_filter, may_hold
 from bazaar.llm.lines import without_lines
 from bazaar.llm.storage import stored
-from bazaar.llm.words import Splitter, Words, texts_in_slices
+from bazaar.llm.words import Splitter, Words, smallest_of_a_stretch, texts_in_slices
 
 #: Words of a passage that must be equal, and the places a key is the smallest of; one less than their sum is the run surely found.
 PASSAGE, STRETCH = 38, 13
@@ -102,24 +102,11 @@ def repeated_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _over(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
-    """What ``pick`` (minimum or maximum) makes of the ``n`` values from each place on, or of those there are."""
-    out, done = values.copy(), 1
-    while done < n:
-        step = min(done, n - done)
-        out[:-step] = pick(out[:-step], out[step:])
-        done += step
-    return out
-
-
 def passage_starts(words: Words) -> np.ndarray:
     """The words at which a passage starts: those whose shingle is the smallest of a stretch."""
     fits = words.left() >= PASSAGE
     shingles = np.where(fits, words.grams(5), np.uint64(0xFFFFFFFFFFFFFFFF))
-    least = _over(np.minimum, shingles, STRETCH)
-    # The stretches that hold a word start up to it; one of them has the word's shingle as its smallest.
-    largest = _over(np.maximum, least[::-1], STRETCH)[::-1]
-    return np.flatnonzero(fits & (largest == shingles))
+    return np.flatnonzero(fits & smallest_of_a_stretch(shingles, STRETCH))
 
 
 def _passages(df: DataFrame, key: str, text: str, repeated=None) -> DataFrame:

@@ -7,13 +7,16 @@ where it came from, so what the same detectors find in the rewritten text maps
 back to the exact characters of the source.
 
 All patterns run in time proportional to the text: runs of digits or letters
-are entered at their start only.  Null texts count as empty.
+are entered at their start only.
+
+Defined results: null and empty texts hold nothing; repeated rows are searched
+one by one; an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -74,12 +77,16 @@ _DIGIT = "(?:" + "|".join(_DIGITS) + ")"
 _SPELLED = re.compile(rf"(?i)(?<![a-z0-9]){_DIGIT}(?:[ ,-]{{1,2}}{_DIGIT}){{3,}}(?![a-z0-9])")
 _ONE = re.compile("(?i)" + _DIGIT)
 _NAME = r"[A-Za-z0-9_%+-]"
-#: A bracketed at, or a bare one that a spelled dot follows; then the dots of that domain.
+#: A bracketed dot, or a bare word.
+_DOT = re.compile(r"(?i)\s?[(\[{]\s?(?:dot|\.)\s?[)\]}]\s?|\sdot\s")
+#: A name, a bracketed at or a bare one that a spelled dot follows, and a domain; the dots of both may be spelled.
 _AT = re.compile(
-    rf"(?i)(?<={_NAME})(?:\s?[(\[{{]\s?(?:at|@)\s?[)\]}}]\s?|\s(?:at|@)\s(?=[a-z0-9-]+\s?[(\[{{]?\s?dot\b))"
-    rf"(?P<rest>[a-z0-9-]+(?:(?:\s?[(\[{{]\s?(?:dot|\.)\s?[)\]}}]\s?|\sdot\s|\.)[a-z0-9-]+)+)"
+    rf"(?i)(?<!{_NAME})(?P<local>{_NAME}++(?:(?:{_DOT.pattern[4:]}|\.){_NAME}++)*+)"
+    rf"(?:\s?[(\[{{]\s?(?:at|@)\s?[)\]}}]\s?|\s(?:at|@)\s(?=[a-z0-9-]+\s?[(\[{{]?\s?dot\b))"
+    rf"(?P<rest>[a-z0-9-]+(?:(?:{_DOT.pattern[4:]}|\.)[a-z0-9-]+)+)"
 )
-_DOT = re.compile(r"(?i)\s?[(\[{]\s?(?:dot|\.)\s?[)\]}]\s?|\sdot\s")
+#: Four numbers with dots between them, some of them spelled or bracketed.
+_SPELLED_IP = re.compile(rf"(?i)(?<![0-9])[0-9]{{1,3}}(?:(?:{_DOT.pattern[4:]}|\.)[0-9]{{1,3}}){{3}}(?![0-9])")
 
 
 class Rewritten:
@@ -112,8 +119,10 @@ def _disguises(text: str) -> list[tuple[int, int, str]]:
     for m in _SPELLED.finditer(text):
         edits.append((*m.span(), "".join(_DIGITS[d.lower()] for d in _ONE.findall(m[0]))))
     for m in _AT.finditer(text):
-        edits.append((m.start(), m.start("rest"), "@"))
-        edits += ((m.start("rest") + d.start(), m.start("rest") + d.end(), ".") for d in _DOT.finditer(m["rest"]))
+        edits.append((m.end("local"), m.start("rest"), "@"))
+        edits += ((*d.span(), ".") for part in ("local", "rest") for d in _DOT.finditer(text, *m.span(part)))
+    for m in _SPELLED_IP.finditer(text):
+        edits += ((*d.span(), ".") for d in _DOT.finditer(text, *m.span()))
     ordered, done = [], 0
     for e in sorted(edits):
         if e[0] >= done:
@@ -130,9 +139,11 @@ def spans(text: str) -> list[tuple[str, int, int, bool]]:
     edits = _disguises(alike)
     if edits or alike is not text:
         clear = Rewritten(alike, edits)
+        taken = {k: [s[1:] for s in plain if s[0] == k] for k in KINDS}
         for kind, a, b in plain_spans(clear.text):
             start, end = clear.back(a, b)
-            if not any(k == kind and s < end and start < e for k, s, e in plain):
+            i = bisect_left(taken[kind], (end,))  # the plain ones before it start before ``end``; the last of them ends last
+            if not i or taken[kind][i - 1][1] <= start:
                 found.append((kind, start, end, True))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

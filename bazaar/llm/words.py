@@ -35,7 +35,23 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-class _Powers:
+def _over(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
+    """What ``pick`` (minimum or maximum) makes of the ``n`` values from each place on, or of those there are."""
+    out, done = values.copy(), 1
+    while done < n:
+        step = min(done, n - done)
+        out[:-step] = pick(out[:-step], out[step:])
+        done += step
+    return out
+
+
+def smallest_of_a_stretch(values: np.ndarray, n: int) -> np.ndarray:
+    """Which values are the smallest of some ``n`` neighbours; every stretch of ``n`` has one."""
+    # The stretches that hold a place start up to it.
+    return _over(np.maximum, _over(np.minimum, values, n)[::-1], n)[::-1] == values
+
+
+class Powers:
     """Powers of the base and of its inverse, up to the longest slice seen."""
 
     def __init__(self) -> None:
@@ -119,7 +135,7 @@ class Splitter:
         self.fold = fold
         value = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.value = np.where(self.apart, np.uint64(0), value[fold])
-        self.powers = _Powers()
+        self.powers = Powers()
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         if not len(data):

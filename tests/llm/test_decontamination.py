@@ -49,6 +49,14 @@ def test_made_up_rows(spark):
     compare(spark, [], items)
 
 
+def test_short_items_and_items_without_id(spark):
+    docs = spark.createDataFrame([(1, "A trip to Paris"), (2, "one two three four five six seven eight nine ten eleven")], "doc_id int, text string")
+    items = spark.createDataFrame([(7, "Paris"), (None, "two three four five six seven eight nine ten eleven")], "item_id int, text string")
+    found = lambda **how: {r.doc_id: (r.n_hit, r["items"]) for r in benchmark_hits(docs, items, **how).collect()}
+    assert found() == {1: (1, ["7"]), 2: (10, [""])}
+    assert found(short_items=False) == {1: (0, []), 2: (10, [""])}
+
+
 def test_whole_table(spark, tables_root):
     read = lambda t: [(r[0], r[1]) for r in spark.read.parquet(os.path.join(tables_root, "sf0.01", f"{t}.parquet")).select("doc_id" if t == "documents" else "item_id", "text").collect()]
     compare(spark, read("documents"), read("benchmark"))

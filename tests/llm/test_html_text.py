@@ -46,6 +46,23 @@ def test_names_that_only_mention_a_part():
     assert html_text.text_under(None, f"<form class='widget'><p>{text}</p></form><div class='ad'>Buy</div>") == text.strip()
 
 
+def test_comments_by_any_name():
+    text, said = "words of the article " * 20, "what readers say about it " * 40
+    for name in ("user-comments", "comment-body", "post-comments", "reader-comments", "wp-block-comment-list"):
+        comments = f"<div class='{name}'><p>{said}</p></div>"
+        for page in (f"<article><p>{text}</p>{comments}</article>", f"<div><p>{text}</p></div>{comments}", f"<article><p>{text}</p></article><article class='{name}'><p>{said}</p></article>"):
+            assert html_text.text_under(None, f"<body>{page}</body>") == text.strip(), page[:60]
+    for name in ("comments-open", "has-comments", "post-with-comments"):
+        assert html_text.text_under(None, f"<body><div class='{name}'><p>{text}</p></div></body>") == text.strip()
+    for name in ("newsletter-signup", "gdpr-notice", "ad-slot"):
+        assert html_text.text_under(None, f"<article><p>{text}</p><div class='{name}'><p>{text}</p></div></article>") == text.strip()
+
+
+def test_tags_end_where_they_do():
+    page = "<p>One.</p><p data-x='it's'>It's the second.</p><p title=\"a>b\" x>Three</p><p a = 'c>d'>Four</p><p class=\"x>Five</p>"
+    assert html_text.text_under(None, page).split("\n") == ["One.", "It's the second.", "Three", "Four", "Five"]
+
+
 def test_hosts_agree(spark):
     page = lambda article, side: f"<body><div class='side'>{side}</div><div class='main'><p>{article}</p></div></body>"
     rows = [(i, f"https://a.example/{i}", page("long article " * 40, "links"), "old") for i in range(4)]

@@ -131,52 +131,70 @@ def test_passages_inside_other_paragraphs(spark):
     assert paragraph_dedup.repeated_passages(df.limit(0), none).count() == 0
 
 
-def brute_lines(texts):
-    """Every two neighbouring lines with words, looked up among all earlier ones."""
-    seen, out = {}, {}
+def brute_lines(texts, least=line_dedup.LEAST_WORDS):
+    """From every line on as many lines as make a chunk, looked up among all others; for chunks of up to 11 lines."""
+    first, found = {}, []
     for k, text in sorted(texts.items()):
         lines = (text or "").split("\n")
         worded = [i for i, x in enumerate(lines) if x.strip()]
-        gone = set()
-        for a, b in zip(worded, worded[1:]):
-            doc, last = seen.setdefault(tuple(lines[a : b + 1]), (k, b))
-            if (doc, last) != (k, b):
-                gone.update(range(a + 1 if (doc, last) == (k, a) else a, b + 1))
-        if worded and worded[0] in gone:
-            gone.update(range(worded[0]))
-        if worded and worded[-1] in gone:
-            gone.update(range(worded[-1], len(lines)))
-        out[k] = text if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
-    return out
+        for a in worded:
+            for b in worded:
+                if b > a and len(" ".join(lines[a : b + 1]).split()) >= least:
+                    place = (k, 0 if a == worded[0] else a, len(lines) if b == worded[-1] else b + 1)
+                    found.append((place, first.setdefault(tuple(lines[a : b + 1]), place)))
+                    break
+    kept = {(k, i) for place, (k, a, b) in found if place != (k, a, b) for i in range(a, b)}
+    gone = {(k, i) for (k, a, b), at in found if at != (k, a, b) and not any((k, i) in kept for i in range(a, b)) for i in range(a, b)}
+    return {k: t if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if (k, i) not in gone) for k, t in texts.items()}
+
+
+def cleaned(spark, texts):
+    df = spark.createDataFrame([(k, t, 3) for k, t in texts.items()], "doc_id long, text string, first int")
+    return {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
 
 
 def test_short_shared_blocks(spark):
     own = lambda i: f"own line {i} of some words"
     texts, want = {}, {}
     for i in range(60):
-        block = [f"shared {i} {j}" for j in range(2 + i % 4)]
+        n = 2 + i % 5
+        block = [" ".join(f"shared{i}.{j}.{w}" for w in range(50 // n + 1)) for j in range(n)]
         block[1:1] = [""] * (i % 3)
         texts[i] = "\n".join([own(4 * i), *block, own(4 * i + 1)])
         texts[100 + i] = "\n".join([own(4 * i + 2), *block, own(4 * i + 3)])
         want |= {i: texts[i], 100 + i: own(4 * i + 2) + "\n" + own(4 * i + 3)}
-    texts |= {300: "same\nsame\nsame\nsame", 301: "\nsame\nsame\n\n"}
-    want |= {300: "same\nsame", 301: ""}
-    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()} == want == brute_lines(texts)
+    assert cleaned(spark, texts) == want == brute_lines(texts)
+
+
+def test_frequent_short_lines_stay(spark):
+    # Made-up programs that end alike.
+    texts = {i: f"int f{i}(void) {{\n  for (;;) {{\n    g{i}();\n  }}\n  return 0;\n}}\n" for i in range(9)}
+    assert cleaned(spark, texts) == texts
+
+
+def test_one_copy_stays_in_one_piece(spark):
+    x, one, two = (" ".join(f"{name}{i}" for i in range(20)) for name in "xyz")
+    left = cleaned(spark, {1: f"{x}\n{one}", 2: f"{x}\n{one}\n{two}", 3: f"{one}\n{two}"})
+    assert left == {1: f"{x}\n{one}", 2: f"{x}\n{one}\n{two}", 3: ""}
 
 
 def test_lines(spark):
     rng = random.Random(5)
-    lines = [f"line {i} of some words" for i in range(400)]
+    lines = [f"line {i} of some words that make it longer" for i in range(400)]
     block = lines[:30]
     texts = {i: "\n".join(rng.sample(lines[30:], rng.randrange(9)) + block[rng.randrange(3) :] + [""] * (i % 3)) for i in range(20)}
-    texts |= {50: None, 51: "", 52: "\n\n\n", 53: "x\ny\n" * 20000, 54: texts[3], 55: "tail\n" + texts[3]}
-    df = spark.createDataFrame([(k, t, 3) for k, t in texts.items()], "doc_id long, text string, first int")
-    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    texts |= {50: None, 51: "", 52: "\n\n\n", 54: texts[3], 55: "tail\n" + texts[3]}
+    got = cleaned(spark, texts)
     assert got == brute_lines(texts)
     assert got[54] == "" and len(got[55].split("\n")) < 12
 
 
+def test_blocks_of_very_short_lines(spark):
+    block = "\n".join(f"w{i}" for i in range(300))
+    left = cleaned(spark, {1: block, 2: "a\n" + block + "\nb", 3: "x\ny\n" * 20_000})
+    assert left[1] == block and len(left[2].split("\n")) < 60 and left[2].startswith("a\n") and left[2].endswith("\nb") and len(left[3]) < 200
+
+
 def test_whole_tables(spark, tables_root):
     for scale in ("sf0.001", "odd"):
         folder = os.path.join(tables_root, scale)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 from bazaar.llm import license_scan, personal_data, queries, url_filter
 
@@ -27,6 +28,21 @@ def test_phrases_and_notices():
     assert scan("we licensed the apache helicopter version to them") == (8, []) and scan("") == (0, [])
 
 
+def test_licenses_are_told_apart():
+    scan = lambda t: {m[0] for m in license_scan.Scanner(license_scan.NOTICES).scan(t.encode())[1]}
+    cases = {
+        "released under the MPL license": set(),
+        "Licensed under the Apache License, Version 1.1": set(),
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 4.0 license": {"cc-by-nc"},
+        "licensed under a Creative Comons Attribution 4.0 license": {"cc-by"},
+        "relased under the MIT licence": {"mit"},
+        "the GNU Affero General Public Licence": {"agpl"},
+        "Licensed under the EUPL": {"eupl"},
+        "Permission to use, copy, modify, and/or distribute this softwre for any purpose with or without fee is hereby granted": {"isc"},
+    }
+    assert {t: scan(t) for t in cases} == cases
+
+
 def naive(text):
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -55,6 +71,9 @@ def test_disguises_map_back():
         "mail jаne@exаmple.org!": ("email", "jаne@exаmple.org"),
         "call plus four nine three zero one two three four five six soon": ("phone", "plus four nine three zero one two three four five six"),
         "ｊane＠example．org": ("email", "ｊane＠example．org"),
+        "from 192[.]168[.]1[.]20 on": ("ip", "192[.]168[.]1[.]20"),
+        "host 10 dot 0 dot 0 dot 1.": ("ip", "10 dot 0 dot 0 dot 1"),
+        "ask john dot smith at example dot com": ("email", "john dot smith at example dot com"),
     }
     for text, (kind, part) in cases.items():
         found = personal_data.spans(text)
@@ -63,6 +82,23 @@ def test_disguises_map_back():
         assert personal_data.spans(clean) == []
 
 
+def test_many_identifiers_in_one_text():
+    text = "10.1.2.3 " * 100_000 + "mail jane@exаmple.org"  # one letter of another script
+    started = time.process_time()
+    found = personal_data.spans(text)
+    assert len(found) == 100_001 and found[-1][3] and time.process_time() - started < 20
+
+
+def test_odd_rows(spark):
+    rows = [(1, None, "x"), (2, "", "x"), (2, "", "x"), (3, "jane@example.org CC BY", "x")]
+    df = spark.createDataFrame(rows, "doc_id int, text string, spans string").selectExpr("*", "1 as matches", "'a' as n_words")
+    found = {(r.doc_id, len(r.spans)) for r in personal_data.find_personal_data(df).collect()}
+    assert found == {(1, 0), (2, 0), (3, 1)}
+    scanned = license_scan.find_notices(df).collect()
+    assert sorted((r.doc_id, r.n_words, len(r.matches)) for r in scanned) == [(1, 0, 0), (2, 0, 0), (2, 0, 0), (3, 5, 1)]
+    assert personal_data.find_personal_data(df.limit(0)).count() == license_scan.find_notices(df.limit(0)).count() == url_filter.count_terms(df.limit(0), "text").count() == 0
+
+
 def test_urls(spark):
     rows = [
         ("https://A.Example.NET/en/1?x#y", "a.example.net", "/en/1", "example.net/en/", "allow"),
@@ -72,6 +108,8 @@ def test_urls(spark):
         ("http://cheap-pills.example.com/x", "cheap-pills.example.com", "/x", None, "block"),
         ("http://essex.example.com/cheaply", "essex.example.com", "/cheaply", None, "allow"),
         ("x://casino?a=/b://c", "casino", "", None, "block"),
+        ("http://a.example/free%20porn%20videos", "a.example", "/free%20porn%20videos", None, "block"),
+        ("http://freeporn.example/", "freeporn.example", "/", None, "block"),
         ("no scheme", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
