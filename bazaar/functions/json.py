@@ -98,5 +98,6 @@ def integral_text_to_long(text: Column) -> Column:
     """
     d = text.try_cast("decimal(38,6)")
     plain = F.regexp_extract(text, r"\A([+-]?[0-9]+)(?:\.0*)?\z", 1)
-    exponent = text.rlike("[eE]") & d.isNotNull() & (d == F.floor(d))
+    whole = text.try_cast("double")
+    exponent = text.rlike("[eE]") & d.isNotNull() & (whole == F.floor(whole))
     return F.when(plain != "", plain.try_cast("bigint")).when(exponent, d.try_cast("bigint"))

@@ -204,8 +204,8 @@ def location_category_rollup(items: DataFrame) -> DataFrame:
 
 def discount_consistency(items_one: DataFrame) -> DataFrame:
     """Items whose discount text disagrees with list and current price by more than 1 point."""
-    stated = F.when(F.col("discount").rlike(r"^[0-9]+%$"),
-                    F.regexp_extract("discount", r"^([0-9]+)%$", 1).try_cast("int"))
+    stated = F.when(F.col("discount").rlike(r"\A[0-9]+%\z"),
+                    F.regexp_extract("discount", r"\A([0-9]+)%\z", 1).try_cast("int"))
     pbd, price = F.col("price_before_discount"), F.col("price")
     # Half up in whole numbers: a decimal quotient is cut to a few places first, which can lift 11.4999999 to 11.5.
     whole = pbd.cast("decimal(20,0)")

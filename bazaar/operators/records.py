@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.functions.time import utc_day
+
 RECORD_ID = ["topic", "partition", "offset"]
 
 
@@ -72,3 +74,33 @@ def per_minute_counts(records: DataFrame) -> DataFrame:
         F.count("key").alias("n_keys"),
         F.sum("n_null").cast("bigint").alias("n_null_values"),
     ).select("topic", F.col("w").alias("window_start"), "n_records", "n_keys", "n_null_values")
+
+
+def pairs_per_day(records: DataFrame, lg_k: int = 16) -> DataFrame:
+    """(day, n_records, pairs): per UTC day the record count and a sketch of its distinct (key, value) pairs.
+
+    A theta sketch has a bounded size, half a megabyte with ``lg_k`` = 16, and
+    can be united and intersected later, so no range of days needs the records
+    again.  Below 2 ** ``lg_k`` pairs it is exact.
+    """
+    pair = F.xxhash64(F.col("key").isNull(), "key", F.col("value").isNull(), "value")
+    recs = unique_records(records).select(utc_day(F.col("timestamp")).alias("day"), pair.alias("pair"))
+    return recs.groupBy("day").agg(F.count("*").alias("n_records"), F.theta_sketch_agg("pair", F.lit(lg_k)).alias("pairs"))
+
+
+def pairs_by_period(per_day: DataFrame, days: int = 7, lg_k: int = 16) -> DataFrame:
+    """Per day of ``per_day`` the records and distinct pairs of the ``days`` ending with it, those of the ``days`` before, and the pairs in both."""
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1)))
+    spread = per_day.select("*", ahead.alias("ahead")).withColumn("until", F.date_add("day", F.col("ahead")))
+    now, before = F.col("ahead") < days, F.col("ahead") >= days
+    periods = spread.groupBy("until").agg(
+        F.max(F.col("ahead") == 0).alias("has_records"),
+        F.sum(F.when(now, F.col("n_records"))).alias("n_records"),
+        F.theta_union_agg(F.when(now, F.col("pairs")), F.lit(lg_k)).alias("now"),
+        F.theta_union_agg(F.when(before, F.col("pairs")), F.lit(lg_k)).alias("before"),
+    )
+    size = lambda sketch: F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+    return periods.where("has_records").select(
+        F.col("until").alias("day"), "n_records", size(F.col("now")).alias("pairs_est"), size(F.col("before")).alias("before_est"),
+        size(F.theta_intersection("now", "before")).alias("both_est"),
+    )

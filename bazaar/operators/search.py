@@ -28,6 +28,22 @@ def get_by_id(docs: DataFrame, index: str, doc_id: str) -> DataFrame:
     return docs.filter((F.col("_index") == index) & (F.col("_id") == doc_id)).select("_index", "_id", "_source")
 
 
+#: Parquet options for document tables: a Bloom filter on the ids tells which parts of a file can't hold one.
+ID_LOOKUPS = {"parquet.bloom.filter.enabled#_id": "true"}
+
+
+def look_up(docs: DataFrame, ids: list[str | None]) -> DataFrame:
+    """(position, _id, found, _index, _source): one row per entry of ``ids``, repeated, unknown and null ones too.
+
+    The ids, as many as a search shows, reach the scan as a filter, so a table
+    written with ``ID_LOOKUPS`` is hardly read.
+    """
+    spark = docs.sparkSession
+    wanted = spark.createDataFrame(list(enumerate(ids)), "position int, _id string")
+    hits = docs.where(F.col("_id").isin(sorted({i for i in ids if i is not None}))).select("_id", "_index", "_source", F.lit(True).alias("hit"))
+    return wanted.join(hits, "_id", "left").select("position", "_id", F.coalesce("hit", F.lit(False)).alias("found"), "_index", "_source")
+
+
 def index_counts(docs: DataFrame) -> DataFrame:
     """Documents and distinct source texts per index, as a match-all search reports its hit total."""
     return docs.filter(match_all()).groupBy("_index").agg(

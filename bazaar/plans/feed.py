@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import kv as KV
 from bazaar.operators import records as R
-from bazaar.operators.search import kv_candidates, kv_match_pairs
-from bazaar.plans.workspace import run_dir
+from bazaar.operators.search import ID_LOOKUPS, kv_candidates, kv_match_pairs
+from bazaar.plans.workspace import run_dir, saved
 from bazaar.sources.store import folder_store, send_partitions
 from bazaar.sources.tables import path_exists, read_table, table_path
 from bazaar.sources.text import read_text_lines
@@ -199,7 +199,7 @@ def list_topic_records(spark: SparkSession, tables_dir: str, topic: str = "catal
 def index_landed(landed: DataFrame, path: str, index: str, load_id: str) -> None:
     """Store kv documents partitioned by index and load; reloading a load replaces only that load."""
     docs = KV.kv_documents(landed, index, load_id)
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**ID_LOOKUPS)
      .partitionBy("_index", "load_id").parquet(path))
 
 
@@ -254,6 +254,15 @@ def approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str) -> Data
     return R.distinct_estimates(_records(spark, tables_dir))
 
 
+def kv_pairs_by_period(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """How many distinct pairs the feed carries in each period of ``days``, and how many come back from the one before.
+
+    One small summary per day is stored; the periods come from these alone.
+    """
+    records = _records(spark, tables_dir).where(F.col("topic") == KV.KV_TOPIC)
+    return R.pairs_by_period(saved(R.pairs_per_day(records), "pairs-per-day"), days)
+
+
 def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the captured topic and emit each record once; return the append-only output."""
     out = run_dir(spark, "dedupe")

@@ -158,6 +158,13 @@ def get_document_by_id(spark: SparkSession, tables_dir: str, index: str = "peopl
     return SE.get_by_id(docs, index, doc_id)
 
 
+def lookup_documents(spark: SparkSession, tables_dir: str, ids: list[str | None] | None = None) -> DataFrame:
+    """The documents with the given ids, by default those of the best hits and one that another search showed."""
+    if ids is None:
+        ids = [r["_id"] for r in top_hits(spark, tables_dir).orderBy("rank").collect()] + ["tgnDF38BsesTlpGbYY0r"]
+    return SE.look_up(_docs(spark, tables_dir), ids)
+
+
 def index_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and distinct sources per index."""
     return SE.index_counts(_docs(spark, tables_dir))

@@ -72,14 +72,21 @@ def test_empty_keys_count(spark):
 
 
 def test_rounding_of_discounts(spark):
-    rows = [(1, 1, "10%", 10**12, 885_000_000_115), (2, 1, "9%", 10_000_000_000, 8_850_000_000), (3, 1, "1%", 200, 223)]
+    rows = [(1, 1, "10%", 10**12, 885_000_000_115), (2, 1, "9%", 10_000_000_000, 8_850_000_000), (3, 1, "1%", 200, 223), (4, 1, "50%\n", 100, 100)]
     df = spark.createDataFrame(rows, "itemid long, shopid long, discount string, price_before_discount long, price long")
     got = {r.itemid: r.implied_pct for r in analytics.discount_consistency(df).collect()}
     assert got == {2: 12, 3: -12}  # the first is 11.4999999885 %, so 11, and agrees with its text
 
 
 def test_whole_numbers_in_text(spark):
-    texts = ["5", "5.0", "-3.", "1.0000001", "5\n", "1e3", "1.5e0", "NaN", None, "9223372036854775807"]
+    texts = ["5", "5.0", "-3.", "1.0000001", "5\n", "1e3", "1.0E-7", "1.5e0", "NaN", None, "9223372036854775807"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(integral_text_to_long(F.col("t"))).collect()]
-    assert got == [5, 5, -3, None, None, 1000, None, None, None, 9223372036854775807]
+    assert got == [5, 5, -3, None, None, 1000, None, None, None, None, 9223372036854775807]
+
+
+def test_categories_without_id_compare_too(spark):
+    lists = [[{"catid": None, "name": "a"}, {"catid": 1, "name": "b"}], [{"catid": None, "name": "a"}, {"catid": 1, "name": "c"}], [{"catid": None, "name": "a"}]]
+    rows = [(T + dt.timedelta(days=i), json.dumps({"data": {"category_list": x}})) for i, x in enumerate(lists)]
+    got = categories.snapshot_changes(spark.createDataFrame(rows, "fetched_at timestamp, body string")).collect()
+    assert sorted((r.fetched_at.day, r.catid, r.change) for r in got) == [(2, 1, "changed"), (3, 1, "removed")]

@@ -84,3 +84,18 @@ def test_get_by_id_is_exact(spark):
     assert [tuple(r) for r in SE.get_by_id(docs, "kv", "Ab").collect()] == [("kv", "Ab", "{}")]
     counts = {r["_index"]: (r["n_docs"], r["n_distinct_sources"]) for r in SE.index_counts(docs).collect()}
     assert counts == {"kv": (2, 1), "people": (1, 1)}
+
+
+def test_lookup_reads_little_and_answers_every_entry(spark, scratch):
+    docs = spark.range(40_000).selectExpr("sha1(string(id)) as _id", "'kv' as _index", "string(id) as _source")
+    docs.repartition(20).write.options(**SE.ID_LOOKUPS).parquet(scratch + "/docs")
+    table = spark.read.parquet(scratch + "/docs")
+    some = docs.where("_source in ('7', '8')").orderBy("_source").collect()
+    ids = [some[1]["_id"], some[0]["_id"], None, "none", some[0]["_id"]]
+    got = SE.look_up(table, ids).orderBy("position").collect()
+    assert [(r["_id"], r["found"], r["_source"]) for r in got] == list(zip(ids, [True, True, False, False, True], ["8", "7", None, None, "7"]))
+    assert SE.look_up(table, []).count() == 0
+    hit = table.where(table["_id"].isin(ids[:1]))
+    hit.collect()
+    leaf = hit._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < leaf.metrics().apply("numOutputRows").value() <= 4_000  # of 40,000 rows, those of one file in 20, or two
