@@ -12,8 +12,9 @@ hash of its 5-word shingles, and the ``PASSAGE`` words from that shingle on are
 compared across documents.  A run of 50 words that stands in two documents
 always holds such a passage, wherever it stands and however lines break it.
 
-Texts with lines too short to be paragraphs are compared as a whole too, so
-copies of them are found however their words are spread over lines.
+A shorter line, such as a greeting, repeats by chance and means nothing.  Texts
+that consist of such lines alone are compared as a whole, from ``SHORTEST``
+words on, so copies of them are found too.
 
 Defined results: null and empty texts have no paragraphs or passages; rows that
 repeat a document id and its text are one document.
@@ -36,8 +37,8 @@ from bazaar.llm.words import Splitter, Words, smallest_of_a_stretch, texts_in_sl
 
 #: Words of a passage that must be equal, and the places a key is the smallest of; one less than their sum is the run surely found.
 PASSAGE, STRETCH = 38, 13
-#: Words of the shortest line or text that is compared: one shingle.
-MIN_WORDS = 5
+#: Words of the shortest paragraph, and of the shortest text of shorter lines: one shingle.
+MIN_WORDS, SHORTEST = 20, 5
 
 
 def pair_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -77,17 +78,17 @@ def repeated_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     )
 
 
-def repeated_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, percent: int = 80) -> DataFrame:
+def repeated_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, percent: int = 80, shortest: int = SHORTEST) -> DataFrame:
     """(doc_id, line, word, n_words, n_shingles, first_doc_id, first_line, removed) of every whole text that stands in several documents.
 
-    Only texts of at least ``min_words`` words with a line of fewer are
-    compared, as paragraphs cover the others.  ``line``, ``word`` and
+    Only texts of at least ``shortest`` words without a line of ``min_words``
+    are compared, as paragraphs cover the others.  ``line``, ``word`` and
     ``first_line`` are 0, where the text starts.
     """
     n_words = F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+"))
-    short_line = rf"(?md)^[\x20\x09\x0B-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]*+){{1,{min_words - 1}}}$"
-    whole = docs.where(F.col(text).rlike(short_line)).select(F.struct(F.col(doc_id).alias("doc"), n_words.alias("n")).alias("id"), F.col(text).alias("text"))
-    found = near_sets.alike(whole.where(F.col("id.n") >= min_words), lambda sets: pair_links(sets, percent), bands=14, rows=3)
+    paragraph = rf"(?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]++){{{min_words - 1}}}[^\x20\x09-\x0D]"
+    whole = docs.where(~F.col(text).rlike(paragraph)).select(F.struct(F.col(doc_id).alias("doc"), n_words.alias("n")).alias("id"), F.col(text).alias("text"))
+    found = near_sets.alike(whole.where(F.col("id.n") >= shortest), lambda sets: pair_links(sets, percent), bands=14, rows=3)
     found = stored(found, "text-groups")
     groups = found.groupBy("component").agg(F.max("id").alias("last")).where("component.doc != last.doc")
     return found.join(groups, "component").select(

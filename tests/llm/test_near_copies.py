@@ -98,7 +98,8 @@ def test_paragraphs(spark):
 
 def test_short_texts_and_lines(spark, scratch):
     texts = {1: "one two\nthree four\nfive", 2: "one two\nthree four\nfive", 3: "one two\nthree four", 4: "one two\nthree four"}
-    texts |= {5: "a line of six short words", 6: "x\na line of six short words\ny z", 7: None, 8: "", 9: "own words\nin this text alone"}
+    long = " ".join(f"word{i}" for i in range(20))
+    texts |= {5: long, 6: f"x\n{long}\ny z", 10: "a line of six short words\nmine", 11: "yours\na line of six short words", 7: None, 8: "", 9: "own words\nin this text alone"}
     df = spark.createDataFrame([*texts.items(), (9, texts[9])], "doc_id long, text string")
     df.write.parquet(os.path.join(scratch, "documents.parquet"))
     got = queries.repeated_paragraph_places(spark, scratch).collect()
