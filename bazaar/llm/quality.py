@@ -7,7 +7,8 @@ estimate towards itself, even where a large share of a source is junk.  A
 document is an outlier when its squared Mahalanobis distance from its peers
 passes ``cutoff``.
 
-Each step of the estimate is one aggregation over the narrow table of
+The estimate starts from several places and keeps the one whose covariance has
+the least determinant.  Each step is one aggregation over the narrow table of
 statistics: distances, their median per group, then mean and covariance of the
 nearer half.  Only sums leave a task, so a group of any size is never
 gathered.  Groups under ``least`` documents are judged together with the
@@ -116,14 +117,56 @@ def _distance(x: list[Column], fit: Column) -> Column:
 
 
 def _inverted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(peer, centre, covariance) to (peer, fit), with the features' floors on the diagonal."""
+    """(peer, start, centre, covariance) to (peer, start, fit, det), with the features' floors on the diagonal; ``det`` is a logarithm."""
     for batch in batches:
-        fits = []
-        for centre, covariance in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        fits, dets = [], []
+        for centre, covariance in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             n = len(centre)
             spread = np.array(covariance).reshape(n, n) * CONSISTENCY + np.diag(_FLOORS**2)
             fits.append([*centre, *np.linalg.inv(spread).ravel().tolist()])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fits, pa.list_(pa.float64()))], names=["peer", "fit"])
+            dets.append(float(np.linalg.slogdet(spread)[1]))
+        columns = [batch.column(0), batch.column(1), pa.array(fits, pa.list_(pa.float64())), pa.array(dets, pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["peer", "start", "fit", "det"])
+
+
+_FIT = "peer string, start int, fit array<double>, det double"
+_NAMES = [f"x{i}" for i in range(len(_FLOORS))]
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """(peer, start, fit, det) of the rows of each peer group and start."""
+    centre = F.array(*(F.avg(c) for c in _NAMES))
+    covariance = F.array(*(F.covar_pop(a, b) for a in _NAMES for b in _NAMES))
+    return rows.groupBy("peer", "start").agg(centre.alias("centre"), covariance.alias("covariance")).mapInArrow(_inverted, _FIT)
+
+
+def _nearer_half(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    """(peer, start, fit, det) of the half of each group that lies nearest to each of its ``fits``.
+
+    The fits and the medians are written tables of one row a group and start, so that
+    Spark knows their size and sends them to the rows instead of moving the rows.
+    """
+    x = [F.col(c) for c in _NAMES]
+    near = rows.join(fits.select("peer", "start", "fit"), "peer").select("peer", "start", *x, _distance(x, F.col("fit")).alias("d"))
+    half = stored(near.groupBy("peer", "start").agg(F.percentile_approx("d", 0.5).alias("half")), "quality-half")
+    return stored(_moments(near.join(half, ["peer", "start"]).where("d <= half")), "quality-fit")
+
+
+def _starts(rows: DataFrame, least: int, subsets: int) -> DataFrame:
+    """First fits: around the medians, of the whole group, and of ``subsets`` random sets of some 20 rows."""
+    medians = [F.percentile_approx(c, 0.5) for c in _NAMES]
+    groups = rows.groupBy("peer").agg(F.count("*").alias("n"), F.array(*medians).alias("centre")).where(F.col("n") >= least)
+    groups = stored(groups, "quality-groups")
+    none = F.array_repeat(F.lit(0.0), len(_NAMES) ** 2)
+    middle = groups.select("peer", F.lit(0).alias("start"), "centre", none.alias("covariance")).mapInArrow(_inverted, _FIT)
+    drawn = F.array(F.lit(1), *(F.when(F.pmod(F.xxhash64(F.lit(i), *_NAMES), F.ceil(F.col("n") / 20)) == 0, i + 2) for i in range(subsets)))
+    sets = rows.join(groups.select("peer", "n"), "peer").select("peer", *_NAMES, F.explode(F.array_compact(drawn)).alias("start"))
+    return stored(middle.unionByName(_moments(sets)), "quality-fit")
+
+
+def _least(fits: DataFrame) -> DataFrame:
+    """The fit of least determinant of each peer group."""
+    return fits.groupBy("peer").agg(F.min(F.struct("det", "start", "fit")).alias("best")).select("peer", "best.start", "best.fit", "best.det")
 
 
 def _peer_groups(stats: DataFrame, least: int) -> DataFrame:
@@ -137,31 +180,29 @@ def _peer_groups(stats: DataFrame, least: int) -> DataFrame:
     return pooled.select("lang", "source", F.coalesce("peer", F.lit("small")).alias("peer"))
 
 
-def fit_peers(stats: DataFrame, least: int = 50, steps: int = 3, min_words: int = 10) -> DataFrame:
+def fit_peers(stats: DataFrame, least: int = 50, subsets: int = 2, steps: int = 20, min_words: int = 10) -> DataFrame:
     """(lang, source, fit): centre and inverse covariance of each language and source among ``stats``.
 
-    Starts from medians and takes ``steps`` steps towards the half of least
-    covariance; on real statistics the estimate hardly moves after the second.
+    Every start takes two steps towards the half of least covariance.  The best
+    one of each group then goes on until its determinant falls by under a
+    thousandth, for ``steps`` steps at most.
     """
-    names = [f"x{i}" for i in range(len(_FLOORS))]
-    x = [F.col(c) for c in names]
     usable = stats.where(F.col("n_words") >= min_words)
     peers = stored(_peer_groups(usable, least), "quality-peers")
-    rows = usable.select("lang", "source", *(f.alias(c) for f, c in zip(features(), names)))
+    rows = usable.select("lang", "source", *(f.alias(c) for f, c in zip(features(), _NAMES)))
     same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
-    rows = stored(rows.join(peers, same(rows, peers)).select("peer", *x), "quality-features")
+    rows = stored(rows.join(peers, same(rows, peers)).select("peer", *_NAMES), "quality-features")
 
-    middle = rows.groupBy("peer").agg(F.count("*").alias("n"), *(F.percentile_approx(c, 0.5).alias(f"m_{c}") for c in names)).where(F.col("n") >= least)
-    centre = F.array(*(F.col(f"m_{c}") for c in names))
-    flat = F.array(*(F.lit(float(i == j) * f * f) for i, f in enumerate(_FLOORS.tolist()) for j in range(len(names))))
-    fits = stored(middle.select("peer", centre.alias("centre"), flat.alias("covariance")).mapInArrow(_inverted, "peer string, fit array<double>"), "quality-fit")
+    fits = _nearer_half(rows, _nearer_half(rows, _starts(rows, least, subsets)))
+    falling = stored(_least(fits), "quality-fit")
+    found = falling
     for _ in range(steps):
-        near = rows.join(fits, "peer").select("peer", *x, _distance(x, F.col("fit")).alias("d"))
-        half = near.groupBy("peer").agg(F.percentile_approx("d", 0.5).alias("half"))
-        near = near.join(half, "peer").where("d <= half")
-        moments = near.groupBy("peer").agg(F.array(*(F.avg(c) for c in names)).alias("centre"), F.array(*(F.covar_pop(a, b) for a in names for b in names)).alias("covariance"))
-        fits = stored(moments.mapInArrow(_inverted, "peer string, fit array<double>"), "quality-fit")
-    return stored(peers.join(fits, "peer").select("lang", "source", "fit"), "quality-fit")
+        last = falling.select("peer", F.col("det").alias("last"))
+        falling = stored(_nearer_half(rows, falling).join(last, "peer").where("det < last - 0.001").drop("last"), "quality-fit")
+        if falling.isEmpty():
+            break
+        found = found.unionByName(falling)
+    return stored(peers.join(_least(found), "peer").select("lang", "source", "fit"), "quality-fit")
 
 
 def judge(stats: DataFrame, fits: DataFrame, cutoff: float = CUTOFF, min_words: int = 10, most_repeated: float = 20) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from bazaar.llm import quality, queries
@@ -56,3 +57,36 @@ def test_few_or_odd_peers(spark):
     assert quality.judge(stats, quality.fit_peers(stats, least=2)).where("kept").count() == 30
     none = stats.where(F.lit(False))
     assert quality.judge(none, quality.fit_peers(none)).count() == 0
+
+
+def least_determinant(x, starts=300):
+    """Logarithm of the least determinant over many random starts, each followed until it stays."""
+    rng, best = np.random.default_rng(3), np.inf
+    floors = np.diag(quality._FLOORS**2)
+    for _ in range(starts):
+        near, last = x[rng.choice(len(x), 7, replace=False)], np.inf
+        while True:
+            spread = np.cov(near.T, bias=True) * quality.CONSISTENCY + floors
+            det = np.linalg.slogdet(spread)[1]
+            r = x - near.mean(0)
+            if len(near) > 7 and det >= last - 1e-9:
+                break
+            last = det if len(near) > 7 else np.inf
+            d = np.einsum("ij,jk,ik->i", r, np.linalg.inv(spread), r)
+            near = x[d <= np.sort(d)[(len(x) + 1) // 2 - 1]]
+        best = min(best, last)
+    return best
+
+
+def test_estimate_reaches_the_least_determinant(spark):
+    """Made-up texts, two fifths of them junk of one kind."""
+    rng = random.Random(5)
+    word = lambda junk: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9))) + (rng.choice("#|$") * 3 if junk else rng.choice(["", "", "", ",", "."]))
+    texts = [(i, " ".join(word(i % 5 < 2) for _ in range(rng.randrange(60, 200))), "en", "web") for i in range(400)]
+    stats = quality.with_statistics(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")).cache()
+    fits = quality.fit_peers(stats)
+    inverse = np.array(fits.first().fit[6:]).reshape(6, 6)
+    x = np.array([list(r) for r in stats.select(*quality.features()).collect()], float)
+    assert -np.linalg.slogdet(inverse)[1] <= least_determinant(x) + 0.02
+    kept = {r.doc_id for r in quality.judge(stats, fits).where("kept").collect()}
+    assert not any(i % 5 < 2 for i in kept) and len(kept) >= 0.97 * 240
