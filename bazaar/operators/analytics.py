@@ -220,24 +220,31 @@ def discount_consistency(items_one: DataFrame) -> DataFrame:
     return df.filter(flag)
 
 
+def with_previous(fetches: DataFrame, field: str) -> DataFrame:
+    """``fetches`` with ``previous``: what ``field`` was at the item's fetch before; null at its first.
+
+    ``fetches`` holds one row per (itemid, shopid, fetched_at), with ``field``
+    never null.  To keep an item fetched very often from landing in one task,
+    fetches are cut into UTC days: a lag inside each day, and for a day's first
+    fetch the last value of the item's previous day with fetches (a window over
+    one row per day).
+    """
+    key = ["itemid", "shopid"]
+    one = fetches.withColumn("_day", F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)))
+    in_day = Window.partitionBy(*key, "_day").orderBy("fetched_at")
+    one = one.withColumn("_in_day", F.lag(field).over(in_day))
+    days = one.groupBy(*key, "_day").agg(F.max_by(field, "fetched_at").alias("_last"))
+    days = days.withColumn("_day_before", F.lag("_last").over(Window.partitionBy(*key).orderBy("_day")))
+    j = one.join(days.select(*key, "_day", "_day_before"), [*key, "_day"], "left")
+    return j.withColumn("previous", F.coalesce("_in_day", "_day_before")).select(*fetches.columns, "previous")
+
+
 def price_changes(prices: DataFrame) -> DataFrame:
     """Every fetch whose price differs from the item's previous fetch, with the change in percent.
 
     ``prices`` holds one row per (itemid, shopid, fetched_at), with a price.
-    "Previous fetch" is a lag in time order per item; to keep an item
-    fetched very often from landing in one task, fetches are cut into UTC
-    days: a lag inside each day, and for a day's first fetch the last price
-    of the item's previous day with fetches (a window over one row per day).
     """
-    key = ["itemid", "shopid"]
-    one = prices.withColumn("day", F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)))
-    in_day = Window.partitionBy(*key, "day").orderBy("fetched_at")
-    one = one.withColumn("prev_in_day", F.lag("price").over(in_day))
-    days = one.groupBy(*key, "day").agg(F.max_by("price", "fetched_at").alias("last_price"))
-    days = days.withColumn("prev_day_last", F.lag("last_price").over(Window.partitionBy(*key).orderBy("day")))
-    j = one.join(days.select(*key, "day", "prev_day_last"), [*key, "day"], "left")
-    prev = j.withColumn("old_price", F.coalesce("prev_in_day", "prev_day_last"))
-    changed = prev.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
+    changed = with_previous(prices, "price").withColumnRenamed("previous", "old_price").filter("old_price != price")
     pct = F.when(F.col("old_price") != 0,
                  (F.col("price") - F.col("old_price")).cast("double") * 100.0 / F.col("old_price").cast("double"))
     return changed.select("itemid", "shopid", "fetched_at", "old_price",

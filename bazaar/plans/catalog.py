@@ -14,6 +14,7 @@ from bazaar.functions.time import utc_day
 from bazaar.operators import analytics as A
 from bazaar.operators import categories as CAT
 from bazaar.operators import crawl as C
+from bazaar.operators import trends
 from bazaar.operators.asof import latest_before
 from bazaar.operators.audit import unequal_buckets
 from bazaar.operators.offers import cheaper_offers
@@ -716,3 +717,22 @@ def listing_details_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = latest_before(details, listings, ["itemid", "shopid"], "fetched_at")
     j = listings.join(found, ["itemid", "shopid", "fetched_at"], "left")
     return j.select("match_id", "newest", "fetched_at", "position", "itemid", "shopid", F.col("valid.fetched_at").alias("detail_at"), *[f"valid.{f}" for f in fields])
+
+
+def daily_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and revenue per category and day, from the rise of each item's sold counter between fetches."""
+    counted = lambda details: C.usable_details(details).where("historical_sold IS NOT NULL")
+    fetches = C.latest_per_key(_details(spark, tables_dir), ["itemid", "shopid", "fetched_at"], ["price", "historical_sold"], counted)
+    return trends.daily_sales(fetches, C.listed_topics(_keys(spark, tables_dir)))
+
+
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price level of each category by day, as a chained index that newly found products don't move."""
+    priced = lambda details: C.usable_details(details).where("price > 0").withColumn("day", utc_day(F.col("fetched_at")))
+    prices = C.latest_per_key(_details(spark, tables_dir), ["itemid", "shopid", "day"], ["price"], priced)
+    return trends.price_index(prices, C.listed_topics(_keys(spark, tables_dir)))
+
+
+def search_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's rank in its category's search results by day, and its rise since the last day it was listed."""
+    return trends.rank_history(_keys(spark, tables_dir), OFFSET_STOP, OFFSET_STEP)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.operators import addresses as ADDR
 from bazaar.operators import kv as KV
 from bazaar.operators import records as R
 from bazaar.operators.search import ID_LOOKUPS, kv_candidates, kv_match_pairs
@@ -183,6 +184,15 @@ def networks_by_place(spark: SparkSession, tables_dir: str, lines_path: str | No
     return KV.networks_by_place(KV.good_lines(KV.split_lines(_feed(spark, tables_dir, lines_path))))
 
 
+def locate_addresses(spark: SparkSession, tables_dir: str, lines_path: str | None = None) -> DataFrame:
+    """The place of every address that the feed or its topic names, by the narrowest network of the feed around it."""
+    pairs = KV.good_lines(KV.split_lines(_feed(spark, tables_dir, lines_path)))
+    networks = saved(ADDR.place_networks(pairs), "networks")
+    sent = _records(spark, tables_dir).where(F.col("topic") == KV.KV_TOPIC).select(KV.decode_utf8(F.col("key")).alias("key"))
+    named = ADDR.with_network(pairs.select("key").unionByName(sent).distinct())
+    return ADDR.locate(named.select("address", "bits").distinct(), networks)
+
+
 def kv_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed key, each value in order of first appearance with first and last sighting."""
     return KV.value_history(_landed(spark, tables_dir))

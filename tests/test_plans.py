@@ -43,6 +43,10 @@ COLUMNS = {
     catalog.shop_price_dispersion: "topic shopid n_items min_price p25 p50 p75 max_price category_median median_vs_category",
     catalog.voucher_reach: "shopid promotionid n_items n_topics units revenue",
     catalog.item_text_search: "rank itemid shopid name score",
+    catalog.daily_category_sales: "topic day n_items units revenue",
+    catalog.category_price_index: "topic day n_items price_index",
+    catalog.search_rank_history: "match_id itemid shopid day rank prev_day prev_rank rise",
+    feed.locate_addresses: "address prefix_len place",
     categories.categories_from_responses: "position catid parent_catid name display_name image unselected_image selected_image level children block_buyer_platform",
     categories.slice_categories: "position catid parent_catid name display_name image unselected_image selected_image level children block_buyer_platform",
     categories.category_csv_round_trip: "position catid parent_catid name display_name image unselected_image selected_image level children block_buyer_platform",
