@@ -18,6 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def store_folder(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system and folder of a path or URI (``file:``, ``hdfs:``, ``s3:``, ...)."""
+    # Spark reports local folders as file:/path and S3 as s3a://.
+    uri = root.replace("s3a://", "s3://", 1) if root.startswith("s3a://") else root
+    uri = "file:///" + uri[len("file:"):].lstrip("/") if uri.startswith("file:") else uri
+    return fs.FileSystem.from_uri(uri)
+
+
 class FolderStore:
     """A store client writing each partition's documents as one JSON-lines file.
 
@@ -28,10 +36,7 @@ class FolderStore:
     """
 
     def __init__(self, root: str, partition: int):
-        # Spark reports local folders as file:/path and S3 as s3a://.
-        uri = root.replace("s3a://", "s3://", 1) if root.startswith("s3a://") else root
-        uri = "file:///" + uri[len("file:"):].lstrip("/") if uri.startswith("file:") else uri
-        files, folder = fs.FileSystem.from_uri(uri)
+        files, folder = store_folder(root)
         files.create_dir(folder, recursive=True)
         self._out = files.open_output_stream(f"{folder}/part-{partition:05d}.jsonl")
 
