@@ -112,6 +112,26 @@ def category_engagement(items: DataFrame) -> DataFrame:
     )
 
 
+def category_report(items: DataFrame, categories: DataFrame) -> DataFrame:
+    """One line per category: its name, totals, and its first item by units, by revenue and by discount rate.
+
+    One aggregation with partial results per task; ties go to the smallest item, then shop.
+    """
+    first = lambda figure: F.min_by("itemid", F.struct(-figure, "itemid", "shopid"))
+    lines = items.groupBy("topic").agg(
+        F.count("*").alias("n_items"),
+        F.sum(_zero("historical_sold")).alias("units"),
+        F.sum(revenue_col()).cast(MONEY).alias("revenue"),
+        first(_zero("historical_sold")).alias("best_seller"),
+        first(revenue_col()).alias("top_revenue"),
+        first(F.round(discount_rate_col(), 6)).alias("top_discount"),
+        F.sum(n_ratings_col()).alias("n_ratings"),
+        F.sum(_zero("liked_count") + _zero("cmt_count")).alias("engagement"),
+    )
+    names = categories.groupBy(F.col("catid").cast("string").alias("topic")).agg(F.min_by("display_name", "position").alias("display_name"))
+    return lines.join(names, "topic", "left").select("topic", "display_name", *lines.columns[1:])
+
+
 def engagement_by_item_type(items_one: DataFrame) -> DataFrame:
     """Likes plus comments per item_type (NULL its own group, ranked last among ties)."""
     g = _engagement(items_one, "item_type")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from bazaar.plans import catalog, categories, feed, search, state
+from bazaar.plans import catalog, catalog_flow, categories, feed, search, state
 
 COLUMNS = {
     catalog.best_sellers: "topic rank itemid shopid units",
@@ -46,6 +46,7 @@ COLUMNS = {
     catalog.daily_category_sales: "topic day n_items units revenue",
     catalog.category_price_index: "topic day n_items price_index",
     catalog.search_rank_history: "match_id itemid shopid day rank prev_day prev_rank rise",
+    catalog_flow.catalog_end_to_end: "topic display_name n_items units revenue best_seller top_revenue top_discount n_ratings engagement",
     feed.locate_addresses: "address prefix_len place",
     categories.categories_from_responses: "position catid parent_catid name display_name image unselected_image selected_image level children block_buyer_platform",
     categories.slice_categories: "position catid parent_catid name display_name image unselected_image selected_image level children block_buyer_platform",
